@@ -62,3 +62,22 @@ def flight_intervals(flights: DataFrame, routes: DataFrame) -> DataFrame:
             .withColumn("start_ts", F.col("departure_ts"))
             .withColumn("end_ts", F.col("departure_ts") + F.make_dt_interval(secs=F.col("duration_s")))
             .withColumn("is_long", F.col("duration_s") > LONG_HAUL_SECONDS))
+
+
+# The same reading rule in SQL, for independent checks of the jobs in DuckDB:
+# every routes row with its seconds (null when unreadable) ...
+ROUTE_ROWS_SQL = r"""
+  SELECT origin_id, destination_id, duration,
+    CASE WHEN regexp_matches(t, '^[0-9]{1,2}:[0-5][0-9](:[0-5][0-9])?(\.[0-9]+)?$')
+    THEN CAST(split_part(split_part(t, '.', 1), ':', 1) AS BIGINT) * 3600
+       + CAST(split_part(split_part(t, '.', 1), ':', 2) AS BIGINT) * 60
+       + COALESCE(TRY_CAST(NULLIF(split_part(split_part(t, '.', 1), ':', 3), '') AS BIGINT), 0)
+    END AS secs
+  FROM (SELECT *, regexp_replace(duration, '^\s+|\s+$', '', 'g') AS t FROM routes)
+"""
+
+# ... and the smallest readable duration per pair.
+ROUTE_SECONDS_SQL = f"""
+  SELECT origin_id, destination_id, MIN(secs) AS duration_s FROM ({ROUTE_ROWS_SQL})
+  WHERE secs IS NOT NULL GROUP BY origin_id, destination_id
+"""

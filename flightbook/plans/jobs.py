@@ -7,11 +7,11 @@ root and return the outcome table read back from there.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightbook.operators import reports
+from flightbook.operators import fleet, flights, network, reports
 from flightbook.sources.snapshot import load_snapshot
 
 # The clock reading at which the airline snapshot was taken.  Jobs treat it
@@ -65,3 +65,74 @@ def plane_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
 def plane_monthly_utilization(spark: SparkSession, root: str) -> DataFrame:
     t = load_snapshot(spark, root)
     return reports.plane_monthly_utilization(t.planes, t.flights, t.airports)
+
+
+def normalize_route_durations(spark: SparkSession, root: str) -> DataFrame:
+    return network.normalize_route_durations(load_snapshot(spark, root).routes)
+
+
+def complete_routes(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return network.complete_routes(t.airports, t.routes)
+
+
+def estimate_route_durations(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return network.estimate_route_durations(t.routes, t.airports)
+
+
+def backfill_route_airports(spark: SparkSession, root: str) -> DataFrame:
+    return network.backfill_route_airports(load_snapshot(spark, root).routes)
+
+
+def airport_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return network.airport_daily_traffic(t.flights, t.routes)
+
+
+def generate_seats(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.generate_seats(load_snapshot(spark, root).planes)
+
+
+def classify_planes(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return fleet.classify_planes(t.planes, t.seats)
+
+
+def flight_details(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return flights.flight_details(t.flights, t.airports, t.seats)
+
+
+def flight_windows(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return flights.flight_windows(t.flights, t.routes)
+
+
+def flight_board(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return flights.flight_board(t.flights, t.airports, SNAPSHOT_AS_OF)
+
+
+def cancellable_flights(spark: SparkSession, root: str) -> DataFrame:
+    return flights.cancellable_flights(load_snapshot(spark, root).flights, SNAPSHOT_AS_OF)
+
+
+# Searches answered by the batch search job: every routed pair over the
+# thirty days following the snapshot.
+SEARCH_START, SEARCH_END = date(2026, 1, 15), date(2026, 2, 14)
+
+
+def search_flights(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    searches = flights.route_searches(t.routes, SEARCH_START, SEARCH_END)
+    return flights.search_flights(t.flights, t.airports, t.seats, searches, SNAPSHOT_AS_OF)
+
+
+def route_fare_summary(spark: SparkSession, root: str) -> DataFrame:
+    return flights.route_fare_summary(load_snapshot(spark, root).flights, SNAPSHOT_AS_OF)
+
+
+def plane_rotation_continuity(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return flights.plane_rotation_continuity(t.flights, t.routes)
