@@ -11,7 +11,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightbook.operators import fleet, flights, network, reports
+from flightbook.operators import audits, bookings, fleet, flights, network, reports
+from flightbook.sources.schemas import TABLES
 from flightbook.sources.snapshot import load_snapshot
 
 # The clock reading at which the airline snapshot was taken.  Jobs treat it
@@ -136,3 +137,129 @@ def route_fare_summary(spark: SparkSession, root: str) -> DataFrame:
 def plane_rotation_continuity(spark: SparkSession, root: str) -> DataFrame:
     t = load_snapshot(spark, root)
     return flights.plane_rotation_continuity(t.flights, t.routes)
+
+
+def recompute_booking_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return bookings.recompute_booking_totals(t.bookings, t.flights, t.booked_seats, t.seats)
+
+
+def booking_display_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return bookings.booking_display_totals(t.bookings, t.flights, t.booked_seats, t.seats)
+
+
+def booking_seat_lists(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return bookings.booking_seat_lists(t.bookings, t.booked_seats)
+
+
+def booking_details(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    lookups = bookings.cancel_lookups(t.booking_requests)
+    return bookings.booking_details(t.bookings, t.flights, t.airports, t.booked_seats, lookups)
+
+
+def booking_history(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return bookings.booking_history(t.bookings, t.flights, t.airports, t.booked_seats, SNAPSHOT_AS_OF)
+
+
+def upcoming_bookings(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return bookings.upcoming_bookings(t.bookings, t.flights, t.airports, t.booked_seats, SNAPSHOT_AS_OF)
+
+
+def seat_map(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return bookings.seat_map(t.flights, t.seats, t.bookings, t.booked_seats, SNAPSHOT_AS_OF)
+
+
+def quote_fares(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return bookings.quote_fares(t.booking_requests, t.flights, t.seats)
+
+
+def flight_load_factors(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return bookings.flight_load_factors(t.flights, t.seats, t.bookings, t.booked_seats)
+
+
+def customer_value(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.customer_value(load_snapshot(spark, root).bookings)
+
+
+def allocate_seat_blocks(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return bookings.allocate_seat_blocks(t.bookings, t.booked_seats, t.flights, t.seats)
+
+
+def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = load_snapshot(spark, root)
+    return {name: t.table(name) for name in TABLES}
+
+
+def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_primary_keys(_tables(spark, root))
+
+
+def audit_domains(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_domains(_tables(spark, root))
+
+
+def audit_references(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_references(_tables(spark, root))
+
+
+def client_email_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return audits.client_email_collisions(load_snapshot(spark, root).registered_clients)
+
+
+def staff_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return audits.staff_id_collisions(t.pilots, t.attendants)
+
+
+def guest_client_overlap(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return audits.guest_client_overlap(t.bookings, t.registered_clients)
+
+
+def cancellation_cascade_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return audits.cancellation_cascade_audit(t.flights, t.bookings)
+
+
+def released_seat_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return audits.released_seat_audit(t.bookings, t.booked_seats)
+
+
+def booking_time_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return audits.booking_time_anomalies(t.bookings, t.flights, SNAPSHOT_AS_OF)
+
+
+def overbooked_flights(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return audits.overbooked_flights(t.flights, t.seats, t.bookings, t.booked_seats)
+
+
+def double_sold_seats(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return audits.double_sold_seats(t.flights, t.bookings, t.booked_seats)
+
+
+def booking_quantity_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return audits.booking_quantity_mismatch(t.bookings, t.booked_seats)
+
+
+def crew_complement_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return audits.crew_complement_audit(t.flights, t.seats, t.crew_assignments)
+
+
+def long_haul_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return audits.long_haul_violations(t.flights, t.routes, t.seats, t.crew_assignments, t.pilots, t.attendants)
