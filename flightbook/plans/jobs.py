@@ -11,7 +11,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightbook.operators import audits, bookings, fleet, flights, network, reports
+from flightbook.operators import audits, bookings, estimates, feed, fleet, flights, network, reports
+from flightbook.sources import requests
 from flightbook.sources.schemas import TABLES
 from flightbook.sources.snapshot import load_snapshot
 
@@ -263,3 +264,36 @@ def crew_complement_audit(spark: SparkSession, root: str) -> DataFrame:
 def long_haul_violations(spark: SparkSession, root: str) -> DataFrame:
     t = load_snapshot(spark, root)
     return audits.long_haul_violations(t.flights, t.routes, t.seats, t.crew_assignments, t.pilots, t.attendants)
+
+
+def ingest_booking_requests(spark: SparkSession, root: str) -> DataFrame:
+    return requests.ingest_booking_requests(spark, root)
+
+
+def late_request_audit(spark: SparkSession, root: str) -> DataFrame:
+    return feed.late_request_audit(load_snapshot(spark, root).booking_requests)
+
+
+def seat_demand(spark: SparkSession, root: str) -> DataFrame:
+    return feed.seat_demand(load_snapshot(spark, root).booking_requests)
+
+
+def most_requested_flights(spark: SparkSession, root: str) -> DataFrame:
+    return feed.most_requested_flights(load_snapshot(spark, root).booking_requests)
+
+
+def owner_request_activity(spark: SparkSession, root: str) -> DataFrame:
+    return feed.owner_request_activity(load_snapshot(spark, root).booking_requests)
+
+
+def booking_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return estimates.booking_lead_time_quantiles(t.bookings, t.flights)
+
+
+def distinct_owners_monthly_approx(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.distinct_owners_monthly_approx(load_snapshot(spark, root).bookings)
+
+
+def approx_top_owners(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_top_owners(load_snapshot(spark, root).bookings)
