@@ -11,8 +11,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightbook.operators import audits, bookings, estimates, feed, fleet, flights, network, reports
-from flightbook.sources import requests
+from flightbook.operators import audits, bookings, estimates, feed, fleet, flights, network, quarantine, reports
+from flightbook.sources import requests, snapshot
 from flightbook.sources.schemas import TABLES
 from flightbook.sources.snapshot import load_snapshot
 
@@ -297,3 +297,19 @@ def distinct_owners_monthly_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_owners(spark: SparkSession, root: str) -> DataFrame:
     return estimates.approx_top_owners(load_snapshot(spark, root).bookings)
+
+
+def load_airline_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return snapshot.profile_snapshot(spark, root)
+
+
+def table_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return snapshot.table_inventory(load_snapshot(spark, root))
+
+
+def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return snapshot.round_trip_report(spark, load_snapshot(spark, root))
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quarantine.quarantine_bad_rows(spark, _tables(spark, root))

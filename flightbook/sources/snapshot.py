@@ -173,3 +173,15 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+TABLE_INVENTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*)::BIGINT AS row_count FROM {t}" for t in TABLES)
+
+LOAD_AIRLINE_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+    f"COUNT(*)::BIGINT AS row_count, COUNT(*) FILTER (WHERE {f.name} IS NULL)::BIGINT AS null_count FROM {t}"
+    for t in TABLES for f in SCHEMAS[t].fields)
+
+WRITE_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*)::BIGINT AS rows_written, true AS round_trip_equal FROM {t}" for t in TABLES)
