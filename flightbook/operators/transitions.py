@@ -28,9 +28,11 @@ Requests are settled exactly as if they arrived one at a time in
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,8 @@ from flightbook.functions.text import SEAT_LABEL_PATTERN, clean_label, norm_emai
 from flightbook.operators.fleet import large_planes
 from flightbook.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 CUSTOMER_TYPES = ("guest", "registered_client")
 CANCEL_NOTICE = timedelta(hours=36)
 NEVER = 2 ** 62
@@ -113,6 +117,11 @@ def snapshot_holds(flights: DataFrame, bookings: DataFrame, booked_seats: DataFr
 
 # ---------------------------------------------------------------- seat rounds
 
+def _cached(df: DataFrame) -> DataFrame:
+    """Keep a reused intermediate in executor memory (spilling to disk); its lineage is short."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -133,39 +142,39 @@ def resolve_seat_competition(cand_seats: DataFrame, releases: DataFrame | None =
            else e.sparkSession.createDataFrame([], "request_id bigint, release_seq bigint"))
     rel = F.broadcast(rel) if releases is None else rel
     state = _checkpoint(e.select("request_id", "seq").distinct().withColumn("state", F.lit("u")))
+    
     seat_key = ["flight_id", "seat_row", "seat_col"]
     rounds = 0
-    while True:
-        undecided = state.where(F.col("state") == "u")
-        if undecided.limit(1).count() == 0:
-            break
+    undecided_left = state.count()
+    while undecided_left:
         rounds += 1
+        log.info("seat round %d: %d undecided", rounds, undecided_left)
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError("seat competition did not settle")
-        u_seats = e.join(undecided.select("request_id"), "request_id")
+        undecided = state.where(F.col("state") == "u").select("request_id")
+        u_seats = e.join(undecided, "request_id")
         heads = u_seats.groupBy(*seat_key).agg(F.min("seq").alias("head"))
         ready = (u_seats.join(heads, seat_key)
                  .groupBy("request_id").agg(F.bool_and(F.col("head") == F.col("seq")).alias("ready"))
                  .where("ready").select("request_id"))
-        held = _holders(e, state, rel, seat_key)
-        blocked_ready = _blocked(u_seats.join(ready, "request_id", "left_semi"), held, seat_key)
-        accept = ready.join(blocked_ready, "request_id", "left_anti").withColumn("new_a", F.lit(True))
-        state1 = (state.join(accept, "request_id", "left")
-                  .withColumn("state", F.when(F.col("new_a"), F.lit("a")).otherwise(F.col("state")))
-                  .drop("new_a"))
-        state1 = _checkpoint(state1)
-        held1 = _holders(e, state1, rel, seat_key)
-        still = e.join(state1.where(F.col("state") == "u").select("request_id"), "request_id")
-        reject = _blocked(still, held1, seat_key).withColumn("new_r", F.lit(True))
-        state = _checkpoint(state1.join(reject, "request_id", "left")
-                            .withColumn("state", F.when(F.col("new_r"), F.lit("r")).otherwise(F.col("state")))
-                            .drop("new_r"))
+        held = _holders(e, state.where(F.col("state") == "a").select("request_id"), rel, seat_key)
+        accept = ready.join(_blocked(u_seats.join(ready, "request_id", "left_semi"), held, seat_key),
+                            "request_id", "left_anti")
+        # Requests blocked by a seat held by an earlier accepted request, counting this round's acceptances.
+        held_now = held.unionByName(_holders(e, accept, rel, seat_key))
+        reject = _blocked(u_seats.join(accept, "request_id", "left_anti"), held_now, seat_key)
+        state = _checkpoint(
+            state.join(accept.withColumn("new_a", F.lit(True)), "request_id", "left")
+            .join(reject.withColumn("new_r", F.lit(True)), "request_id", "left")
+            .withColumn("state", F.when(F.col("new_a"), F.lit("a")).when(F.col("new_r"), F.lit("r"))
+                        .otherwise(F.col("state")))
+            .drop("new_a", "new_r"))
+        undecided_left = state.where(F.col("state") == "u").count()
     return state.select("request_id", "seq", (F.col("state") == "a").alias("accepted"))
 
 
-def _holders(e: DataFrame, state: DataFrame, rel: DataFrame, seat_key: list[str]) -> DataFrame:
-    """Seats of accepted requests with the interval [seq, release) during which they are held."""
-    acc = state.where(F.col("state") == "a").select("request_id")
+def _holders(e: DataFrame, acc: DataFrame, rel: DataFrame, seat_key: list[str]) -> DataFrame:
+    """Seats of the accepted requests ``acc`` with the interval [seq, release) during which they are held."""
     return (e.join(acc, "request_id").join(rel, "request_id", "left")
             .select(*seat_key, F.col("seq").alias("h_from"),
                     F.coalesce(F.col("release_seq"), F.lit(NEVER)).alias("h_until")))
@@ -245,7 +254,7 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
                booked_seats: DataFrame, clients: DataFrame, kinds: tuple[str, ...] = ("book", "cancel"),
                max_passes: int = 1000) -> FeedResult:
     """Apply booking and cancellation requests in arrival order to a snapshot."""
-    reqs = _checkpoint(prepare_requests(requests))
+    reqs = _cached(prepare_requests(requests))
     if kinds != ("book", "cancel"):
         reqs = reqs.where(F.col("kind_n").isin(*kinds))
     max_id = bookings.agg(F.max("booking_id")).first()[0] or 0
@@ -258,7 +267,7 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
                  .withColumn("created_seq", F.lit(None).cast("bigint")).drop("flight_id"))
     old_cancels = cancels.where(F.col("booking_id").isNull() | (F.col("booking_id") <= F.lit(max_id)))
     new_cancels = cancels.where(F.col("booking_id") > F.lit(max_id))
-    old_settled = _checkpoint(settle_cancellations(old_cancels, b_targets))
+    old_settled = _cached(settle_cancellations(old_cancels, b_targets))
     old_release = (old_settled.where(F.col("reason").isNull())
                    .select("booking_id", F.col("seq").alias("release_seq")))
 
@@ -273,7 +282,7 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
            .when(~F.coalesce(ctype.isin(*CUSTOMER_TYPES), F.lit(False)), "customer")
            .when((ctype == "registered_client") & F.col("__client_email").isNull(), "client")
            .otherwise(F.col("reason")))
-    checked = _checkpoint(checked.withColumn("reason", pre).drop("__client_email"))
+    checked = _cached(checked.withColumn("reason", pre).drop("__client_email"))
     passing = checked.where(F.col("reason").isNull())
     labels = explode_labels(passing)
     holds = snapshot_holds(flights, bookings, booked_seats, old_release)
@@ -284,19 +293,19 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
     per_req = lab.groupBy("request_id").agg(
         F.bool_or(F.coalesce(F.col("held_until") > F.col("seq"), F.lit(False))).alias("snap_taken"),
         F.bool_and(F.coalesce(F.col("exists"), F.lit(False))).alias("seat_ok"))
-    per_req = _checkpoint(per_req)
+    per_req = _cached(per_req)
     cand_ids = per_req.where(~F.col("snap_taken") & F.col("seat_ok")).select("request_id")
     seatfail_ids = per_req.where(~F.col("snap_taken") & ~F.col("seat_ok")).select("request_id")
-    cand_seats = _checkpoint(labels.join(cand_ids, "request_id", "left_semi"))
+    cand_seats = _cached(labels.join(cand_ids, "request_id", "left_semi"))
     seatfail_seats = labels.join(seatfail_ids, "request_id", "left_semi")
 
     # -- seat rounds, repeated while cancellations of new bookings change the releases.
     releases = None
     for _ in range(max_passes):
-        decisions = _checkpoint(resolve_seat_competition(cand_seats, releases))
+        decisions = _cached(resolve_seat_competition(cand_seats, releases))
         accepted = decisions.where("accepted")
         ranked = sequence_numbers(accepted.select("request_id", "seq"), ["seq"], "rank")
-        new_ids = _checkpoint(ranked.select("request_id", (F.lit(max_id) + F.col("rank")).alias("new_booking_id")))
+        new_ids = _cached(ranked.select("request_id", (F.lit(max_id) + F.col("rank")).alias("new_booking_id")))
         booked = (checked.join(new_ids, "request_id")
                   .select(F.col("new_booking_id").alias("booking_id"), "request_id", F.col("seq").alias("created_seq"),
                           "flight_id", "departure_ts", "labels", "quantity", "cls", "economy", "business",
@@ -306,11 +315,12 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
             (F.col("quantity") * F.when(F.col("cls") == "Business", F.col("business")).otherwise(F.col("economy")))
             .cast(AMOUNT).alias("total"),
             norm_email(F.col("email")).alias("owner"), "departure_ts", "created_seq")
-        new_settled = _checkpoint(settle_cancellations(new_cancels, n_targets))
-        releases_next = _checkpoint(
+        new_settled = _cached(settle_cancellations(new_cancels, n_targets))
+        releases_next = _cached(
             new_settled.where(F.col("reason").isNull())
             .join(booked.select("booking_id", F.col("request_id").alias("creator")), "booking_id")
             .select(F.col("creator").alias("request_id"), F.col("seq").alias("release_seq")))
+        log.info("feed pass done")
         if _same_rows(releases_next, releases):
             break
         releases = releases_next
