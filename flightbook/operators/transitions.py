@@ -127,42 +127,45 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def resolve_seat_competition(cand_seats: DataFrame, releases: DataFrame | None = None,
-                             max_rounds: int | None = None) -> DataFrame:
-    """Decide candidate requests first come, first served on their seats.
-
-    ``cand_seats``: (request_id, seq, flight_id, seat_row, seat_col), one row
-    per requested seat of requests that pass every other check.
-    ``releases``: (request_id, release_seq) -- an accepted request's seats
-    are free again from ``release_seq`` on (its booking was cancelled).
-    Returns (request_id, seq, accepted) for every candidate.
+def resolve_first_come(claims: DataFrame, key_cols: list[str], releases: DataFrame | None = None,
+                       overlap: bool = False, max_rounds: int | None = None) -> DataFrame:
+    """Decide competing requests exactly as if they were applied one at a time in ``seq`` order.
+
+    ``claims`` holds one row per resource a request needs: request_id, seq
+    and the resource key ``key_cols`` (a seat, or a plane or worker together
+    with a time bucket).  A request is accepted unless a resource it claims is
+    held, at its own time, by an earlier accepted request.  With ``overlap``
+    the claims carry ``start_ts``/``end_ts`` and only strictly overlapping
+    claims of the same key compete.  ``releases`` (request_id, release_seq)
+    frees an accepted request's resources from ``release_seq`` on.
+
+    Returns (request_id, seq, accepted) for every request with a claim.
     """
-    e = _checkpoint(cand_seats.select("request_id", "seq", "flight_id", "seat_row", "seat_col"))
+    extra = ["start_ts", "end_ts"] if overlap else []
+    e = _checkpoint(claims.select("request_id", "seq", *key_cols, *extra))
     rel = (releases.select("request_id", "release_seq") if releases is not None
            else e.sparkSession.createDataFrame([], "request_id bigint, release_seq bigint"))
     rel = F.broadcast(rel) if releases is None else rel
     state = _checkpoint(e.select("request_id", "seq").distinct().withColumn("state", F.lit("u")))
-    
-    seat_key = ["flight_id", "seat_row", "seat_col"]
     rounds = 0
     undecided_left = state.count()
     while undecided_left:
         rounds += 1
-        log.info("seat round %d: %d undecided", rounds, undecided_left)
+        log.info("first-come round %d: %d undecided", rounds, undecided_left)
         if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError("seat competition did not settle")
+            raise RuntimeError("competing requests did not settle")
         undecided = state.where(F.col("state") == "u").select("request_id")
-        u_seats = e.join(undecided, "request_id")
-        heads = u_seats.groupBy(*seat_key).agg(F.min("seq").alias("head"))
-        ready = (u_seats.join(heads, seat_key)
+        u_claims = e.join(undecided, "request_id")
+        heads = u_claims.groupBy(*key_cols).agg(F.min("seq").alias("head"))
+        ready = (u_claims.join(heads, key_cols)
                  .groupBy("request_id").agg(F.bool_and(F.col("head") == F.col("seq")).alias("ready"))
                  .where("ready").select("request_id"))
-        held = _holders(e, state.where(F.col("state") == "a").select("request_id"), rel, seat_key)
-        accept = ready.join(_blocked(u_seats.join(ready, "request_id", "left_semi"), held, seat_key),
+        held = _holders(e, state.where(F.col("state") == "a").select("request_id"), rel, key_cols, extra)
+        accept = ready.join(_blocked(u_claims.join(ready, "request_id", "left_semi"), held, key_cols, overlap),
                             "request_id", "left_anti")
-        # Requests blocked by a seat held by an earlier accepted request, counting this round's acceptances.
-        held_now = held.unionByName(_holders(e, accept, rel, seat_key))
-        reject = _blocked(u_seats.join(accept, "request_id", "left_anti"), held_now, seat_key)
+        # Requests blocked by an earlier accepted request, counting this round's acceptances.
+        held_now = held.unionByName(_holders(e, accept, rel, key_cols, extra))
+        reject = _blocked(u_claims.join(accept, "request_id", "left_anti"), held_now, key_cols, overlap)
         state = _checkpoint(
             state.join(accept.withColumn("new_a", F.lit(True)), "request_id", "left")
             .join(reject.withColumn("new_r", F.lit(True)), "request_id", "left")
@@ -173,18 +176,27 @@ def resolve_seat_competition(cand_seats: DataFrame, releases: DataFrame | None =
     return state.select("request_id", "seq", (F.col("state") == "a").alias("accepted"))
 
 
-def _holders(e: DataFrame, acc: DataFrame, rel: DataFrame, seat_key: list[str]) -> DataFrame:
-    """Seats of the accepted requests ``acc`` with the interval [seq, release) during which they are held."""
+SEAT_KEY = ["flight_id", "seat_row", "seat_col"]
+
+
+def resolve_seat_competition(cand_seats: DataFrame, releases: DataFrame | None = None) -> DataFrame:
+    """First come, first served on seats: (request_id, seq, flight_id, seat_row, seat_col) claims."""
+    return resolve_first_come(cand_seats, SEAT_KEY, releases)
+
+
+def _holders(e: DataFrame, acc: DataFrame, rel: DataFrame, key_cols: list[str], extra: list[str]) -> DataFrame:
+    """Claims of the accepted requests ``acc`` with the span [seq, release) during which they hold."""
     return (e.join(acc, "request_id").join(rel, "request_id", "left")
-            .select(*seat_key, F.col("seq").alias("h_from"),
+            .select(*key_cols, *[F.col(c).alias(f"h_{c}") for c in extra], F.col("seq").alias("h_from"),
                     F.coalesce(F.col("release_seq"), F.lit(NEVER)).alias("h_until")))
 
 
-def _blocked(req_seats: DataFrame, held: DataFrame, seat_key: list[str]) -> DataFrame:
-    """Request ids having a seat held by an accepted request at their own time."""
-    return (req_seats.join(held, seat_key)
-            .where((F.col("h_from") < F.col("seq")) & (F.col("seq") < F.col("h_until")))
-            .select("request_id").distinct())
+def _blocked(claims: DataFrame, held: DataFrame, key_cols: list[str], overlap: bool = False) -> DataFrame:
+    """Request ids having a claim held by an accepted request at their own time."""
+    cond = (F.col("h_from") < F.col("seq")) & (F.col("seq") < F.col("h_until"))
+    if overlap:
+        cond = cond & (F.col("h_start_ts") < F.col("end_ts")) & (F.col("start_ts") < F.col("h_end_ts"))
+    return claims.join(held, key_cols).where(cond).select("request_id").distinct()
 
 
 def _same_rows(a: DataFrame, b: DataFrame | None) -> bool:
@@ -196,16 +208,10 @@ def _same_rows(a: DataFrame, b: DataFrame | None) -> bool:
 def blocked_by_accepted(req_seats: DataFrame, cand_seats: DataFrame, decisions: DataFrame,
                         releases: DataFrame | None) -> DataFrame:
     """Request ids (from ``req_seats``) having a seat held by an accepted candidate at their time."""
-    seat_key = ["flight_id", "seat_row", "seat_col"]
+    rel = (releases.select("request_id", "release_seq") if releases is not None
+           else cand_seats.sparkSession.createDataFrame([], "request_id bigint, release_seq bigint"))
     acc = decisions.where("accepted").select("request_id")
-    h = cand_seats.join(acc, "request_id")
-    if releases is not None:
-        h = h.join(releases, "request_id", "left")
-    else:
-        h = h.withColumn("release_seq", F.lit(None).cast("bigint"))
-    held = h.select(*seat_key, F.col("seq").alias("h_from"),
-                    F.coalesce(F.col("release_seq"), F.lit(NEVER)).alias("h_until"))
-    return _blocked(req_seats, held, seat_key)
+    return _blocked(req_seats, _holders(cand_seats, acc, rel, SEAT_KEY, []), SEAT_KEY)
 
 
 # ---------------------------------------------------------------- cancellations
