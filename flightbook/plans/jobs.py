@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightbook.operators import audits, bookings, estimates, feed, fleet, flights, network, quarantine, reports
+from flightbook.operators import audits, bookings, estimates, feed, fleet, flights, network, quarantine, reports, risk
 from flightbook.sources import requests, snapshot
 from flightbook.sources.schemas import TABLES
 from flightbook.sources.snapshot import load_snapshot
@@ -313,3 +313,10 @@ def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     return quarantine.quarantine_bad_rows(spark, _tables(spark, root))
+
+
+def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train on settled bookings and score the open ones with their customer-cancellation probability."""
+    t = load_snapshot(spark, root)
+    scores, _ = risk.cancellation_risk_model(t.bookings, t.flights, t.booked_seats, t.seats, SNAPSHOT_AS_OF)
+    return scores
