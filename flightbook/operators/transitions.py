@@ -264,6 +264,7 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
     if kinds != ("book", "cancel"):
         reqs = reqs.where(F.col("kind_n").isin(*kinds))
     max_id = bookings.agg(F.max("booking_id")).first()[0] or 0
+    log.info("feed: requests prepared")
 
     # -- cancellations of existing bookings: independent of everything else.
     cancels = reqs.where(F.col("kind_n") == "cancel")
@@ -304,6 +305,7 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
     seatfail_ids = per_req.where(~F.col("snap_taken") & ~F.col("seat_ok")).select("request_id")
     cand_seats = _cached(labels.join(cand_ids, "request_id", "left_semi"))
     seatfail_seats = labels.join(seatfail_ids, "request_id", "left_semi")
+    log.info("feed: snapshot checks done")
 
     # -- seat rounds, repeated while cancellations of new bookings change the releases.
     releases = None
