@@ -121,19 +121,31 @@ class BookingStream:
 
 
 def run_booking_stream(spark: SparkSession, root: str, work: str, max_files_per_trigger: int | None = None,
-                       allowed_lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """Run the feed stream over everything available now, resuming from ``work``, and settle the rest."""
+                       allowed_lateness: timedelta = ALLOWED_LATENESS, settle_each_batch: bool = False,
+                       processing_time: str | None = None, timeout_s: float | None = None) -> DataFrame:
+    """Run the feed stream, resuming from ``work``.
+
+    By default the stream catches up with everything available now and then
+    settles all stored requests at once.  With ``processing_time`` it runs
+    continuously (until ``timeout_s``), and ``settle_each_batch`` settles up
+    to the lateness frontier after every micro-batch.
+    """
     snap = load_snapshot(spark, root)
     feed = BookingStream(spark, snap, work, allowed_lateness)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         feed.store_batch(batch, batch_id)
-        feed.settle()
-
-    q = (read_table_stream(spark, root, "booking_requests", max_files_per_trigger).writeStream
-         .foreachBatch(each_batch).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+        if settle_each_batch:
+            feed.settle()
+
+    writer = (read_table_stream(spark, root, "booking_requests", max_files_per_trigger).writeStream
+              .foreachBatch(each_batch).option("checkpointLocation", f"{work}/checkpoint"))
+    if processing_time:
+        q = writer.trigger(processingTime=processing_time).start()
+        q.awaitTermination(timeout_s)
+        q.stop()
+    else:
+        writer.trigger(availableNow=True).start().awaitTermination()
     feed.settle(final=True)
     return feed.outcomes()
 
