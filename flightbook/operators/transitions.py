@@ -54,9 +54,18 @@ def _kind(col: Column) -> Column:
     return F.lower(strip_ws(col))
 
 
+def _cached(df: DataFrame) -> DataFrame:
+    """Keep a reused intermediate in executor memory (spilling to disk); its lineage is short."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def prepare_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id with its normalized kind and its position ``seq`` in arrival order."""
-    r = requests.dropDuplicates(["request_id"]).withColumn("kind_n", _kind(F.col("kind")))
+    """One row per request id with its normalized kind and its position ``seq`` in arrival order.
+
+    The de-duplicated requests are kept so that numbering (range bounds,
+    range sizes, numbers) reads them once instead of re-shuffling the raw log.
+    """
+    r = _cached(requests.dropDuplicates(["request_id"]).withColumn("kind_n", _kind(F.col("kind"))))
     return sequence_numbers(r, ["received_ts", "request_id"], "seq")
 
 
@@ -117,11 +126,6 @@ def snapshot_holds(flights: DataFrame, bookings: DataFrame, booked_seats: DataFr
 
 # ---------------------------------------------------------------- seat rounds
 
-def _cached(df: DataFrame) -> DataFrame:
-    """Keep a reused intermediate in executor memory (spilling to disk); its lineage is short."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
