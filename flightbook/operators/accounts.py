@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightbook.functions.durations import strip_ws
-from flightbook.operators.transitions import resolve_first_come
+from flightbook.operators.transitions import checkpointed, resolve_first_come
 
 CLIENT_FIELDS = ("passport_id", "email", "first_name", "last_name", "birth_date")
 
@@ -42,7 +42,7 @@ def register_clients(clients: DataFrame, applicants: DataFrame, as_of: datetime)
          .join(known_pass, F.col("passport_id") == F.col("k_pass"), "left"))
     pre = (F.when(missing | birth.isNull(), "missing").when(F.col("ke").isNotNull(), "email_taken")
            .when(F.col("kp").isNotNull(), "passport_taken"))
-    x = x.withColumn("reason", pre).withColumn("seq", F.col("applicant_id")).persist()
+    x = checkpointed(x.withColumn("reason", pre).withColumn("seq", F.col("applicant_id")))
     ok = x.where(F.col("reason").isNull())
     claims = (ok.select(F.col("applicant_id").alias("request_id"), "seq", F.lit("email").alias("k"),
                         F.col("email").alias("v"))
@@ -98,13 +98,13 @@ def add_staff(pilots: DataFrame, attendants: DataFrame, applicants: DataFrame) -
               .when(F.col("house").isNull(), "house_number")
               .when(missing | F.col("start_date").try_cast("date").isNull(), "missing")
               .when(F.col("used").isNotNull(), "id_taken"))
-    x = x.withColumn("reason", reason).persist()
+    x = checkpointed(x.withColumn("reason", reason))
     # Among applicants passing every other check, the first per worker id wins.
     first = (x.where(F.col("reason").isNull()).groupBy("wid").agg(F.min("applicant_id").alias("winner")))
     y = x.join(first, "wid", "left")
     final = F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("winner") != F.col("applicant_id"),
                                                                       "id_taken")
-    y = y.withColumn("final", final).persist()
+    y = checkpointed(y.withColumn("final", final))
     outcomes = y.select("applicant_id", F.col("wid").alias("worker_id"), role.alias("role"),
                         F.col("final").isNull().alias("accepted"), F.col("final").alias("reason"))
     ok = y.where(F.col("final").isNull())

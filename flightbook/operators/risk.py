@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightbook.operators.transitions import checkpointed
+
 # Only what is known when the booking is made: a cancellation later releases the seats and
 # rewrites the stored total, so occupancy and totals would leak the outcome.
 FEATURES = ["lead_h", "quantity", "seat_rows", "is_guest", "dep_dow", "dep_hour", "book_hour", "economy_price",
@@ -73,6 +75,7 @@ def train_risk_model(features: DataFrame, as_of: datetime) -> RiskModel:
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored)
     stats = test.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
+    past.unpersist()
     return RiskModel(model, float(auc), int(stats["n"]), float(stats["rate"] or 0.0))
 
 
@@ -87,6 +90,6 @@ def score_open_bookings(model: RiskModel, features: DataFrame, as_of: datetime)
 
 def cancellation_risk_model(bookings: DataFrame, flights: DataFrame, booked_seats: DataFrame, seats: DataFrame,
                             as_of: datetime) -> tuple[DataFrame, RiskModel]:
-    feats = booking_features(bookings, flights, booked_seats, seats).persist()
+    feats = checkpointed(booking_features(bookings, flights, booked_seats, seats))
     model = train_risk_model(feats, as_of)
     return score_open_bookings(model, feats, as_of), model

@@ -29,7 +29,7 @@ Requests are settled exactly as if they arrived one at a time in
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark import StorageLevel
@@ -54,9 +54,18 @@ def _kind(col: Column) -> Column:
     return F.lower(strip_ws(col))
 
 
+_KEPT: list[DataFrame] = []
+
+
 def _cached(df: DataFrame) -> DataFrame:
-    """Keep a reused intermediate in executor memory (spilling to disk); its lineage is short."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep a reused intermediate in executor memory (spilling to disk); its lineage is short.
+
+    Kept frames are handed to the result of the job that made them, which
+    releases them after writing its outputs.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _KEPT.append(kept)
+    return kept
 
 
 def prepare_requests(requests: DataFrame) -> DataFrame:
@@ -126,6 +135,11 @@ def snapshot_holds(flights: DataFrame, bookings: DataFrame, booked_seats: DataFr
 
 # ---------------------------------------------------------------- seat rounds
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
+    return _checkpoint(df)
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -258,12 +272,20 @@ class FeedResult:
     booked_seats: DataFrame  # the booked_seats table after the feed
     new_bookings: DataFrame  # booking_id, flight_id, status, total of bookings created by the feed
     cancelled: DataFrame     # booking_id, new_total of existing bookings cancelled by the feed
+    kept: list = field(default_factory=list)  # intermediates held in executor memory
+
+    def release(self) -> None:
+        """Free the intermediates kept in memory once the outputs have been written."""
+        for df in self.kept:
+            df.unpersist()
+        self.kept.clear()
 
 
 def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookings: DataFrame,
                booked_seats: DataFrame, clients: DataFrame, kinds: tuple[str, ...] = ("book", "cancel"),
                max_passes: int = 1000) -> FeedResult:
     """Apply booking and cancellation requests in arrival order to a snapshot."""
+    _KEPT.clear()
     reqs = _cached(prepare_requests(requests))
     if kinds != ("book", "cancel"):
         reqs = reqs.where(F.col("kind_n").isin(*kinds))
@@ -398,7 +420,9 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
              .select(*booked_seats.columns))
     seats_after = old_s.unionByName(new_s)
     new_bookings = new_rows.select("booking_id", "flight_id", "status", F.col("total_dec").alias("total"))
-    return FeedResult(outcomes, bookings_after, seats_after, new_bookings, cancelled_old)
+    kept = list(_KEPT)
+    _KEPT.clear()
+    return FeedResult(outcomes, bookings_after, seats_after, new_bookings, cancelled_old, kept)
 
 
 # ---------------------------------------------------------------- single-purpose views of the feed

@@ -27,6 +27,7 @@ def process_booking_feed(spark: SparkSession, root: str, out_root: str | None =
     res = tr.apply_feed(t.booking_requests, t.flights, t.seats, t.bookings, t.booked_seats, t.registered_clients)
     out = out_root or fresh_folder(spark, "feed")
     write_snapshot(spark, {"outcomes": res.outcomes, "bookings": res.bookings, "booked_seats": res.booked_seats}, out)
+    res.release()
     return spark.read.parquet(f"{out}/outcomes.parquet")
 
 
@@ -38,6 +39,7 @@ def confirm_bookings(spark: SparkSession, root: str) -> DataFrame:
     outcomes = res.outcomes.select("request_id", "accepted", "reason", "booking_id", F.col("amount").alias("total"))
     out = _publish(spark, {"outcomes": outcomes, "bookings": res.bookings, "booked_seats": res.booked_seats},
                    "confirm")
+    res.release()
     return spark.read.parquet(f"{out}/outcomes.parquet")
 
 
@@ -50,6 +52,7 @@ def cancel_bookings(spark: SparkSession, root: str) -> DataFrame:
         "request_id", F.col("requested").alias("booking_id"), "accepted", "reason", F.col("amount").alias("new_total"))
     out = _publish(spark, {"outcomes": outcomes, "bookings": res.bookings, "booked_seats": res.booked_seats},
                    "cancel")
+    res.release()
     return spark.read.parquet(f"{out}/outcomes.parquet")
 
 
@@ -59,6 +62,7 @@ def merge_booking_outcomes(spark: SparkSession, root: str) -> DataFrame:
     res = tr.apply_feed(t.booking_requests, t.flights, t.seats, t.bookings, t.booked_seats, t.registered_clients)
     merged = tr.merge_booking_outcomes(t.bookings, res)
     out = _publish(spark, {"merged_bookings": merged}, "merge")
+    res.release()
     return spark.read.parquet(f"{out}/merged_bookings.parquet")
 
 

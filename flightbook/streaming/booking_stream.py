@@ -101,6 +101,7 @@ class BookingStream:
         changed_seats = res.booked_seats.exceptAll(booked)
         changed_seats.write.mode("overwrite").parquet(f"{self.work}/changed_seats/step={step:08d}")
         self._commit(step)
+        res.release()
         log.info("settled step %d", step)
 
     def _commit(self, step: int) -> None:
