@@ -81,3 +81,40 @@ ROUTE_SECONDS_SQL = f"""
   SELECT origin_id, destination_id, MIN(secs) AS duration_s FROM ({ROUTE_ROWS_SQL})
   WHERE secs IS NOT NULL GROUP BY origin_id, destination_id
 """
+
+
+# Schedule text: a date as year-month-day and a time of day as H:MM or HH:MM[:SS], optionally
+# with a fraction of a second that is dropped.
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?(?:\.[0-9]+)?$"
+
+
+def departure_from_text(date_text: Column, time_text: Column) -> Column:
+    """Zone-less departure time from date and time text; null when either does not read as a real instant."""
+    d, t = strip_ws(date_text), strip_ws(time_text)
+    part = lambda c, pat, i: F.regexp_extract(c, pat, i).try_cast("int")
+    sec = F.when(F.regexp_extract(t, TIME_PATTERN, 3) == "", F.lit(0)).otherwise(part(t, TIME_PATTERN, 3))
+    ts = F.try_make_timestamp_ntz(part(d, DATE_PATTERN, 1), part(d, DATE_PATTERN, 2), part(d, DATE_PATTERN, 3),
+                                  part(t, TIME_PATTERN, 1), part(t, TIME_PATTERN, 2), sec)
+    return F.when(d.rlike(DATE_PATTERN) & t.rlike(TIME_PATTERN), ts)
+
+
+def normalize_schedule(raw: DataFrame) -> DataFrame:
+    """Clean raw schedule text in bulk.
+
+    ``raw`` holds departure_date, departure_time and duration as text (plus
+    any key columns, kept).  Adds departure_ts, duration_s and reason: the
+    first field that does not read ('date', 'time', 'duration'), null when all
+    do.  Surrounding white space is ignored, ``H:MM`` times are read as
+    ``HH:MM:00`` and fractions of a second are dropped.
+    """
+    d, t = strip_ws(F.col("departure_date")), strip_ws(F.col("departure_time"))
+    date_ok = F.try_make_timestamp_ntz(
+        F.regexp_extract(d, DATE_PATTERN, 1).try_cast("int"), F.regexp_extract(d, DATE_PATTERN, 2).try_cast("int"),
+        F.regexp_extract(d, DATE_PATTERN, 3).try_cast("int"), F.lit(0), F.lit(0), F.lit(0)).isNotNull() & \
+        d.rlike(DATE_PATTERN)
+    ts = departure_from_text(F.col("departure_date"), F.col("departure_time"))
+    secs = duration_seconds(F.col("duration"))
+    reason = (F.when(~F.coalesce(date_ok, F.lit(False)), "date").when(ts.isNull(), "time")
+              .when(secs.isNull(), "duration"))
+    return raw.withColumn("departure_ts", ts).withColumn("duration_s", secs).withColumn("reason", reason)

@@ -396,8 +396,8 @@ FROM bookings WHERE COALESCE(client_email, guest_email) IS NOT NULL GROUP BY 1
 
 
 def allocate_seat_blocks(bookings: DataFrame, booked_seats: DataFrame, flights: DataFrame,
-                         seats: DataFrame) -> DataFrame:
-    """Give each booking without seat rows the first ``quantity`` seats of its plane.
+                         seats: DataFrame, from_rear: bool = False) -> DataFrame:
+    """Give each booking without seat rows the first (or, ``from_rear``, the last) ``quantity`` seats of its plane.
 
     Seats are numbered per plane in (row, column) order (a window bounded by
     one cabin); each block is expanded into its seat numbers and equi-joined
@@ -407,8 +407,9 @@ def allocate_seat_blocks(bookings: DataFrame, booked_seats: DataFrame, flights:
               .join(booked_seats.select("booking_id").distinct(), "booking_id", "left_anti")
               .join(flights.select("flight_id", "plane_id"), "flight_id")
               .select("booking_id", "plane_id", F.col("quantity").alias("k")))
+    order = [F.col("seat_row").desc(), F.col("seat_col").desc()] if from_rear else [F.col("seat_row"), F.col("seat_col")]
     numbered = seats.select("plane_id", "seat_row", "seat_col").withColumn(
-        "n", F.row_number().over(Window.partitionBy("plane_id").orderBy("seat_row", "seat_col")))
+        "n", F.row_number().over(Window.partitionBy("plane_id").orderBy(*order)))
     wanted = blocks.select("booking_id", "plane_id", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("n"))
     return (wanted.join(numbered, ["plane_id", "n"])
             .select("booking_id", "plane_id", "seat_row", "seat_col"))

@@ -128,3 +128,44 @@ def test_business_request_on_small_plane_is_quoted_economy(spark):
                           mk(spark, "seats", seats)).collect()}
     assert (got[1][0], got[1][1], str(got[1][2]), str(got[1][3])) == (True, "Economy", "80.50", "241.50")
     assert got[2] == (False, None, None, None)
+
+
+def test_flight_board_filters(spark):
+    from datetime import date
+    airports = spark.createDataFrame([(1, "A", None, None), (2, "B", None, None), (3, "C", None, None)], SCHEMAS["airports"])
+    fs = mk(spark, "flights", [flight(1, AS_OF - timedelta(days=1)), flight(2, AS_OF + timedelta(days=1), d=3),
+                               flight(3, AS_OF + timedelta(days=2), status="cancelled")])
+    ids = lambda df: sorted(r.flight_id for r in df.collect())
+    assert ids(fl.flight_board(fs, airports, AS_OF)) == [1, 2, 3]
+    assert ids(fl.flight_board(fs, airports, AS_OF, status="done")) == [1]
+    assert ids(fl.flight_board(fs, airports, AS_OF, status="no such status")) == [1, 2, 3]
+    assert ids(fl.flight_board(fs, airports, AS_OF, destination_id=3)) == [2]
+    assert ids(fl.flight_board(fs, airports, AS_OF, start=date(2026, 1, 16), end=date(2026, 1, 16))) == [2]
+
+
+def test_seat_blocks_from_the_rear(spark):
+    seats = [dict(plane_id=1, seat_col=c, seat_row=r, seat_class="Economy") for r in (1, 2, 3) for c in "AB"]
+    b = [dict(booking_id=1, flight_id=1, client_email=None, guest_email="g@example.test", booked_ts=AS_OF,
+              status="active", total=1.0, quantity=3)]
+    args = (mk(spark, "bookings", b), mk(spark, "booked_seats", []), mk(spark, "flights", [flight(1, AS_OF)]),
+            mk(spark, "seats", seats))
+    front = sorted((r.seat_row, r.seat_col) for r in bk.allocate_seat_blocks(*args).collect())
+    rear = sorted((r.seat_row, r.seat_col) for r in bk.allocate_seat_blocks(*args, from_rear=True).collect())
+    assert front == [(1, "A"), (1, "B"), (2, "A")]
+    assert rear == [(2, "B"), (3, "A"), (3, "B")]
+
+
+def test_probe_conflicts(spark):
+    routes = [dict(origin_id=1, destination_id=2, duration="2:00")]
+    t0 = datetime(2026, 3, 1, 10, 0)
+    fs = mk(spark, "flights", [flight(1, t0), flight(2, t0 + timedelta(hours=5), status="cancelled")])
+    crew = mk(spark, "crew_assignments", [dict(worker_id=7, flight_id=1, role="pilot")])
+    probes = spark.createDataFrame(
+        [(1, "plane", 1, t0 + timedelta(hours=1), t0 + timedelta(hours=3)),
+         (2, "plane", 1, t0 + timedelta(hours=2), t0 + timedelta(hours=3)),   # touches the end: free
+         (3, "pilot", 7, t0 - timedelta(hours=1), t0 + timedelta(minutes=1)),
+         (4, "attendant", 7, t0, t0 + timedelta(hours=1)),                     # worker 7 is a pilot only
+         (5, "plane", 1, t0 + timedelta(hours=5), t0 + timedelta(hours=6))],   # overlaps a cancelled flight
+        "probe_id int, resource_kind string, resource_id long, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    got = {r.probe_id: r.conflict for r in sch.probe_conflicts(fs, mk(spark, "routes", routes), crew, probes).collect()}
+    assert got == {1: True, 2: False, 3: True, 4: False, 5: False}
