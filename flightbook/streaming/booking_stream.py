@@ -1,8 +1,8 @@
 """The booking feed as a stream.
 
-Each micro-batch appends the requests it has not seen before (by request id)
-to a request store, one folder per batch id, so a replayed batch rewrites its
-own folder.  Requests are then settled in arrival order up to a frontier --
+Each micro-batch appends the requests it has not seen before (the stream
+drops repeated request ids with its checkpointed state) to a request store,
+one folder per batch id, so a replayed batch rewrites its own folder.  Requests are then settled in arrival order up to a frontier --
 the newest arrival seen minus an allowed lateness -- by applying them with
 the batch feed engine to the state left by the previous settlement.  Each
 settlement step writes the new bookings and seat rows (the state), the
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightbook.operators.transitions import apply_feed
-from flightbook.session import fresh_folder, path_exists, rename_path
+from flightbook.session import fresh_folder, rename_path
 from flightbook.sources.schemas import SCHEMAS
 from flightbook.sources.snapshot import Snapshot, load_snapshot
 from flightbook.streaming.sources import read_table_stream
@@ -31,39 +31,43 @@ from flightbook.streaming.sources import read_table_stream
 log = logging.getLogger(__name__)
 
 ALLOWED_LATENESS = timedelta(hours=1)
-FAR_PAST = datetime(1, 1, 1)
 
 
 class BookingStream:
-    """State folders of one continuous feed run (``work`` is a shared, durable folder)."""
+    """State folders of one continuous feed run (``work`` is a shared, durable folder).
+
+    ``store/batch=N`` holds the new requests of micro-batch N (already
+    de-duplicated by the stream's state); ``carry/step=K`` the requests stored
+    but not settled by step K; ``state/step=K`` the bookings and seat rows
+    after step K; ``outcomes/step=K`` what step K settled.  A commit marker
+    records the step, the last batch it read and the newest arrival seen, so
+    a step reads only newer batches and the carried rows.
+    """
 
     def __init__(self, spark: SparkSession, snapshot: Snapshot, work: str,
                  allowed_lateness: timedelta = ALLOWED_LATENESS):
         self.spark, self.snapshot, self.work, self.lateness = spark, snapshot, work.rstrip("/"), allowed_lateness
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _children(self, path: str, prefix: str) -> list[str]:
+        p, fs = self._fs(path)
+        if not fs.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith(prefix))
+
     # -- the request store
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["request_id"])
-        seen = self.stored()
-        if seen is not None:
-            fresh = fresh.join(seen.select("request_id"), "request_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{self.work}/store/batch={batch_id:012d}")
-
-    def stored(self) -> DataFrame | None:
-        if not path_exists(self.spark, f"{self.work}/store"):
-            return None
-        return self.spark.read.schema(SCHEMAS["booking_requests"]).parquet(f"{self.work}/store")
+        batch.write.mode("overwrite").parquet(f"{self.work}/store/batch={batch_id:012d}")
 
     # -- settlement steps
     def last_commit(self) -> dict:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.work}/commits")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return {"step": 0, "settled": []}
-        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
+        names = [n for n in self._children(f"{self.work}/commits", "") if n.endswith(".json")]
         if not names:
-            return {"step": 0, "settled": []}
+            return {"step": 0, "batch": -1, "newest": None}
         return json.loads(self.spark.read.text(f"{self.work}/commits/{names[-1]}", wholetext=True).first()[0])
 
     def state_tables(self, commit: dict) -> tuple[DataFrame, DataFrame]:
@@ -74,23 +78,30 @@ class BookingStream:
                 self.spark.read.schema(SCHEMAS["booked_seats"]).parquet(f"{base}/booked_seats"))
 
     def settle(self, final: bool = False) -> None:
-        store = self.stored()
-        if store is None:
-            return
         commit = self.last_commit()
-        done = self.outcomes(commit).select("request_id") if commit["step"] > 0 else None
-        pending = store if done is None else store.join(done, "request_id", "left_anti")
-        if not final:
-            newest = store.agg(F.max("received_ts")).first()[0]
-            if newest is None:
-                return
-            pending = pending.where(F.col("received_ts") <= F.lit(newest - self.lateness))
-        if pending.limit(1).count() == 0:
+        batches = [n for n in self._children(f"{self.work}/store", "batch=") if int(n[6:]) > commit["batch"]]
+        schema = SCHEMAS["booking_requests"]
+        parts = [f"{self.work}/store/{n}" for n in batches]
+        if commit["step"] > 0:
+            parts.append(f"{self.work}/carry/step={commit['step']:08d}")
+        if not parts:
+            return
+        pending = self.spark.read.schema(schema).parquet(*parts)
+        newest = pending.agg(F.max("received_ts")).first()[0]
+        if commit.get("newest"):
+            seen = datetime.fromisoformat(commit["newest"])
+            newest = seen if newest is None else max(newest, seen)
+        if final or newest is None:
+            now, carry = pending, pending.limit(0)
+        else:
+            cut = F.col("received_ts") <= F.lit(newest - self.lateness)
+            now, carry = pending.where(cut), pending.where(~cut)
+        if now.limit(1).count() == 0 and not batches:
             return
         step = commit["step"] + 1
         bookings, booked = self.state_tables(commit)
         t = self.snapshot
-        res = apply_feed(pending, t.flights, t.seats, bookings, booked, t.registered_clients)
+        res = apply_feed(now, t.flights, t.seats, bookings, booked, t.registered_clients)
         base = f"{self.work}/state/step={step:08d}"
         res.bookings.write.mode("overwrite").parquet(f"{base}/bookings")
         res.booked_seats.write.mode("overwrite").parquet(f"{base}/booked_seats")
@@ -98,19 +109,20 @@ class BookingStream:
         changed = res.bookings.join(bookings.select("booking_id", "status", "total"),
                                     ["booking_id", "status", "total"], "left_anti")
         changed.write.mode("overwrite").parquet(f"{self.work}/changed_bookings/step={step:08d}")
-        changed_seats = res.booked_seats.exceptAll(booked)
-        changed_seats.write.mode("overwrite").parquet(f"{self.work}/changed_seats/step={step:08d}")
-        self._commit(step)
+        res.booked_seats.exceptAll(booked).write.mode("overwrite").parquet(
+            f"{self.work}/changed_seats/step={step:08d}")
+        carry.write.mode("overwrite").parquet(f"{self.work}/carry/step={step:08d}")
+        last_batch = max([int(n[6:]) for n in batches], default=commit["batch"])
+        self._commit({"step": step, "batch": last_batch, "newest": newest.isoformat() if newest else None})
         res.release()
         log.info("settled step %d", step)
 
-    def _commit(self, step: int) -> None:
+    def _commit(self, marker: dict) -> None:
+        step = marker["step"]
         tmp = f"{self.work}/commits/_tmp-{step:08d}"
-        self.spark.createDataFrame([(json.dumps({"step": step}),)], "value string").coalesce(1) \
+        self.spark.createDataFrame([(json.dumps(marker),)], "value string").coalesce(1) \
             .write.mode("overwrite").text(tmp)
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(tmp)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        p, fs = self._fs(tmp)
         part = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")][0]
         rename_path(self.spark, part.toString(), f"{self.work}/commits/{step:08d}.json")
 
@@ -118,6 +130,9 @@ class BookingStream:
         """Outcomes of the committed settlement steps (an interrupted step is ignored and redone)."""
         commit = commit or self.last_commit()
         paths = [f"{self.work}/outcomes/step={s:08d}" for s in range(1, commit["step"] + 1)]
+        if not paths:
+            return self.spark.createDataFrame([], "request_id bigint, kind string, accepted boolean, reason string, "
+                                                  "booking_id bigint, amount decimal(14,2)")
         return self.spark.read.parquet(*paths)
 
 
@@ -139,7 +154,11 @@ def run_booking_stream(spark: SparkSession, root: str, work: str, max_files_per_
         if settle_each_batch:
             feed.settle()
 
-    writer = (read_table_stream(spark, root, "booking_requests", max_files_per_trigger).writeStream
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # Retransmissions are dropped by the stream's own state, keyed by request id.
+    requests = read_table_stream(spark, root, "booking_requests", max_files_per_trigger).dropDuplicates(["request_id"])
+    writer = (requests.writeStream
               .foreachBatch(each_batch).option("checkpointLocation", f"{work}/checkpoint"))
     if processing_time:
         q = writer.trigger(processingTime=processing_time).start()
