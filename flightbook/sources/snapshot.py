@@ -7,6 +7,7 @@ fails the load before any job runs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +107,21 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+# Independent writes submitted at once; Spark schedules their tasks side by side.
+PARALLEL_WRITES = 8
+
+
+def write_tables(items: list[tuple[DataFrame, str]], mode: str = "errorifexists") -> None:
+    """Write several DataFrames as concurrent Spark jobs (small tables no longer wait for each other)."""
+    if len(items) <= 1:
+        for df, path in items:
+            write_table(df, path, mode)
+        return
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(items))) as pool:
+        for f in [pool.submit(write_table, df, path, mode) for df, path in items]:
+            f.result()
+
+
 def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> str:
     """Write tables as a new snapshot folder and publish it atomically.
 
@@ -116,8 +132,7 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], out_root:
     if path_exists(spark, out_root):
         raise SnapshotError(f"{out_root} already exists; snapshots are never overwritten")
     staging = out_root.rstrip("/") + ".incomplete"
-    for name, df in tables.items():
-        write_table(df, table_path(staging, name))
+    write_tables([(df, table_path(staging, name)) for name, df in tables.items()])
     rename_path(spark, staging, out_root)
     return out_root
 
@@ -153,16 +168,18 @@ def _comparable(df: DataFrame) -> DataFrame:
 
 
 def _multiset_diff(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Whether two tables hold the same rows with the same multiplicities.
+
+    Both sides are tagged and grouped together by every column (one shuffle):
+    a distinct row whose two counts differ is a difference.
+    """
     before, after = _comparable(before), _comparable(after)
     keys = before.columns
-    b = before.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n_before"))
-    a = after.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n_after"))
-    cond = [b[k].eqNullSafe(a[k]) for k in keys]
-    joined = b.join(a, cond, "full_outer")
-    mism = F.sum(F.when(F.coalesce(F.col("__n_before"), F.lit(0)) != F.coalesce(F.col("__n_after"), F.lit(0)),
-                        1).otherwise(0))
-    return joined.agg(F.sum(F.coalesce(F.col("__n_before"), F.lit(0))).alias("rows_written"),
-                      mism.alias("__bad")).select(
+    tagged = (before.select(*keys, F.lit(1).alias("__b"), F.lit(0).alias("__a"))
+              .unionByName(after.select(*keys, F.lit(0).alias("__b"), F.lit(1).alias("__a"))))
+    per_row = tagged.groupBy(*keys).agg(F.sum("__b").alias("nb"), F.sum("__a").alias("na"))
+    return per_row.agg(F.sum("nb").alias("rows_written"),
+                       F.sum(F.when(F.col("nb") != F.col("na"), 1).otherwise(0)).alias("__bad")).select(
         F.lit(name).alias("table_name"),
         F.coalesce(F.col("rows_written"), F.lit(0)).cast("bigint").alias("rows_written"),
         (F.coalesce(F.col("__bad"), F.lit(0)) == 0).alias("round_trip_equal"))
