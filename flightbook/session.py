@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +34,19 @@ def build_session(master: str = "local[*]", app_name: str = "flightbook",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables and fresh output folders below it.  It is
-    only set here when the session has none (a local test session).
+    Jobs write intermediate tables and fresh output folders below it.  A
+    session without one gets a new local folder only when it runs in local
+    mode (one machine, so local is shared); on a cluster the setting is
+    required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for the cluster")
+        root = tempfile.mkdtemp(prefix="flightbook-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
