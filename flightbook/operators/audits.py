@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flightbook.functions.durations import LONG_HAUL_SECONDS, ROUTE_SECONDS_SQL, route_durations
 from flightbook.functions.joins import broadcast_dimension
 from flightbook.functions.money import money
-from flightbook.functions.text import norm_email, owner_email
+from flightbook.functions.text import norm_email
 from flightbook.operators.bookings import LIVE_BOOKING_STATUSES, live_bookings, occupied
 from flightbook.operators.fleet import large_planes
 from flightbook.sources.schemas import PRIMARY_KEYS

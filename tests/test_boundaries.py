@@ -2,8 +2,6 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from flightbook.operators import bookings as bk
 from flightbook.operators import flights as fl
 from flightbook.operators import scheduling as sch
