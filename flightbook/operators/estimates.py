@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from flightbook.functions.text import norm_email, owner_email
 
-# Quantile sketch accuracy: rank error at most 1/QUANTILE_ACCURACY of the group size.
-QUANTILE_ACCURACY = 10_000
+# Quantile sketch accuracy: rank error at most 1/QUANTILE_ACCURACY of the group size, well inside
+# the 1% band the lead-time report allows, with a sketch a tenth the size of a finer one.
+QUANTILE_ACCURACY = 1_000
 
 
 def booking_lead_time_quantiles(bookings: DataFrame, flights: DataFrame) -> DataFrame:
