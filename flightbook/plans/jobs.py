@@ -320,3 +320,8 @@ def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
     t = load_snapshot(spark, root)
     scores, _ = risk.cancellation_risk_model(t.bookings, t.flights, t.booked_seats, t.seats, SNAPSHOT_AS_OF)
     return scores
+
+
+def crew_rest_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return flights.crew_rest_gaps(t.flights, t.routes, t.crew_assignments)

@@ -18,6 +18,7 @@ CASES = [
     ("search_flights", flights.SEARCH_FLIGHTS_SQL),
     ("route_fare_summary", flights.ROUTE_FARE_SUMMARY_SQL),
     ("plane_rotation_continuity", flights.PLANE_ROTATION_CONTINUITY_SQL),
+    ("crew_rest_gaps", flights.CREW_REST_GAPS_SQL),
 ]
 
 
