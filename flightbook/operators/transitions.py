@@ -115,13 +115,17 @@ def explode_labels(df: DataFrame) -> DataFrame:
 
 
 def snapshot_holds(flights: DataFrame, bookings: DataFrame, booked_seats: DataFrame,
-                   releases: DataFrame | None = None) -> DataFrame:
+                   releases: DataFrame | None = None, only_flights: DataFrame | None = None) -> DataFrame:
     """Seats held by existing active bookings: (flight, row, column) and the sequence number until which
     they stay held (NEVER unless the booking is cancelled by an accepted request of the feed).
 
-    One row per seat, after a partial aggregation.
+    ``only_flights`` (flight_id) limits the work to the flights requests ask
+    for, so the seat rows of past flights are never joined.  One row per
+    seat, after a partial aggregation.
     """
     act = bookings.where(F.col("status") == "active").select("booking_id", "flight_id")
+    if only_flights is not None:
+        act = act.join(only_flights, "flight_id", "left_semi")
     h = (booked_seats.where(F.col("is_occupied") == 1).select("booking_id", "plane_id", "seat_row", "seat_col")
          .join(act, "booking_id")
          .join(flights.select("flight_id", "plane_id"), ["flight_id", "plane_id"]))
@@ -318,7 +322,8 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
     checked = _cached(checked.withColumn("reason", pre).drop("__client_email"))
     passing = checked.where(F.col("reason").isNull())
     labels = explode_labels(passing)
-    holds = snapshot_holds(flights, bookings, booked_seats, old_release)
+    holds = snapshot_holds(flights, bookings, booked_seats, old_release,
+                           only_flights=passing.select("flight_id").distinct())
     s_ok = (seats.select("plane_id", "seat_row", "seat_col", F.col("seat_class").alias("cls")).distinct()
             .withColumn("exists", F.lit(True)))
     lab = (labels.join(holds, ["flight_id", "seat_row", "seat_col"], "left")
@@ -434,7 +439,8 @@ def validate_seat_selections(requests: DataFrame, flights: DataFrame, seats: Dat
         "seq", F.lit(0).cast("bigint"))
     checked = seat_choice_checks(books, flights, seats)
     labels = explode_labels(checked.where(F.col("reason").isNull()))
-    holds = snapshot_holds(flights, bookings, booked_seats).withColumn("held", F.lit(True)).drop("held_until")
+    holds = (snapshot_holds(flights, bookings, booked_seats, only_flights=labels.select("flight_id").distinct())
+             .withColumn("held", F.lit(True)).drop("held_until"))
     s_ok = (seats.select("plane_id", "seat_row", "seat_col", F.col("seat_class").alias("cls")).distinct()
             .withColumn("exists", F.lit(True)))
     per_req = (labels.join(holds, ["flight_id", "seat_row", "seat_col"], "left")
