@@ -26,6 +26,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Table files already checked in this process, per session: snapshot folders are written once and
+# never overwritten, so a table that passed its check keeps passing it.
+_VERIFIED: set[tuple[int, str]] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
@@ -35,7 +40,7 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     """
     declared = SCHEMAS[name]
     path = table_path(root, name)
-    if check:
+    if check and (id(spark), path) not in _VERIFIED:
         if not path_exists(spark, path):
             raise SnapshotError(f"table {name} is missing at {path}")
         found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
@@ -46,6 +51,7 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
                 raise SnapshotError(
                     f"table {name} column {f.name} is {found[f.name].simpleString()}, "
                     f"declared {f.dataType.simpleString()}")
+        _VERIFIED.add((id(spark), path))
     return spark.read.schema(declared).parquet(path)
 
 
