@@ -1,41 +1,30 @@
 """Consecutive sequence numbers without a single-partition window.
 
-A global ``row_number()`` moves every row into one task.  Instead the rows
-are cut into ranges of the leading ordering column (range bounds from an
-approximate quantile sketch, so ranges hold similar numbers of rows), numbered
-within each range, and each range's offset -- the running total of the range
-sizes, one row per range -- is added back with a broadcast join.  Ranges are a
-pure function of the row, so a recomputed partition gets the same numbers.
+A global ``row_number()`` moves every row into one task.  Instead the rows are range-partitioned on the whole ordering
+key, so that even rows sharing one leading value are split, and saved to the shared checkpoint folder together with
+their partition's number.  They are numbered within partitions, and each partition's offset -- the running total of
+the sizes before it, one row per partition -- is added back.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightbook.session import fresh_folder
+
 
 def sequence_numbers(df: DataFrame, order: list[str], out: str = "seq", ranges: int | None = None) -> DataFrame:
-    """Add ``out`` = 1, 2, 3, ... following ``order`` (unique per row; the first column numeric or a timestamp)."""
+    """Add ``out`` = 1, 2, 3, ... following the columns in ``order``, which together are unique per row."""
     spark = df.sparkSession
     n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    lead = order[0]
-    if dict(df.dtypes)[lead].startswith("timestamp"):
-        # Microseconds since a fixed zone-less origin: monotonic whatever the session time zone.
-        k = F.timestamp_diff("MICROSECOND", F.lit(datetime(1970, 1, 1)), F.col(lead)).cast("double")
-    else:
-        k = F.col(lead).cast("double")
-    bounds = sorted(set(df.select(k.alias("k")).approxQuantile("k", [i / n for i in range(1, n)], 0.001))) \
-        if n > 1 else []
-    bucket = F.lit(0)
-    for i, b in enumerate(bounds):
-        bucket = F.when(k > F.lit(b), F.lit(i + 1)).otherwise(bucket)
-    with_bucket = df.withColumn("__range", bucket)
-    local = with_bucket.withColumn("__local", F.row_number().over(
-        Window.partitionBy("__range").orderBy(*[F.col(c) for c in order])))
-    sizes = with_bucket.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    path = fresh_folder(spark, "numbered")
+    df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id()).write.parquet(path)
+    placed = spark.read.parquet(path)
+    sizes = placed.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select("__range", (F.sum("__n").over(Window.orderBy("__range")) - F.col("__n")).alias("__off"))
-    return (local.join(F.broadcast(offsets), "__range")
+    local = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
+    # At most one offset per shuffle partition, so the broadcast side is small whatever the table's size.
+    return (placed.withColumn("__local", local).join(F.broadcast(offsets), "__range")
             .withColumn(out, (F.col("__off") + F.col("__local")).cast("bigint"))
             .drop("__range", "__local", "__off"))
