@@ -67,28 +67,38 @@ def text_steps(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         i = j
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every word: a longest run, inside one row, of bytes that aren't marked in ``outside``."""
+    inside = ~outside[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts, ends = inside.copy(), inside.copy()
+    starts[1:] &= ~inside[:-1] | edge[1:-1]
+    ends[:-1] &= ~inside[1:] | edge[1:-1]
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def running_total(data: np.ndarray) -> np.ndarray:
+    """Running polynomial sum over the bytes (A-Z lower-cased), one longer than the data."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers(_table_size(len(data)))[0][:len(data)],
+              out=total[1:])
+    return total
+
+
+def span_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte ranges; equal bytes give equal hashes wherever they stand."""
+    return mix((total[ends] - total[starts]) * _powers(_table_size(len(total) - 1))[1][starts])
+
+
+def _table_size(size: int) -> int:
+    return 1 << max(STEP_BYTES.bit_length(), (size - 1).bit_length())
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words (A-Z lower-cased) in order, and the index of each row's first word (n + 1 long)."""
-    size = len(data)
-    if not size:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
-    before = np.empty(size, bool)
-    before[0] = False
-    before[1:] = inside[:-1]
-    row_starts = offsets[:-1][offsets[:-1] < size]
-    before[row_starts] = False
-    starts = np.flatnonzero(inside & ~before)
-    after = np.empty(size, bool)
-    after[-1] = False
-    after[:-1] = inside[1:]
-    after[row_starts[row_starts > 0] - 1] = False
-    ends = np.flatnonzero(inside & ~after) + 1
-    power, inverse = _powers(1 << max(22, (size - 1).bit_length()))
-    total = np.zeros(size + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * power[:size], out=total[1:])
-    words = mix((total[ends] - total[starts]) * inverse[starts])
-    return words, np.searchsorted(starts, offsets)
+    """Hashes of all words in order, and the index of each row's first word (n + 1 long)."""
+    starts, ends = word_spans(data, offsets)
+    return span_hashes(running_total(data), starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
