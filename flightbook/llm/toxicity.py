@@ -38,8 +38,8 @@ REACH = 3
 # Documents of each label that train the lexicon and the regression.
 SAMPLE_ROWS = 5000
 # Least log likelihood ratio (against a word that ignores the label) and log odds ratio of a lexicon entry.
-MIN_EVIDENCE, MIN_ODDS = 15.0, 3.5
-BEGINNINGS = (4, 5, 6)
+MIN_EVIDENCE, MIN_ODDS = 12.0, 1.7
+BEGINNINGS = (4, 5, 6, 7, 8)
 
 # Bytes outside words: everything ASCII but letters.
 _OUTSIDE = np.arange(256) < 128
@@ -159,7 +159,10 @@ def clause_sums(texts: pa.Array, keys: np.ndarray, odds: np.ndarray) -> np.ndarr
 
 
 def _features(sums: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.log1p(sums), np.log1p(sums[:, :-1].sum(axis=1)), np.ones(len(sums))])
+    """How much insult there is, which share of it is aimed, denied or quoted, how much threat, and a constant."""
+    total = sums[:, :-1].sum(axis=1)
+    return np.column_stack([np.log1p(total), sums[:, 1:-1] / np.maximum(total, 1)[:, None], np.log1p(sums[:, -1]),
+                            np.ones(len(sums))])
 
 
 def _count_keys(only: np.ndarray | None):
@@ -195,7 +198,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     none = np.zeros(0, np.uint64)
-    base = np.zeros(len(SCORED) + 2)
+    base = np.zeros(len(SCORED) + 1)
     base[-1] = np.log((toxic + 0.5) / (clean + 0.5))
     if not toxic or not clean:
         return ToxicityModel(none, np.zeros(0), base)

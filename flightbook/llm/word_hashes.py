@@ -18,7 +18,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 # Bytes hashed in one vectorised step; a longer single text is still hashed whole, alone in its step.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 2 << 20
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
@@ -78,10 +78,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = _SPA
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-def running_total(data: np.ndarray) -> np.ndarray:
-    """Running polynomial sum over the bytes (A-Z lower-cased), one longer than the data."""
+def running_total(data: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Running polynomial sum over the bytes (A-Z lower-cased if ``fold``), one longer than the data."""
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers(_table_size(len(data)))[0][:len(data)],
+    np.cumsum(((_LOWER[data] if fold else data).astype(np.uint64) + np.uint64(1)) * _powers(_table_size(len(data)))[0][:len(data)],
               out=total[1:])
     return total
 
@@ -92,7 +92,7 @@ def span_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def _table_size(size: int) -> int:
-    return 1 << max(STEP_BYTES.bit_length(), (size - 1).bit_length())
+    return 1 << max((STEP_BYTES - 1).bit_length(), (size - 1).bit_length())
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
