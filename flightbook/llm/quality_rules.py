@@ -23,13 +23,13 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Parts of the vector, and the least standard deviation assumed for each.
+# Parts of the vector as SQL, and the least standard deviation assumed for each.
 PARTS = {
-    "word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.1),
-    "symbols": (F.log1p(1000 * F.col("n_symbols") / F.col("word_chars")), 0.5),
-    "repeats": (F.sqrt(F.col("n_repeat_words") / F.col("n_words")), 0.1),
-    "capitals": (F.log1p(1000 * F.col("n_capitals") / F.col("word_chars")), 0.4),
-    "marks": (F.log1p(1000 * F.col("n_marks") / F.col("word_chars")), 0.5),
+    "word_length": ("ln(word_chars / n_words)", 0.1),
+    "symbols": ("log1p(1000 * n_symbols / word_chars)", 0.5),
+    "repeats": ("sqrt(n_repeat_words / n_words)", 0.1),
+    "capitals": ("log1p(1000 * n_capitals / word_chars)", 0.4),
+    "marks": ("log1p(1000 * n_marks / word_chars)", 0.5),
 }
 SIZE = len(PARTS)
 # Share of a cell's documents that its estimates rest on, and concentration steps.
@@ -126,7 +126,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = saved(text_statistics(rows).withColumn("base_failed", failed), "text-statistics")
     names = list(PARTS)
-    good = rows.where("not base_failed").select("doc_id", "own", "pool", *(x.alias(c) for c, (x, _) in PARTS.items()))
+    good = rows.where("not base_failed").select("doc_id", "own", "pool", *(F.expr(x).alias(c) for c, (x, _) in PARTS.items()))
     good = saved(good.join(_cells(good), "own").select("cell", *names), "text-vectors")
     x = [F.col(c) for c in names]
     floor = [s * s for _, s in PARTS.values()]
@@ -153,7 +153,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     cells = saved(cells.join(measured, "cell"), "cells")
 
     places = saved(_cells(rows.where("not base_failed")), "cell-names")
-    distance = F.when(~F.col("base_failed"), _distance([e for e, _ in PARTS.values()]) * F.least(
+    distance = F.when(~F.col("base_failed"), _distance([F.expr(e) for e, _ in PARTS.values()]) * F.least(
         F.lit(1.0), MEDIAN_DISTANCE / F.col("median")))
     return (rows.join(places, "own", "left").join(cells, "cell", "left")
             .withColumn("distance", distance)
