@@ -298,7 +298,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     labelled = members.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     second = candidates(labelled, False).distinct().join(first, ["a", "b"], "left_anti")
-    links = links.union(linked(second))
+    # The first pass's groups are stars already, so the last contraction starts from them.
+    links = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(linked(second))
 
     # Texts under one id belong together too.
     several = rows.where("n > 0").groupBy("id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
