@@ -88,10 +88,29 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut | edge[:-1])
 
 
-def _chunks(buckets: int):
-    """Packed rows of every chunk: one per bucket with its distinct words, and one (bucket -1) with the layout."""
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compress small numbers, like bytes next to each other."""
+    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unsqueeze(data: bytes, size: int) -> np.ndarray:
+    raw = pa.decompress(data, decompressed_size=4 * size, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _chunks(buckets: int, layout: bool):
+    """Packed rows of every chunk: its layout (documents, their numbers of words, all word numbers), or one row per
+    bucket with its distinct words.  Frequent words get small numbers."""
     def flush(chunk: int, ids: list, counts: list, hashes: list, words: list) -> pa.RecordBatch:
         distinct, example, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        often = np.argsort(-np.bincount(number, minlength=len(distinct)), kind="stable")
+        distinct, example = distinct[often], example[often]
+        if layout:
+            rank = np.empty(len(often), np.int64)
+            rank[often] = np.arange(len(often))
+            return pa.RecordBatch.from_pylist([{
+                "chunk": chunk, "bucket": -1, "places": np.concatenate(ids).astype("<i8").tobytes(),
+                "lengths": np.concatenate(counts).astype("<i8").tobytes(), "data": _squeeze(rank[number])}], _PACKED)
         first = np.cumsum([0, *map(len, hashes)])
         step = np.searchsorted(first, example, "right") - 1
         raw = [words[s][0][words[s][1][k]:words[s][2][k]] for s, k in
@@ -99,16 +118,14 @@ def _chunks(buckets: int):
         bucket = (distinct % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         at = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
-        rows = [(chunk, -1, np.concatenate(ids).astype("<i8").tobytes(), np.concatenate(counts).astype("<i8").tobytes(),
-                 number.astype("<u4").tobytes())]
+        rows = []
         for b in range(buckets):
             mine = order[at[b]:at[b + 1]]
             if len(mine):
                 picked = [raw[k] for k in mine.tolist()]
                 rows.append((chunk, b, mine.astype("<u4").tobytes(),
                              np.array([len(w) for w in picked], "<u4").tobytes(), b"".join(picked)))
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _PACKED,
-                                                                              strict=True)], schema=_PACKED)
+        return pa.RecordBatch.from_pylist([dict(zip(_PACKED.names, row, strict=True)) for row in rows], _PACKED)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held, parts = TaskContext.get().partitionId() << 32, 0, ([], [], [], [])
@@ -137,35 +154,33 @@ def _encode_words(path: str):
         for batch in batches:
             for r in range(batch.num_rows):
                 row = {c: batch.column(c)[r].as_py() for c in _PACKED.names}
-                if row["bucket"] >= 0:
-                    ends = np.cumsum(np.frombuffer(row["lengths"], "<u4"), dtype=np.int64).tolist()
-                    found = []
-                    for a, b in zip([0, *ends[:-1]], ends, strict=True):
-                        word = row["data"][a:b]
-                        ids = known.get(word)
-                        if ids is None:
-                            if len(known) >= MEMORY_WORDS:
-                                known.clear()
-                            ids = known[word] = np.array(encoder.encode_ordinary(word.decode()), "<u4").tobytes()
-                        found.append(ids)
-                    row["lengths"] = np.array([len(x) // 4 for x in found], "<u4").tobytes()
-                    row["data"] = b"".join(found)
+                ends = np.cumsum(np.frombuffer(row["lengths"], "<u4"), dtype=np.int64).tolist()
+                found = []
+                for a, b in zip([0, *ends[:-1]], ends, strict=True):
+                    word = row["data"][a:b]
+                    ids = known.get(word)
+                    if ids is None:
+                        if len(known) >= MEMORY_WORDS:
+                            known.clear()
+                        ids = known[word] = np.array(encoder.encode_ordinary(word.decode()), "<u4").tobytes()
+                    found.append(ids)
+                row["lengths"] = np.array([len(x) // 4 for x in found], "<u4").tobytes()
+                row["data"] = b"".join(found)
                 yield pa.RecordBatch.from_pylist([row], schema=_PACKED)
     return rows
 
 
-def _assemble(rows: pa.Table) -> pa.Table:
+def _assemble(layout: pa.Table, words: pa.Table) -> pa.Table:
     """One chunk's documents with their ids in order."""
-    rows = rows.to_pylist()
-    layout = next(r for r in rows if r["bucket"] < 0)
-    words = [r for r in rows if r["bucket"] >= 0]
+    layout, words = layout.to_pylist()[0], words.to_pylist()
     join = lambda c, kind: np.concatenate([np.frombuffer(r[c], kind) for r in words] or [np.zeros(0, kind)])
     places, lengths, ids = join("places", "<u4"), join("lengths", "<u4").astype(np.int64), join("data", "<u4")
     start, length = np.zeros((2, len(places)), np.int64)
     start[places], length[places] = np.cumsum(lengths) - lengths, lengths
-    number = np.frombuffer(layout["data"], "<u4")
+    counts = np.frombuffer(layout["lengths"], "<i8")
+    number = _unsqueeze(layout["data"], int(counts.sum()))
     ends = np.concatenate([[0], np.cumsum(length[number])])
-    first = ends[np.concatenate([[0], np.cumsum(np.frombuffer(layout["lengths"], "<i8"))])]
+    first = ends[np.concatenate([[0], np.cumsum(counts)])]
     return pa.table({"doc_id": np.frombuffer(layout["places"], "<i8"), "ids": pa.ListArray.from_arrays(
         pa.array(first, pa.int32()), pa.array(take_runs(ids, start[number], length[number]), pa.int32()))})
 
@@ -174,14 +189,16 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
     """doc_id and ids (array<int>) of every whole text, without special tokens.
 
     A null or empty text has no ids, repeated rows give repeated results, and rows with a null id are left out.
+    ``docs`` is read twice and must give the same partitions both times, as a stored table does.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    chunks = texts.mapInArrow(_chunks(buckets), _PACKED_SQL)
-    # The layout rows need no encoding: they are spread by chunk.
-    spread = F.when(F.col("bucket") >= 0, F.col("bucket")).otherwise(F.xxhash64("chunk"))
-    encoded = chunks.repartition(buckets, spread).mapInArrow(_encode_words(ranks_file), _PACKED_SQL)
-    return encoded.groupBy("chunk").applyInArrow(_assemble, "doc_id bigint, ids array<int>")
+    # Both readings cut the same partitions into the same chunks.
+    words = texts.mapInArrow(_chunks(buckets, False), _PACKED_SQL).repartition(buckets, "bucket")
+    encoded = words.mapInArrow(_encode_words(ranks_file), _PACKED_SQL)
+    layout = texts.mapInArrow(_chunks(buckets, True), _PACKED_SQL)
+    return layout.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(
+        _assemble, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
