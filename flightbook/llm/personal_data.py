@@ -30,7 +30,8 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^ \t-\r]*[0-9@][^ \t-\r]*")
+_WORD = re.compile(r"[^ \t-\r]+")
+_SIGN = re.compile(r"[0-9@]")
 _DIGIT_OR_AT = np.isin(np.arange(256), np.frombuffer(b"0123456789@", np.uint8))
 
 # Documents whose patterns estimate the potentials, and message-passing rounds.
@@ -82,7 +83,7 @@ class Potentials:
 
 def _nodes(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
     """Words with a digit or @, the label their base span gives them (0: none), and the skip edges."""
-    words = [(m.start(), m.end()) for m in _WORD.finditer(text)]
+    words = [(m.start(), m.end()) for m in _WORD.finditer(text) if _SIGN.search(m.group())]
     label = np.zeros(len(words), np.int64)
     starts = np.array([a for a, _ in words])
     ends = np.array([b for _, b in words])
