@@ -231,10 +231,10 @@ def upcoming_bookings(bookings: DataFrame, flights: DataFrame, airports: DataFra
     b = bookings.where(F.col("status") == "active").select(
         "booking_id", "flight_id", "quantity",
         owner_email(F.col("client_email"), F.col("guest_email")).alias("owner_email"),
-        F.when(F.col("client_email").isNotNull(), "registered_client").otherwise("guest").alias("customer_type"))
+        F.when(F.col("client_email").isNotNull(), "registered_client").otherwise("guest").alias("owner_type"))
     x = _with_airport_names(b.join(f, "flight_id"), airports)
     out = _attach_seats(x, bookings, booked_seats)
-    return out.select("booking_id", "owner_email", "customer_type", "flight_id", "departure_ts", "origin_name",
+    return out.select("booking_id", "owner_email", "owner_type", "flight_id", "departure_ts", "origin_name",
                       "destination_name", F.coalesce(F.col("quantity"), F.lit(0)).alias("quantity"), "seats",
                       (F.col("departure_ts") >= F.lit(as_of + CUSTOMER_CANCEL_NOTICE)).alias("can_cancel"))
 
@@ -242,7 +242,7 @@ def upcoming_bookings(bookings: DataFrame, flights: DataFrame, airports: DataFra
 UPCOMING_BOOKINGS_SQL = f"""
 WITH l AS ({_SEAT_LIST_SQL})
 SELECT b.booking_id, COALESCE(b.client_email, b.guest_email) AS owner_email,
-  CASE WHEN b.client_email IS NOT NULL THEN 'registered_client' ELSE 'guest' END AS customer_type,
+  CASE WHEN b.client_email IS NOT NULL THEN 'registered_client' ELSE 'guest' END AS owner_type,
   b.flight_id, f.departure_ts, o.name AS origin_name, d.name AS destination_name,
   COALESCE(b.quantity, 0) AS quantity, COALESCE(l.seats, '') AS seats,
   f.departure_ts >= TIMESTAMP '2026-01-17 00:00:00' AS can_cancel

@@ -472,7 +472,10 @@ def cancel_bookings(requests: DataFrame, flights: DataFrame, bookings: DataFrame
 
 
 def merge_booking_outcomes(bookings: DataFrame, result: FeedResult) -> DataFrame:
-    """The bookings table merged with the feed's outcomes, with the change each booking saw."""
+    """The bookings table merged with the feed's outcomes, with the change each booking saw.
+
+    New bookings are matched by booking_id: one that the table already holds isn't added again.
+    """
     upd = result.cancelled.withColumn("upd", F.lit(True))
     old = (bookings.join(upd, "booking_id", "left")
            .select("booking_id", "flight_id",
@@ -480,6 +483,7 @@ def merge_booking_outcomes(bookings: DataFrame, result: FeedResult) -> DataFrame
                    F.when(F.col("upd").isNotNull(), F.col("new_total")).otherwise(money(F.col("total")))
                    .cast(AMOUNT).alias("total"),
                    F.when(F.col("upd").isNotNull(), F.lit("update")).otherwise(F.lit("none")).alias("change")))
-    new = result.new_bookings.select("booking_id", "flight_id", "status", F.col("total").cast(AMOUNT).alias("total"),
-                                     F.lit("insert").alias("change"))
+    added = result.new_bookings.join(bookings.select("booking_id"), "booking_id", "left_anti")
+    new = added.select("booking_id", "flight_id", "status", F.col("total").cast(AMOUNT).alias("total"),
+                       F.lit("insert").alias("change"))
     return old.unionByName(new)

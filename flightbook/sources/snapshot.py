@@ -7,9 +7,11 @@ fails the load before any job runs.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,24 +28,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Table files already checked in this process, per session: snapshot folders are written once and
-# never overwritten, so a table that passed its check keeps passing it.
-_VERIFIED: set[tuple[int, str]] = set()
-
-
-def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, check: bool = True, every_file: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
-    With ``check`` the file schema (footer only, no data scan) is compared
+    With ``check`` the file schema (footers only, no data scan) is compared
     with the declaration first, so a wrong type fails here instead of deep in
-    a job.
+    a job.  ``every_file`` compares all files of the table, not just one.
     """
     declared = SCHEMAS[name]
     path = table_path(root, name)
-    if check and (id(spark), path) not in _VERIFIED:
+    if check:
         if not path_exists(spark, path):
             raise SnapshotError(f"table {name} is missing at {path}")
-        found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+        try:
+            stored = spark.read.option("mergeSchema", str(every_file).lower()).parquet(path).schema
+        except PySparkException as error:
+            raise SnapshotError(f"the files of table {name} can't be read as one: {error}") from error
+        found = {f.name: f.dataType for f in stored.fields}
         for f in declared.fields:
             if f.name not in found:
                 raise SnapshotError(f"table {name} lacks column {f.name}")
@@ -51,7 +52,6 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
                 raise SnapshotError(
                     f"table {name} column {f.name} is {found[f.name].simpleString()}, "
                     f"declared {f.dataType.simpleString()}")
-        _VERIFIED.add((id(spark), path))
     return spark.read.schema(declared).parquet(path)
 
 
@@ -88,7 +88,7 @@ def profile_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """
     parts = []
     for name in TABLES:
-        df = read_table(spark, root, name, check=True)
+        df = read_table(spark, root, name, every_file=True)
         fields = SCHEMAS[name].fields
         counts = df.agg(F.count(F.lit(1)).alias("__rows"),
                         *[F.count_if(F.col(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(fields)])
@@ -133,11 +133,11 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], out_root:
 
     Everything goes to a sibling folder first; the snapshot becomes visible by
     one rename, so a job stopped midway leaves no partial snapshot at
-    ``out_root``.  An existing ``out_root`` is never overwritten.
+    ``out_root`` and can simply run again.  An existing ``out_root`` is never overwritten.
     """
     if path_exists(spark, out_root):
         raise SnapshotError(f"{out_root} already exists; snapshots are never overwritten")
-    staging = out_root.rstrip("/") + ".incomplete"
+    staging = f"{out_root.rstrip('/')}.incomplete-{uuid.uuid4().hex}"
     write_tables([(df, table_path(staging, name)) for name, df in tables.items()])
     rename_path(spark, staging, out_root)
     return out_root

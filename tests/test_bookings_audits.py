@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from comparisons import assert_same_rows, data_dir, duck
 from flightbook.operators import audits, bookings
 from flightbook.plans import jobs
 

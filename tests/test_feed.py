@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import data_dir
+from comparisons import data_dir
 from flightbook.operators import transitions as tr
 from flightbook.sources.snapshot import load_snapshot
 from serial_feed import simulate

@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from comparisons import assert_same_rows, data_dir, duck
 from flightbook.operators import feed
 from flightbook.plans import jobs
 from flightbook.sources import requests

@@ -2,7 +2,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparisons import data_dir
 from flightbook.operators import risk
 from flightbook.plans import jobs
 from flightbook.sources.schemas import SCHEMAS

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from comparisons import assert_same_rows, data_dir, duck
 from flightbook.plans import feed_jobs
 from flightbook.sources.snapshot import load_snapshot
 from flightbook.streaming import booking_stream, request_counts
