@@ -11,6 +11,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True, ev
             raise SnapshotError(f"table {name} is missing at {path}")
         try:
             stored = spark.read.option("mergeSchema", str(every_file).lower()).parquet(path).schema
-        except PySparkException as error:
+        except (PySparkException, Py4JJavaError) as error:
             raise SnapshotError(f"the files of table {name} can't be read as one: {error}") from error
         found = {f.name: f.dataType for f in stored.fields}
         for f in declared.fields:
