@@ -26,7 +26,8 @@ def pack(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     for s in range(len(COUNTS) - 1, -1, -1):
         if COUNTS[s] > n:
             continue
-        wide = np.concatenate([[0], np.cumsum(values >> np.uint64(WIDTHS[s]) != 0)])
+        wide = np.zeros(n + 1, np.int32)
+        np.cumsum(values >= np.uint64(1 << int(WIDTHS[s])), out=wide[1:])
         fits = (wide[COUNTS[s]:] == wide[:n - COUNTS[s] + 1]) & (left[:n - COUNTS[s] + 1] >= COUNTS[s])
         selector[:n - COUNTS[s] + 1][fits] = s
     # Follow the words: each one starts where the one before it ended.

@@ -17,6 +17,9 @@ from flightbook.llm.word_hashes import running_total, span_hashes, text_steps, w
 
 # Distinct words remembered by a Python worker before it starts afresh.
 MEMORY_WORDS = 1_500_000
+# New words reach the tokenizer in lines of this many, with a word between them that tells where each one ends.
+LINE_WORDS = 500
+MARK = "\x01"
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -35,20 +38,39 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
         self.known, self.start, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in order, and how many each word has."""
+        # A word that holds the mark itself leaves its place in the line empty and is encoded alone.
+        marked = [k for k, word in enumerate(words) if MARK in word]
+        plain = words.copy()
+        for k in marked:
+            plain[k] = ""
+        lines = [f" {MARK} ".join([*plain[k:k + LINE_WORDS], ""]) for k in range(0, len(words), LINE_WORDS)]
+        found = self.tokenizer.encode_batch(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found] or [np.zeros(0, np.uint32)])
+        ends = np.flatnonzero(ids == self.mark)
+        length = np.diff(ends, prepend=-1) - 1
+        ids = np.delete(ids, ends)
+        if marked:
+            own = [self.tokenizer.encode(words[k], add_special_tokens=False).ids for k in marked]
+            sizes = np.array([len(x) for x in own])
+            ids = np.insert(ids, np.repeat(np.cumsum(length)[marked], sizes), np.concatenate(own).astype(np.uint32))
+            length[marked] = sizes
+        return ids, length
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.known) + len(hashes) > MEMORY_WORDS:
             self._forget()
-        found = [e.ids for k in range(0, len(words), 20_000)
-                 for e in self.tokenizer.encode_batch(words[k:k + 20_000], add_special_tokens=False)]
-        length = np.fromiter(map(len, found), np.int64, len(found))
+        ids, length = self._encode_words(words)
         start = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, length.sum())])
+        self.ids = np.concatenate([self.ids, ids])
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         self.known = known[order]
