@@ -31,9 +31,9 @@ CHUNK_BYTES = 16 << 20
 MEMORY_WORDS = 1_000_000
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
-_PACKED = pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("places", pa.binary()), ("lengths", pa.binary()),
-                     ("data", pa.binary())])
-_PACKED_SQL = "chunk bigint, bucket int, places binary, lengths binary, data binary"
+_PACKED = pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("size", pa.int32()), ("places", pa.binary()),
+                     ("lengths", pa.binary()), ("data", pa.binary())])
+_PACKED_SQL = "chunk bigint, bucket int, size int, places binary, lengths binary, data binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -102,6 +102,7 @@ def _chunks(buckets: int, layout: bool):
     """Packed rows of every chunk: its layout (documents, their numbers of words, all word numbers), or one row per
     bucket with its distinct words.  Frequent words get small numbers."""
     def flush(chunk: int, ids: list, counts: list, hashes: list, words: list) -> pa.RecordBatch:
+        first = np.cumsum([0, *map(len, hashes)])
         distinct, example, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
         often = np.argsort(-np.bincount(number, minlength=len(distinct)), kind="stable")
         distinct, example = distinct[often], example[often]
@@ -109,9 +110,8 @@ def _chunks(buckets: int, layout: bool):
             rank = np.empty(len(often), np.int64)
             rank[often] = np.arange(len(often))
             return pa.RecordBatch.from_pylist([{
-                "chunk": chunk, "bucket": -1, "places": np.concatenate(ids).astype("<i8").tobytes(),
+                "chunk": chunk, "bucket": -1, "size": len(number), "places": np.concatenate(ids).astype("<i8").tobytes(),
                 "lengths": np.concatenate(counts).astype("<i8").tobytes(), "data": _squeeze(rank[number])}], _PACKED)
-        first = np.cumsum([0, *map(len, hashes)])
         step = np.searchsorted(first, example, "right") - 1
         raw = [words[s][0][words[s][1][k]:words[s][2][k]] for s, k in
                zip(step.tolist(), (example - first[step]).tolist(), strict=True)]
@@ -123,8 +123,9 @@ def _chunks(buckets: int, layout: bool):
             mine = order[at[b]:at[b + 1]]
             if len(mine):
                 picked = [raw[k] for k in mine.tolist()]
-                rows.append((chunk, b, mine.astype("<u4").tobytes(),
-                             np.array([len(w) for w in picked], "<u4").tobytes(), b"".join(picked)))
+                rows.append((chunk, b, len(mine), _squeeze(np.diff(mine, prepend=0)),
+                             _squeeze(np.array([len(w) for w in picked])),
+                             pa.compress(b"".join(picked), codec="zstd", asbytes=True)))
         return pa.RecordBatch.from_pylist([dict(zip(_PACKED.names, row, strict=True)) for row in rows], _PACKED)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +137,8 @@ def _chunks(buckets: int, layout: bool):
                 for part, value in zip(parts, (
                         batch.column("id").slice(i, j - i).to_numpy(), np.diff(np.searchsorted(starts, offsets)),
                         span_hashes(running_total(data, fold=False), starts, ends),
-                        (data.tobytes(), starts, ends)), strict=True):
+                        None if layout else (data.tobytes(), starts.astype(np.int32), ends.astype(np.int32))),
+                        strict=True):
                     part.append(value)
                 held += len(data)
                 if held >= CHUNK_BYTES:
@@ -154,18 +156,19 @@ def _encode_words(path: str):
         for batch in batches:
             for r in range(batch.num_rows):
                 row = {c: batch.column(c)[r].as_py() for c in _PACKED.names}
-                ends = np.cumsum(np.frombuffer(row["lengths"], "<u4"), dtype=np.int64).tolist()
+                ends = np.cumsum(_unsqueeze(row["lengths"], row["size"]), dtype=np.int64).tolist()
+                data = pa.decompress(row["data"], decompressed_size=ends[-1], codec="zstd", asbytes=True)
                 found = []
                 for a, b in zip([0, *ends[:-1]], ends, strict=True):
-                    word = row["data"][a:b]
+                    word = data[a:b]
                     ids = known.get(word)
                     if ids is None:
                         if len(known) >= MEMORY_WORDS:
                             known.clear()
                         ids = known[word] = np.array(encoder.encode_ordinary(word.decode()), "<u4").tobytes()
                     found.append(ids)
-                row["lengths"] = np.array([len(x) // 4 for x in found], "<u4").tobytes()
-                row["data"] = b"".join(found)
+                row["lengths"] = _squeeze(np.array([len(x) // 4 for x in found]))
+                row["data"] = _squeeze(np.frombuffer(b"".join(found), "<u4"))
                 yield pa.RecordBatch.from_pylist([row], schema=_PACKED)
     return rows
 
@@ -173,12 +176,16 @@ def _encode_words(path: str):
 def _assemble(layout: pa.Table, words: pa.Table) -> pa.Table:
     """One chunk's documents with their ids in order."""
     layout, words = layout.to_pylist()[0], words.to_pylist()
-    join = lambda c, kind: np.concatenate([np.frombuffer(r[c], kind) for r in words] or [np.zeros(0, kind)])
-    places, lengths, ids = join("places", "<u4"), join("lengths", "<u4").astype(np.int64), join("data", "<u4")
+    join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
+    places = join(np.cumsum(_unsqueeze(r["places"], r["size"]), dtype=np.int64) for r in words)
+    sizes = [_unsqueeze(r["lengths"], r["size"]).astype(np.int64) for r in words]
+    ids = np.concatenate([np.zeros(0, "<u4"), *(
+        _unsqueeze(r["data"], int(n.sum())) for r, n in zip(words, sizes, strict=True))])
+    lengths = join(sizes)
     start, length = np.zeros((2, len(places)), np.int64)
     start[places], length[places] = np.cumsum(lengths) - lengths, lengths
     counts = np.frombuffer(layout["lengths"], "<i8")
-    number = _unsqueeze(layout["data"], int(counts.sum()))
+    number = _unsqueeze(layout["data"], layout["size"])
     ends = np.concatenate([[0], np.cumsum(length[number])])
     first = ends[np.concatenate([[0], np.cumsum(counts)])]
     return pa.table({"doc_id": np.frombuffer(layout["places"], "<i8"), "ids": pa.ListArray.from_arrays(
