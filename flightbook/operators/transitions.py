@@ -9,8 +9,7 @@ Requests are settled exactly as if they arrived one at a time in
 * Competition for seats is resolved in rounds over the exploded
   (request, seat) rows.  Per seat, the earliest undecided request is found
   with a partial aggregation; a request that is earliest on all its seats
-  is accepted unless an accepted earlier request still holds one of them,
-  and any request blocked by an accepted one is rejected.  Each round
+  is accepted, and any request blocked by an accepted one is rejected.  Each round
   decides at least the earliest undecided request of every competing group,
   so the number of rounds is the length of the longest chain of overlapping
   requests, and each round only touches undecided requests.  Round state is
@@ -31,6 +30,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -54,27 +54,25 @@ def _kind(col: Column) -> Column:
     return F.lower(strip_ws(col))
 
 
-_KEPT: list[DataFrame] = []
+class Kept(list):
+    """The intermediates that one job keeps in executor memory (spilling to disk) until its outputs are written."""
 
+    def __call__(self, df: DataFrame) -> DataFrame:
+        self.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return self[-1]
 
-def _cached(df: DataFrame) -> DataFrame:
-    """Keep a reused intermediate in executor memory (spilling to disk); its lineage is short.
-
-    Kept frames are handed to the result of the job that made them, which
-    releases them after writing its outputs.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _KEPT.append(kept)
-    return kept
+    def release(self) -> None:
+        while self:
+            self.pop().unpersist()
 
 
-def prepare_requests(requests: DataFrame) -> DataFrame:
+def prepare_requests(requests: DataFrame, cached: Kept) -> DataFrame:
     """One row per request id with its normalized kind and its position ``seq`` in arrival order.
 
     The de-duplicated requests are kept so that numbering (range bounds,
     range sizes, numbers) reads them once instead of re-shuffling the raw log.
     """
-    r = _cached(requests.dropDuplicates(["request_id"]).withColumn("kind_n", _kind(F.col("kind"))))
+    r = cached(requests.dropDuplicates(["request_id"]).withColumn("kind_n", _kind(F.col("kind"))))
     return sequence_numbers(r, ["received_ts", "request_id"], "seq")
 
 
@@ -149,53 +147,61 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Decided rounds kept as separate tables before they are joined into one.
+ROUNDS_APART = 16
+
+
 def resolve_first_come(claims: DataFrame, key_cols: list[str], releases: DataFrame | None = None,
-                       overlap: bool = False, max_rounds: int | None = None) -> DataFrame:
+                       overlap: bool = False) -> DataFrame:
     """Decide competing requests exactly as if they were applied one at a time in ``seq`` order.
 
     ``claims`` holds one row per resource a request needs: request_id, seq
     and the resource key ``key_cols`` (a seat, or a plane or worker together
     with a time bucket).  A request is accepted unless a resource it claims is
     held, at its own time, by an earlier accepted request.  With ``overlap``
-    the claims carry ``start_ts``/``end_ts`` and only strictly overlapping
-    claims of the same key compete.  ``releases`` (request_id, release_seq)
-    frees an accepted request's resources from ``release_seq`` on.
+    the claims carry ``start_ts``/``end_ts`` (one span per request) and only
+    strictly overlapping claims of the same key compete.  ``releases``
+    (request_id, release_seq) frees an accepted request's resources from
+    ``release_seq`` on.
+
+    A round accepts the requests that come first on all their keys and rejects
+    those they block, so earlier rounds' holders never matter again and only
+    the claims of undecided requests are carried on.
 
     Returns (request_id, seq, accepted) for every request with a claim.
     """
     extra = ["start_ts", "end_ts"] if overlap else []
-    e = _checkpoint(claims.select("request_id", "seq", *key_cols, *extra))
-    rel = (releases.select("request_id", "release_seq") if releases is not None
-           else e.sparkSession.createDataFrame([], "request_id bigint, release_seq bigint"))
-    rel = F.broadcast(rel) if releases is None else rel
-    state = _checkpoint(e.select("request_id", "seq").distinct().withColumn("state", F.lit("u")))
-    rounds = 0
-    undecided_left = state.count()
-    while undecided_left:
-        rounds += 1
-        log.info("first-come round %d: %d undecided", rounds, undecided_left)
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError("competing requests did not settle")
-        undecided = state.where(F.col("state") == "u").select("request_id")
-        u_claims = e.join(undecided, "request_id")
-        heads = u_claims.groupBy(*key_cols).agg(F.min("seq").alias("head"))
-        ready = (u_claims.join(heads, key_cols)
-                 .groupBy("request_id").agg(F.bool_and(F.col("head") == F.col("seq")).alias("ready"))
-                 .where("ready").select("request_id"))
-        held = _holders(e, state.where(F.col("state") == "a").select("request_id"), rel, key_cols, extra)
-        accept = ready.join(_blocked(u_claims.join(ready, "request_id", "left_semi"), held, key_cols, overlap),
-                            "request_id", "left_anti")
-        # Requests blocked by an earlier accepted request, counting this round's acceptances.
-        held_now = held.unionByName(_holders(e, accept, rel, key_cols, extra))
-        reject = _blocked(u_claims.join(accept, "request_id", "left_anti"), held_now, key_cols, overlap)
-        state = _checkpoint(
-            state.join(accept.withColumn("new_a", F.lit(True)), "request_id", "left")
-            .join(reject.withColumn("new_r", F.lit(True)), "request_id", "left")
-            .withColumn("state", F.when(F.col("new_a"), F.lit("a")).when(F.col("new_r"), F.lit("r"))
-                        .otherwise(F.col("state")))
-            .drop("new_a", "new_r"))
-        undecided_left = state.where(F.col("state") == "u").count()
-    return state.select("request_id", "seq", (F.col("state") == "a").alias("accepted"))
+    left = _checkpoint(claims.select("request_id", "seq", *key_cols, *extra))
+    undecided, decided = left.count(), []
+    while undecided:
+        log.info("first-come round: %d undecided claims", undecided)
+        heads = left.groupBy(*key_cols).agg(F.min(F.struct("seq", "request_id", *extra)).alias("head"))
+        faced = left.join(heads, key_cols)
+        is_head = F.col("head.seq") == F.col("seq")
+        holders = (faced.groupBy("request_id").agg(F.bool_and(is_head).alias("first")).where("first")
+                   .select(F.col("request_id").alias("holder")))
+        if releases is None:
+            holders = holders.withColumn("held_until", F.lit(NEVER))
+        else:
+            holders = holders.join(releases.select(F.col("request_id").alias("holder"), "release_seq"), "holder", "left") \
+                .select("holder", F.coalesce("release_seq", F.lit(NEVER)).alias("held_until"))
+        blocked = F.col("holder").isNotNull() & ~is_head & (F.col("seq") < F.col("held_until"))
+        if overlap:
+            blocked = blocked & (F.col("head.start_ts") < F.col("end_ts")) & (F.col("start_ts") < F.col("head.end_ts"))
+        judged = _checkpoint(
+            faced.join(holders, F.col("head.request_id") == F.col("holder"), "left")
+            .groupBy("request_id", "seq").agg(F.bool_and(is_head).alias("first"), F.bool_or(blocked).alias("blocked"))
+            .select("request_id", "seq", F.when(F.col("first"), True).when(F.col("blocked"), False).alias("accepted")))
+        decided.append(judged.where(F.col("accepted").isNotNull()))
+        if len(decided) > ROUNDS_APART:
+            decided = [_checkpoint(_all_of(decided))]
+        left = _checkpoint(left.join(judged.where(F.col("accepted").isNull()), "request_id", "left_semi"))
+        undecided = left.count()
+    return _all_of(decided) if decided else left.select("request_id", "seq", F.lit(True).alias("accepted"))
+
+
+def _all_of(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 SEAT_KEY = ["flight_id", "seat_row", "seat_col"]
@@ -267,6 +273,30 @@ def settle_cancellations(cancels: DataFrame, targets: DataFrame) -> DataFrame:
                     F.when(reason.isNull(), fee).alias("new_total"), "created_seq")
 
 
+def cancellation_targets(bookings: DataFrame, flights: DataFrame) -> DataFrame:
+    """The snapshot's bookings as targets of cancellation requests."""
+    return (bookings.select("booking_id", "flight_id", "status", money(F.col("total")).alias("total"),
+                            norm_email(owner_email(F.col("client_email"), F.col("guest_email"))).alias("owner"))
+            .join(flights.select("flight_id", "departure_ts"), "flight_id", "left")
+            .withColumn("created_seq", F.lit(None).cast("bigint")).drop("flight_id"))
+
+
+def cancellation_outcomes(settled: DataFrame) -> DataFrame:
+    accepted = F.col("reason").isNull()
+    return settled.select("request_id", F.lit("cancel").alias("kind"), accepted.alias("accepted"), "reason",
+                          F.when(accepted, F.col("booking_id")).alias("booking_id"), F.col("new_total").alias("amount"))
+
+
+def with_cancellations(bookings: DataFrame, booked_seats: DataFrame, cancelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables after the cancellations (booking_id, new_total): the fee stays as total and the seats are released."""
+    hit = F.col("new_total").isNotNull()
+    new = {"status": F.when(hit, F.lit("customercancellation")).otherwise(F.col("status")),
+           "total": F.when(hit, F.col("new_total").cast("double")).otherwise(F.col("total")),
+           "is_occupied": F.when(hit, F.lit(0)).otherwise(F.col("is_occupied"))}
+    return tuple(t.join(cancelled, "booking_id", "left").select(*[new[c].alias(c) if c in new else c for c in t.columns])
+                 for t in (bookings, booked_seats))
+
+
 # ---------------------------------------------------------------- the feed
 
 @dataclass
@@ -276,21 +306,18 @@ class FeedResult:
     booked_seats: DataFrame  # the booked_seats table after the feed
     new_bookings: DataFrame  # booking_id, flight_id, status, total of bookings created by the feed
     cancelled: DataFrame     # booking_id, new_total of existing bookings cancelled by the feed
-    kept: list = field(default_factory=list)  # intermediates held in executor memory
+    kept: Kept = field(default_factory=Kept)
 
     def release(self) -> None:
         """Free the intermediates kept in memory once the outputs have been written."""
-        for df in self.kept:
-            df.unpersist()
-        self.kept.clear()
+        self.kept.release()
 
 
 def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookings: DataFrame,
-               booked_seats: DataFrame, clients: DataFrame, kinds: tuple[str, ...] = ("book", "cancel"),
-               max_passes: int = 1000) -> FeedResult:
+               booked_seats: DataFrame, clients: DataFrame, kinds: tuple[str, ...] = ("book", "cancel")) -> FeedResult:
     """Apply booking and cancellation requests in arrival order to a snapshot."""
-    _KEPT.clear()
-    reqs = _cached(prepare_requests(requests))
+    cached = Kept()
+    reqs = cached(prepare_requests(requests, cached))
     if kinds != ("book", "cancel"):
         reqs = reqs.where(F.col("kind_n").isin(*kinds))
     max_id = bookings.agg(F.max("booking_id")).first()[0] or 0
@@ -298,13 +325,9 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
 
     # -- cancellations of existing bookings: independent of everything else.
     cancels = reqs.where(F.col("kind_n") == "cancel")
-    b_targets = (bookings.select("booking_id", "flight_id", "status", money(F.col("total")).alias("total"),
-                                 norm_email(owner_email(F.col("client_email"), F.col("guest_email"))).alias("owner"))
-                 .join(flights.select("flight_id", "departure_ts"), "flight_id", "left")
-                 .withColumn("created_seq", F.lit(None).cast("bigint")).drop("flight_id"))
     old_cancels = cancels.where(F.col("booking_id").isNull() | (F.col("booking_id") <= F.lit(max_id)))
     new_cancels = cancels.where(F.col("booking_id") > F.lit(max_id))
-    old_settled = _cached(settle_cancellations(old_cancels, b_targets))
+    old_settled = cached(settle_cancellations(old_cancels, cancellation_targets(bookings, flights)))
     old_release = (old_settled.where(F.col("reason").isNull())
                    .select("booking_id", F.col("seq").alias("release_seq")))
 
@@ -319,7 +342,7 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
            .when(~F.coalesce(ctype.isin(*CUSTOMER_TYPES), F.lit(False)), "customer")
            .when((ctype == "registered_client") & F.col("__client_email").isNull(), "client")
            .otherwise(F.col("reason")))
-    checked = _cached(checked.withColumn("reason", pre).drop("__client_email"))
+    checked = cached(checked.withColumn("reason", pre).drop("__client_email"))
     passing = checked.where(F.col("reason").isNull())
     labels = explode_labels(passing)
     holds = snapshot_holds(flights, bookings, booked_seats, old_release,
@@ -331,20 +354,20 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
     per_req = lab.groupBy("request_id").agg(
         F.bool_or(F.coalesce(F.col("held_until") > F.col("seq"), F.lit(False))).alias("snap_taken"),
         F.bool_and(F.coalesce(F.col("exists"), F.lit(False))).alias("seat_ok"))
-    per_req = _cached(per_req)
+    per_req = cached(per_req)
     cand_ids = per_req.where(~F.col("snap_taken") & F.col("seat_ok")).select("request_id")
     seatfail_ids = per_req.where(~F.col("snap_taken") & ~F.col("seat_ok")).select("request_id")
-    cand_seats = _cached(labels.join(cand_ids, "request_id", "left_semi"))
+    cand_seats = cached(labels.join(cand_ids, "request_id", "left_semi"))
     seatfail_seats = labels.join(seatfail_ids, "request_id", "left_semi")
     log.info("feed: snapshot checks done")
 
     # -- seat rounds, repeated while cancellations of new bookings change the releases.
     releases = None
-    for _ in range(max_passes):
-        decisions = _cached(resolve_seat_competition(cand_seats, releases))
+    while True:
+        decisions = cached(resolve_seat_competition(cand_seats, releases))
         accepted = decisions.where("accepted")
         ranked = sequence_numbers(accepted.select("request_id", "seq"), ["seq"], "rank")
-        new_ids = _cached(ranked.select("request_id", (F.lit(max_id) + F.col("rank")).alias("new_booking_id")))
+        new_ids = cached(ranked.select("request_id", (F.lit(max_id) + F.col("rank")).alias("new_booking_id")))
         booked = (checked.join(new_ids, "request_id")
                   .select(F.col("new_booking_id").alias("booking_id"), "request_id", F.col("seq").alias("created_seq"),
                           "flight_id", "departure_ts", "labels", "quantity", "cls", "economy", "business",
@@ -354,8 +377,8 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
             (F.col("quantity") * F.when(F.col("cls") == "Business", F.col("business")).otherwise(F.col("economy")))
             .cast(AMOUNT).alias("total"),
             norm_email(F.col("email")).alias("owner"), "departure_ts", "created_seq")
-        new_settled = _cached(settle_cancellations(new_cancels, n_targets))
-        releases_next = _cached(
+        new_settled = cached(settle_cancellations(new_cancels, n_targets))
+        releases_next = cached(
             new_settled.where(F.col("reason").isNull())
             .join(booked.select("booking_id", F.col("request_id").alias("creator")), "booking_id")
             .select(F.col("creator").alias("request_id"), F.col("seq").alias("release_seq")))
@@ -363,8 +386,6 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
         if _same_rows(releases_next, releases):
             break
         releases = releases_next
-    else:
-        raise RuntimeError("cancellations of new bookings did not settle")
 
     # -- outcomes.
     blocked = blocked_by_accepted(seatfail_seats, cand_seats, decisions, releases)
@@ -384,11 +405,7 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
     book_out = book_out.select("request_id", F.col("kind_n").alias("kind"), reason.isNull().alias("accepted"),
                                reason.alias("reason"), F.when(reason.isNull(), F.col("booking_id")).alias("booking_id"),
                                F.when(reason.isNull(), total).alias("amount"))
-    cancel_out = (old_settled.unionByName(new_settled)
-                  .join(reqs.select("request_id", "kind_n"), "request_id")
-                  .select("request_id", F.col("kind_n").alias("kind"), F.col("reason").isNull().alias("accepted"),
-                          "reason", F.when(F.col("reason").isNull(), F.col("booking_id")).alias("booking_id"),
-                          F.col("new_total").alias("amount")))
+    cancel_out = cancellation_outcomes(old_settled.unionByName(new_settled))
     other_out = reqs.where(~F.col("kind_n").isin("book", "cancel")).select(
         "request_id", F.col("kind_n").alias("kind"), F.lit(False).alias("accepted"), F.lit("kind").alias("reason"),
         F.lit(None).cast("bigint").alias("booking_id"), F.lit(None).cast(AMOUNT).alias("amount"))
@@ -406,17 +423,10 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
         F.coalesce(F.col("new_total"), (F.col("quantity") * F.when(F.col("cls") == "Business", F.col("business"))
                                         .otherwise(F.col("economy"))).cast(AMOUNT)).alias("total_dec"),
         "quantity", "plane_id", "labels")
-    old_b = bookings.join(cancelled_old, "booking_id", "left").select(
-        *[c for c in bookings.columns if c not in ("status", "total")],
-        F.when(F.col("new_total").isNotNull(), F.lit("customercancellation")).otherwise(F.col("status")).alias("status"),
-        F.when(F.col("new_total").isNotNull(), F.col("new_total").cast("double")).otherwise(F.col("total")).alias("total"))
+    old_b, old_s = with_cancellations(bookings, booked_seats, cancelled_old)
     new_b = new_rows.select(*[F.col(c) if c != "total" else F.col("total_dec").cast("double").alias("total")
                               for c in bookings.columns])
-    bookings_after = old_b.select(*bookings.columns).unionByName(new_b)
-    released_ids = cancelled_old.select("booking_id").withColumn("rel", F.lit(True))
-    old_s = booked_seats.join(released_ids, "booking_id", "left").select(
-        *[F.when(F.col("rel").isNotNull(), F.lit(0)).otherwise(F.col("is_occupied")).alias("is_occupied")
-          if c == "is_occupied" else F.col(c) for c in booked_seats.columns])
+    bookings_after = old_b.unionByName(new_b)
     new_s = (new_rows.select("booking_id", "plane_id", "status", F.explode("labels").alias("label"))
              .select("plane_id", "booking_id",
                      F.regexp_extract("label", SEAT_LABEL_PATTERN, 2).alias("seat_col"),
@@ -425,9 +435,7 @@ def apply_feed(requests: DataFrame, flights: DataFrame, seats: DataFrame, bookin
              .select(*booked_seats.columns))
     seats_after = old_s.unionByName(new_s)
     new_bookings = new_rows.select("booking_id", "flight_id", "status", F.col("total_dec").alias("total"))
-    kept = list(_KEPT)
-    _KEPT.clear()
-    return FeedResult(outcomes, bookings_after, seats_after, new_bookings, cancelled_old, kept)
+    return FeedResult(outcomes, bookings_after, seats_after, new_bookings, cancelled_old, cached)
 
 
 # ---------------------------------------------------------------- single-purpose views of the feed
@@ -464,11 +472,14 @@ def confirm_bookings(requests: DataFrame, flights: DataFrame, seats: DataFrame,
 
 def cancel_bookings(requests: DataFrame, flights: DataFrame, bookings: DataFrame,
                     booked_seats: DataFrame) -> FeedResult:
-    """Apply only the customer cancellation requests."""
-    empty_seats = booked_seats.sparkSession.createDataFrame(
-        [], "plane_id bigint, seat_col string, seat_row int, seat_class string")
-    empty_clients = booked_seats.sparkSession.createDataFrame([], "email string")
-    return apply_feed(requests, flights, empty_seats, bookings, booked_seats, empty_clients, kinds=("cancel",))
+    """Apply only the customer cancellation requests; without new bookings, each booking's requests settle alone."""
+    cached = Kept()
+    cancels = prepare_requests(requests.where(_kind(F.col("kind")) == "cancel"), cached)
+    settled = cached(settle_cancellations(cancels, cancellation_targets(bookings, flights)))
+    cancelled = settled.where(F.col("reason").isNull()).select("booking_id", "new_total")
+    new_bookings = bookings.select("booking_id", "flight_id", "status", F.col("total").cast(AMOUNT)).limit(0)
+    return FeedResult(cancellation_outcomes(settled), *with_cancellations(bookings, booked_seats, cancelled),
+                      new_bookings, cancelled, cached)
 
 
 def merge_booking_outcomes(bookings: DataFrame, result: FeedResult) -> DataFrame:
