@@ -2,15 +2,16 @@
 
 Each micro-batch appends the requests it has not seen before (the stream
 drops repeated request ids with its checkpointed state) to a request store,
-one folder per batch id, so a replayed batch rewrites its own folder.  Requests are then settled in arrival order up to a frontier --
-the newest arrival seen minus an allowed lateness -- by applying them with
-the batch feed engine to the state left by the previous settlement.  Each
+one folder per batch id, so a replayed batch rewrites its own folder.
+When the source is drained, the stored requests are settled in arrival order
+by applying them with the batch feed engine to the state left by the previous
+settlement.  If the source guarantees how late a request can arrive, they are
+also settled after each micro-batch, up to the point behind which nothing can
+arrive any more.  Each
 settlement step writes the new bookings and seat rows (the state), the
 outcomes of the requests it settled and the changed rows, then commits a
 small marker; a restart resumes from the last committed step, so no request
-is settled twice or skipped.  When the source is drained the rest is
-settled.  Requests arriving behind an already settled frontier are applied
-in the next step, after the requests settled before them.
+is settled twice or skipped.
 """
 
 from __future__ import annotations
@@ -30,8 +31,6 @@ from flightbook.streaming.sources import read_table_stream
 
 log = logging.getLogger(__name__)
 
-ALLOWED_LATENESS = timedelta(hours=1)
-
 
 class BookingStream:
     """State folders of one continuous feed run (``work`` is a shared, durable folder).
@@ -45,8 +44,8 @@ class BookingStream:
     """
 
     def __init__(self, spark: SparkSession, snapshot: Snapshot, work: str,
-                 allowed_lateness: timedelta = ALLOWED_LATENESS):
-        self.spark, self.snapshot, self.work, self.lateness = spark, snapshot, work.rstrip("/"), allowed_lateness
+                 source_lateness: timedelta | None = None):
+        self.spark, self.snapshot, self.work, self.lateness = spark, snapshot, work.rstrip("/"), source_lateness
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -137,21 +136,22 @@ class BookingStream:
 
 
 def run_booking_stream(spark: SparkSession, root: str, work: str, max_files_per_trigger: int | None = None,
-                       allowed_lateness: timedelta = ALLOWED_LATENESS, settle_each_batch: bool = False,
-                       processing_time: str | None = None, timeout_s: float | None = None) -> DataFrame:
+                       source_lateness: timedelta | None = None, processing_time: str | None = None,
+                       timeout_s: float | None = None) -> DataFrame:
     """Run the feed stream, resuming from ``work``.
 
     By default the stream catches up with everything available now and then
     settles all stored requests at once.  With ``processing_time`` it runs
-    continuously (until ``timeout_s``), and ``settle_each_batch`` settles up
-    to the lateness frontier after every micro-batch.
+    continuously (until ``timeout_s``).  ``source_lateness`` states that the
+    source never delivers a request more than this behind the newest one;
+    requests older than that are settled after every micro-batch.
     """
     snap = load_snapshot(spark, root)
-    feed = BookingStream(spark, snap, work, allowed_lateness)
+    feed = BookingStream(spark, snap, work, source_lateness)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         feed.store_batch(batch, batch_id)
-        if settle_each_batch:
+        if source_lateness is not None:
             feed.settle()
 
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",

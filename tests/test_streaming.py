@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def test_stream_restarts_without_loss_or_double_count(spark, tmp_path, folder):
         piece.write.mode("append").parquet(req_dir)
         counts = request_counts.run_request_counts(spark, dst, f"{work_counts}/out", f"{work_counts}/ckpt")
         outcomes = booking_stream.run_booking_stream(spark, dst, work_feed, max_files_per_trigger=1,
-                                                     settle_each_batch=True)
+                                                     source_lateness=timedelta(hours=1))
     assert_same_rows(counts, duck(data_dir(folder)), request_counts.STREAM_REQUEST_COUNTS_SQL)
     batch = feed_jobs.process_booking_feed(spark, data_dir(folder))
     assert outcomes.count() == outcomes.select("request_id").distinct().count()
