@@ -26,7 +26,9 @@ from flightbook.llm.word_tokens import take_runs
 
 # How texts are cut before merging; no merge crosses a cut.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
+# Words of a chunk put in order at once.
+STEP_WORDS = 300_000
 # Encoded words remembered by a task before it starts afresh.
 MEMORY_WORDS = 1_000_000
 
@@ -182,14 +184,16 @@ def _assemble(layout: pa.Table, words: pa.Table) -> pa.Table:
     ids = np.concatenate([np.zeros(0, "<u4"), *(
         _unsqueeze(r["data"], int(n.sum())) for r, n in zip(words, sizes, strict=True))])
     lengths = join(sizes)
-    start, length = np.zeros((2, len(places)), np.int64)
+    start, length = np.zeros((2, len(places)), np.int32)
     start[places], length[places] = np.cumsum(lengths) - lengths, lengths
     counts = np.frombuffer(layout["lengths"], "<i8")
     number = _unsqueeze(layout["data"], layout["size"])
-    ends = np.concatenate([[0], np.cumsum(length[number])])
+    ends = np.concatenate([[0], np.cumsum(length[number], dtype=np.int32)])
     first = ends[np.concatenate([[0], np.cumsum(counts)])]
+    steps = [number[k:k + STEP_WORDS] for k in range(0, len(number), STEP_WORDS)]
+    ordered = np.concatenate([np.zeros(0, "<u4"), *(take_runs(ids, start[step], length[step]) for step in steps)])
     return pa.table({"doc_id": np.frombuffer(layout["places"], "<i8"), "ids": pa.ListArray.from_arrays(
-        pa.array(first, pa.int32()), pa.array(take_runs(ids, start[number], length[number]), pa.int32()))})
+        pa.array(first, pa.int32()), pa.array(ordered.view("<i4")))})
 
 
 def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
