@@ -41,8 +41,7 @@ def simulate(t, as_of):
         busy.setdefault(("plane", f["plane_id"]), []).append(iv)
         for k in crew.get(f["flight_id"], ()):
             busy.setdefault(k, []).append(iv)
-    props = sorted((f for f in t["flights"] if f["status"] == "cancelled" and f["departure_ts"] > as_of),
-                   key=lambda f: f["flight_id"])
+    props = sorted((f for f in t["flights"] if f["status"] == "cancelled"), key=lambda f: f["flight_id"])
     valid, sched = {}, {}
     accepted = []
     next_id = max(f["flight_id"] for f in t["flights"])
@@ -83,6 +82,8 @@ def simulate(t, as_of):
                      or is_busy(("attendant", w)) for w in att):
                 reason = "attendant_busy"
         valid[fid] = reason
+        if p["departure_ts"] <= as_of:
+            continue
         if reason is None:
             keys = [("plane", p["plane_id"])] + [("pilot", w) for w in pil] + [("attendant", w) for w in att]
             if any(k in keys2 and s < end and start < e for s, e, keys2 in accepted for k in keys):
