@@ -3,8 +3,10 @@
 Every document gets counts over its whole text and, from them, a vector of transformed shares.  For each cell (language
 and source) the minimum-covariance-determinant method estimates centre and covariance from the three quarters of its
 documents that lie closest together: it starts from medians, and each concentration step keeps the closest documents
-and estimates again, which never raises the determinant.  Documents far from the centre by Mahalanobis distance are
-rejected.  Everything is column expressions, so texts never leave the JVM.
+and estimates again.  Two last steps estimate from all documents that aren't outliers by then, so that habits of a
+minority count as well.  A document's distance allows for the counting noise of its own length besides the estimated
+covariance: the shares of a short text scatter more.  Documents beyond a quantile of chi-squared are rejected.
+Everything is column expressions, so texts never leave the JVM.
 """
 
 from __future__ import annotations
@@ -23,23 +25,31 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Parts of the vector as SQL, and the least standard deviation assumed for each.
+# Parts of the vector as SQL, and the variance that counting alone gives each.  The square root of a share has the
+# variance clump / (4 * total) when the counted things come in clumps: symbols and marks by about four, repeated words by
+# about a dozen (a repeated half-sentence).  Word lengths vary by about half their mean.
 PARTS = {
-    "word_length": ("ln(word_chars / n_words)", 0.1),
-    "symbols": ("log1p(1000 * n_symbols / word_chars)", 0.5),
-    "repeats": ("sqrt(n_repeat_words / n_words)", 0.1),
-    "capitals": ("log1p(1000 * n_capitals / word_chars)", 0.4),
-    "marks": ("log1p(1000 * n_marks / word_chars)", 0.5),
+    "word_length": ("ln(word_chars / n_words)", "0.25 / n_words"),
+    "symbols": ("sqrt(n_symbols / word_chars)", "1.0 / word_chars"),
+    "repeats": ("sqrt(n_repeat_words / n_words)", "3.0 / n_words"),
+    "capitals": ("sqrt(n_capitals / word_chars)", "0.25 / word_chars"),
+    "marks": ("sqrt(n_marks / word_chars)", "1.0 / word_chars"),
 }
 SIZE = len(PARTS)
-# Share of a cell's documents that its estimates rest on, and concentration steps.
+# Share of a cell's documents that its first estimates rest on, concentration steps, and steps over all but outliers.
 CORE_SHARE = 0.75
 STEPS = 4
+LAST_STEPS = 2
 # Cells with fewer documents are pooled by language, then all together.
 MIN_CELL_ROWS = 200
-# Largest squared distance kept, after scaling so that a cell's median is that of a normal vector.
-MAX_DISTANCE = 60.0
-MEDIAN_DISTANCE = 4.351  # median of chi-squared with five degrees of freedom
+# Quantiles of chi-squared with five degrees of freedom: 0.975 bounds the last estimates, 0.999 what is kept.
+INLIER_DISTANCE = 12.833
+MAX_DISTANCE = 20.515
+# Medians of chi-squared with 0 to 5 degrees of freedom.
+MEDIANS = (0.0, 0.455, 1.386, 2.366, 3.357, 4.351)
+# The covariance holds the counting noise of typical texts already.  Allowing for it again at most halves a distance, so
+# a cell whose median asks for a larger factor is full of copies.
+MAX_SCALE = 2.0
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -98,9 +108,13 @@ def _inverse(matrix: Column) -> Column:
 
 
 def _distance(x: list[Column]) -> Column:
-    """Squared Mahalanobis distance from the cell's centre and inverse covariance."""
+    """Squared Mahalanobis distance from the cell's centre, by its covariance and the text's own counting noise."""
     gap = [x[i] - F.col("centre")[i] for i in range(SIZE)]
-    return sum((gap[i] * gap[j] * F.col("inverse")[i * SIZE + j] for i in range(SIZE) for j in range(SIZE)), F.lit(0.0))
+    noise = [F.expr(e) for _, e in PARTS.values()]
+    matrix = F.array(*(F.col("covariance")[i * SIZE + j] + (noise[i] if i == j else F.lit(0.0))
+                       for i in range(SIZE) for j in range(SIZE)))
+    return let(F.array(*gap), lambda g: let(_inverse(matrix), lambda m: sum(
+        (g[i] * g[j] * m[i * SIZE + j] for i in range(SIZE) for j in range(SIZE)), F.lit(0.0))))
 
 
 def _cells(rows: DataFrame) -> DataFrame:
@@ -126,35 +140,44 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = saved(text_statistics(rows).withColumn("base_failed", failed), "text-statistics")
     names = list(PARTS)
-    good = rows.where("not base_failed").select("doc_id", "own", "pool", *(F.expr(x).alias(c) for c, (x, _) in PARTS.items()))
-    good = saved(good.join(_cells(good), "own").select("cell", *names), "text-vectors")
+    good = rows.where("not base_failed").select("doc_id", "own", "pool", "n_words", "word_chars",
+                                           *(F.expr(x).alias(c) for c, (x, _) in PARTS.items()))
+    good = saved(good.join(_cells(good), "own").select("cell", "n_words", "word_chars", *names), "text-vectors")
     x = [F.col(c) for c in names]
-    floor = [s * s for _, s in PARTS.values()]
 
-    def with_inverse(centre: list[Column], covariance: Callable[[int, int], Column]) -> list[Column]:
-        matrix = F.array(*(covariance(i, j) + (F.lit(floor[i]) if i == j else F.lit(0.0))
-                           for i in range(SIZE) for j in range(SIZE)))
-        return [F.array(*centre).alias("centre"), _inverse(matrix).alias("inverse")]
+    def estimates(centre: list[Column], covariance: Callable[[int, int], Column]) -> list[Column]:
+        return [F.array(*centre).alias("centre"),
+                F.array(*(covariance(i, j) for i in range(SIZE) for j in range(SIZE))).alias("covariance")]
 
     median = lambda c, q=0.5: F.percentile_approx(c, q, 1000)
     start = good.groupBy("cell").agg(*(median(c, [0.25, 0.5, 0.75]).alias(c) for c in names))
     # The middle half of a normal variable is 1.349 standard deviations wide.
     spread = lambda i: F.pow((x[i][2] - x[i][0]) / 1.349, 2)
-    cells = saved(start.select("cell", *with_inverse([c[1] for c in x], lambda i, j: spread(i) if i == j else F.lit(0.0))),
-                  "cells")
-    for _ in range(STEPS):
+    # A part with one value in the middle half of a cell adds nothing to the median distance.
+    varying = sum((F.when(c[2] > c[0], 1).otherwise(0) for c in x), F.lit(0))
+    first = saved(start.select("cell", varying.alias("varying"), *estimates(
+        [c[1] for c in x], lambda i, j: spread(i) if i == j else F.lit(0.0))), "cells")
+    cells = first.drop("varying")
+    for step in range(STEPS + LAST_STEPS):
         measured = good.join(cells, "cell").select("cell", *names, _distance(x).alias("distance"))
-        limit = measured.groupBy("cell").agg(median("distance", CORE_SHARE).alias("limit"))
-        core = measured.join(limit, "cell").where("distance <= limit").groupBy("cell").agg(
+        if step < STEPS:
+            limit = measured.groupBy("cell").agg(median("distance", CORE_SHARE).alias("limit"))
+            core = measured.join(limit, "cell").where("distance <= limit")
+        else:
+            core = measured.where(F.col("distance") <= INLIER_DISTANCE)
+        core = core.groupBy("cell").agg(
             *(F.avg(c).alias(c) for c in names),
             *(F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i in range(SIZE) for j in range(i, SIZE)))
-        cells = saved(core.select("cell", *with_inverse(x, lambda i, j: F.col(f"c{min(i, j)}{max(i, j)}"))), "cells")
+        cells = saved(core.select("cell", *estimates(x, lambda i, j: F.col(f"c{min(i, j)}{max(i, j)}"))), "cells")
     measured = good.join(cells, "cell").groupBy("cell").agg(median(_distance(x)).alias("median"))
+    expected = F.array(*map(F.lit, MEDIANS))[F.col("varying")]
+    scale = F.when((F.col("varying") > 0) & (F.col("median") > 0),
+                   F.least(expected / F.col("median"), F.lit(MAX_SCALE))).otherwise(1.0)
+    measured = measured.join(first.select("cell", "varying"), "cell").select("cell", scale.alias("scale"))
     cells = saved(cells.join(measured, "cell"), "cells")
 
     places = saved(_cells(rows.where("not base_failed")), "cell-names")
-    distance = F.when(~F.col("base_failed"), _distance([F.expr(e) for e, _ in PARTS.values()]) * F.least(
-        F.lit(1.0), MEDIAN_DISTANCE / F.col("median")))
+    distance = F.when(~F.col("base_failed"), _distance([F.expr(e) for e, _ in PARTS.values()]) * F.col("scale"))
     return (rows.join(places, "own", "left").join(cells, "cell", "left")
             .withColumn("distance", distance)
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))

@@ -43,6 +43,19 @@ def test_quality_keeps_prose_and_rejects_junk(spark):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
+def test_quality_rejects_mild_outliers_of_uniform_prose(spark):
+    rng = np.random.default_rng(6)
+    vocabulary = ["".join(rng.choice(list("abcdefghij"), rng.integers(2, 9))) for _ in range(3000)]
+    prose = [rng.choice(vocabulary, 200).tolist() for _ in range(300)]
+    few = [w + "#" * (i < 2) for i, w in enumerate(prose[0])]
+    symbols = [w + "#" * (i % 8 == 0) for i, w in enumerate(prose[1])]  # about two characters in a hundred
+    repeats = prose[2][:155] + prose[2][:45]  # 45 words in a hundred, less than the plain limit allows
+    docs = frame(spark, [" ".join(x) for x in [*prose, few, symbols, repeats]], lang=["en"] * 303, source=["s"] * 303)
+    rows = {r.doc_id: r for r in quality_rules.judge(docs).collect()}
+    assert all(rows[i].kept for i in range(301))
+    assert not any(rows[i].kept or rows[i].base_failed for i in (301, 302))
+
+
 def test_language_is_learned_and_odd_texts_are_undetermined(spark):
     rng = np.random.default_rng(5)
     words = {"en": "the of and to in is that for it was".split(), "de": "der die und das ist nicht mit ein zu den".split()}
