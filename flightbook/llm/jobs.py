@@ -97,9 +97,8 @@ def near_copy_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Training batches of documents of similar length."""
-    docs = read_table(spark, sf_dir, "documents")
-    return length_buckets.pack_by_length(length_buckets.token_counts(docs, tokenizer_file("word_bpe_49k.json")))
+    """Training batches of documents of similar length, with their token ids."""
+    return length_buckets.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
 def page_derivatives(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ and cut into batches that fill a token budget.  Sequences longer than the larges
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,29 +45,56 @@ def bucket_boundaries(histogram: dict[int, tuple[int, int]], buckets: int = BUCK
     return out[::-1]
 
 
-def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and n_tokens of every whole text (null: 0)."""
+def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+                 max_length: int = MAX_LENGTH) -> DataFrame:
+    """Token ids of every text (null: none), cut into pieces of at most ``max_length``.
+
+    row (one number per document row), doc_id, piece (from 0), n_tokens (of the whole text) and ids.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j, _, first in word_tokenizer(tokenizer_file).encode(batch.column("text")):
-                yield pa.record_batch([batch.column("doc_id").slice(i, j - i), np.diff(first)],
-                                      names=["doc_id", "n_tokens"])
-    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        rows, "doc_id bigint, n_tokens bigint")
+            for i, _, ids, first in word_tokenizer(tokenizer_file).encode(batch.column("text")):
+                n = np.diff(first)
+                pieces = np.maximum(-(-n // max_length), 1)
+                doc = np.repeat(np.arange(len(n)), pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                starts = np.append(first[doc] + piece * max_length, first[-1]).astype(np.int32)
+                yield pa.record_batch(
+                    [*(batch.column(c).take(pa.array(i + doc)) for c in ("row", "doc_id")), piece.astype(np.int32), n[doc],
+                     pa.ListArray.from_arrays(starts, pa.array(ids.astype(np.int32)))],
+                    names=["row", "doc_id", "piece", "n_tokens", "ids"])
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("doc_id"),
+                       F.col(text_col).alias("text")).mapInArrow(
+        rows, "row bigint, doc_id bigint, piece int, n_tokens bigint, ids array<int>")
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+                   max_length: int = MAX_LENGTH, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS,
+                   step: int = STEP) -> DataFrame:
+    """Training batches with their tokens: the columns of ``pack_by_length`` and ids, the piece's token ids.
+
+    Only lengths are sorted and numbered; the ids join the finished places.
+    """
+    pieces = saved(token_pieces(docs, tokenizer_file, id_col, text_col, max_length), "token-pieces")
+    placed = pack_by_length(pieces.where("piece = 0").select("row", "doc_id", "n_tokens"), max_length, buckets,
+                            batch_tokens, step, ["row"])
+    return placed.join(pieces.select("row", "piece", "ids"), ["row", "piece"]).select(
+        "doc_id", "piece", "start", "length", "bucket", "batch", "ids")
 
 
 def pack_by_length(lengths: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCKETS,
-                   batch_tokens: int = BATCH_TOKENS, step: int = STEP) -> DataFrame:
+                   batch_tokens: int = BATCH_TOKENS, step: int = STEP, more: Sequence[str] = ()) -> DataFrame:
     """Batches of sequences of similar length, from (doc_id, n_tokens), one row per piece of a document.
 
     doc_id, piece (from 0), start (its first token), length, bucket (the length it is padded to), batch (from 0 in its
     bucket).  A batch holds batch_tokens // bucket pieces, the last of a bucket what is left, and at least one.  An
     empty document is one piece of length 0; null lengths count as 0; repeated rows are packed as often as given.
+    Columns named in ``more`` are kept and tell rows of one doc_id apart.
     """
     size = F.coalesce("n_tokens", F.lit(0)).cast("bigint")
     pieces = F.greatest(F.ceil(size / max_length), F.lit(1)).cast("int")
-    rows = lengths.select("doc_id", size.alias("n"), F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
-    rows = rows.select("doc_id", "piece", (F.col("piece") * F.lit(max_length).cast("bigint")).alias("start"),
+    rows = lengths.select("doc_id", *more, size.alias("n"), F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
+    rows = rows.select("doc_id", *more, "piece", (F.col("piece") * F.lit(max_length).cast("bigint")).alias("start"),
                        F.least(F.col("n") - F.col("piece") * max_length, F.lit(max_length)).alias("length"))
     rows = saved(rows.withColumn("level", F.greatest(F.ceil(F.col("length") / step), F.lit(1)) * step), "pieces")
     # At most max_length / step rows.
@@ -75,10 +102,10 @@ def pack_by_length(lengths: DataFrame, max_length: int = MAX_LENGTH, buckets: in
                  rows.groupBy("level").agg(F.count("*").alias("n"), F.sum("length").alias("t")).collect()}
     bounds = bucket_boundaries(histogram, buckets, step) or [max_length]
     bucket = F.element_at(F.filter(F.array(*map(F.lit, bounds)), lambda b: b >= F.col("level")), 1).cast("bigint")
-    placed = sequence_numbers(rows.withColumn("bucket", bucket), ["bucket", "length", "doc_id", "piece"], "place")
+    placed = sequence_numbers(rows.withColumn("bucket", bucket), ["bucket", "length", "doc_id", "piece", *more], "place")
     # One row per bucket.
     first = placed.groupBy("bucket").agg(F.min("place").alias("first"))
     held = F.greatest(F.floor(F.lit(batch_tokens) / F.col("bucket")), F.lit(1))
     return placed.join(F.broadcast(first), "bucket").select(
-        "doc_id", "piece", "start", "length", "bucket",
+        "doc_id", *more, "piece", "start", "length", "bucket",
         F.floor((F.col("place") - F.col("first")) / held).alias("batch"))

@@ -116,3 +116,21 @@ def test_packing_keeps_every_token(spark):
     assert all(n * bucket <= length_buckets.BATCH_TOKENS for (bucket, _), n in batches.items())
     empty = spark.createDataFrame([], "doc_id long, n_tokens long")
     assert length_buckets.pack_by_length(empty).count() == 0
+
+
+def test_packed_batches_hold_every_text_s_token_ids(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    # Two rows share the id 3 and two have none.
+    docs = [*enumerate(ODD), (3, "another text"), (None, "no id"), (None, "no id either")]
+    rows = length_buckets.pack_documents(spark.createDataFrame(docs, "doc_id long, text string"), path,
+                                         max_length=512).collect()
+    assert all(len(r.ids) == r.length <= 512 for r in rows)
+    want = []
+    for doc_id, text in docs:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        want += [(str(doc_id), k, ids[k:k + 512]) for k in range(0, max(len(ids), 1), 512)]
+    assert sorted((str(r.doc_id), r.start, list(r.ids)) for r in rows) == sorted(want)
