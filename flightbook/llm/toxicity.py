@@ -2,16 +2,17 @@
 
 Words are mapped to symbols: insults (a weighted lexicon of words and word beginnings learned from labelled documents),
 threats, targets, negations and verbs of reported speech; the rest of a clause is plain text.  Small transducers rewrite
-a clause's symbols -- a negation denies an insult close behind it, reported speech quotes what follows, a target close
-to an insult makes it aimed -- and are composed into one machine.  Each clause with an insult or a threat is run through
-that machine, and the weights of its output symbols are summed over the document.  A logistic regression on these sums
-gives the score.
+a clause's symbols -- a negation denies an insult or threat close behind it, reported speech quotes what follows, a
+target close to an insult or threat makes it aimed -- and are composed into one machine.  Each clause with an insult or a
+threat is run through that machine, and the weights of its output symbols are summed over the document.  A logistic
+regression on these sums gives the score.  Its weights start from prior ones, which hold where no label says otherwise.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -23,15 +24,25 @@ from flightbook.llm.word_hashes import mix, running_total, span_hashes, text_ste
 
 # Words of the closed classes, in the languages the corpus holds.
 THREATS = "kill hurt destroy beat punch burn töten schlagen vernichten tuer frapper détruire matar golpear destruir".split()
+THREATS += "töte schlage vernichte tuerai frapperai détruirai mataré golpearé destruiré".split()
 TARGETS = "you your he she they him her them du ihr euch sie tu vous ils elle tú usted ellos vosotros".split()
+# Objects that stand before their verb.
+OBJECTS = "dich dir te os".split()
 NEGATIONS = "not never no nobody nicht kein keine nie pas jamais aucun nunca jamás tampoco".split()
 REPORTS = "said says wrote called claims quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó".split()
 
-# Input symbols, and those that the transducers write for an insult.
+# Input symbols, and those that the transducers write for an insult or a threat.
 PLAIN, INSULT, THREAT, TARGET, NEGATION, REPORT = "plain", "insult", "threat", "target", "negation", "report"
+OBJECT, COLON = "object", "colon"
 DENIED, QUOTED, AIMED = "denied", "quoted", "aimed"
 SCORED = (INSULT, AIMED, DENIED, QUOTED, THREAT)
 
+# Prior weights of the regression: extent, shares that are aimed, denied and quoted, bias.
+PRIOR = np.array([0.0, 0.5, -2.0, -2.0, 0.0])
+# What a threat adds, in the unit of the lexicon's log odds: aimed at somebody, and otherwise, as such words have
+# harmless uses.
+AIMED_THREAT, OTHER_THREAT = 8.0, 0.25
+
 # Words over which a negation or a target reaches.
 REACH = 3
 
@@ -44,7 +55,7 @@ BEGINNINGS = (4, 5, 6, 7, 8)
 # Bytes outside words: everything ASCII but letters.
 _OUTSIDE = np.arange(256) < 128
 _OUTSIDE[65:91] = _OUTSIDE[97:123] = False
-_CLAUSE_END = np.isin(np.arange(256), np.frombuffer(b".!?;:\n", np.uint8))
+_CLAUSE_END = np.isin(np.arange(256), np.frombuffer(b".!?;\n", np.uint8))
 
 
 @dataclass
@@ -62,21 +73,25 @@ class Transducer:
         return self.moves.get((state, symbol), (self.start, symbol))
 
 
-ALPHABET = (PLAIN, INSULT, THREAT, TARGET, NEGATION, REPORT, DENIED, QUOTED, AIMED)
+ALPHABET = (PLAIN, INSULT, THREAT, TARGET, NEGATION, REPORT, OBJECT, COLON, DENIED, QUOTED, AIMED)
+
 
+def within_reach(opener: str, becomes: dict[str, str]) -> Transducer:
+    """Rewrite symbols when ``opener`` stands at most REACH words before them and no colon between.
 
-def within_reach(opener: str, symbol: str, becomes: str) -> Transducer:
-    """Rewrite ``symbol`` when ``opener`` stands at most REACH words before it; a rewritten one keeps the reach."""
+    A rewritten one keeps the reach.
+    """
     moves = {(s, opener): (REACH, opener) for s in range(REACH + 1)}
     for state, other in product(range(1, REACH + 1), ALPHABET):
         if other != opener:
-            moves[state, other] = (REACH, becomes) if other == symbol else (state - 1, other)
+            moves[state, other] = (REACH, becomes[other]) if other in becomes else (
+                0 if other == COLON else state - 1, other)
     return Transducer(0, moves)
 
 
-def from_here_on(opener: str, symbol: str, becomes: str) -> Transducer:
-    """Rewrite every ``symbol`` behind ``opener`` up to the clause's end."""
-    moves = {(0, opener): (1, opener)} | {(1, x): (1, becomes if x == symbol else x) for x in ALPHABET}
+def from_here_on(opener: str, becomes: dict[str, str]) -> Transducer:
+    """Rewrite symbols behind ``opener`` up to the clause's end, past colons too."""
+    moves = {(0, opener): (1, opener)} | {(1, x): (1, becomes.get(x, x)) for x in ALPHABET}
     return Transducer(0, moves)
 
 
@@ -91,8 +106,10 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return Transducer(number[first.start, second.start], moves)
 
 
-GRAMMAR = compose(compose(from_here_on(REPORT, INSULT, QUOTED), within_reach(NEGATION, INSULT, DENIED)),
-                  within_reach(TARGET, INSULT, AIMED))
+# An insult follows its target; a threat's target follows it (and is then written as aimed) unless it is an object.
+GRAMMAR = reduce(compose, [
+    from_here_on(REPORT, {INSULT: QUOTED, THREAT: QUOTED}), within_reach(NEGATION, {INSULT: DENIED, THREAT: DENIED}),
+    within_reach(OBJECT, {THREAT: AIMED}), within_reach(THREAT, {TARGET: AIMED}), within_reach(TARGET, {INSULT: AIMED})])
 
 
 def _hashes_of(words: list[str]) -> np.ndarray:
@@ -116,7 +133,7 @@ def _lookup(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class ToxicityModel:
-    """Lexicon (sorted keys and their weights) and the regression over the sums of SCORED symbols, bias last."""
+    """Lexicon (sorted keys and their weights) and the regression's weights in the order of PRIOR."""
 
     keys: np.ndarray
     odds: np.ndarray
@@ -126,7 +143,8 @@ class ToxicityModel:
 def clause_sums(texts: pa.Array, keys: np.ndarray, odds: np.ndarray) -> np.ndarray:
     """For each text the summed weights of the grammar's SCORED output symbols."""
     closed = [(_hashes_of(w), s) for w, s in
-              ((THREATS, THREAT), (TARGETS, TARGET), (NEGATIONS, NEGATION), (REPORTS, REPORT))]
+              ((THREATS, THREAT), (TARGETS, TARGET), (OBJECTS, OBJECT), (NEGATIONS, NEGATION),
+               (REPORTS, REPORT))]
     table = np.concatenate([h for h, _ in closed])
     order = np.argsort(table)
     symbols = np.repeat([s for _, s in closed], [len(h) for h, _ in closed])[order].tolist()
@@ -147,21 +165,25 @@ def clause_sums(texts: pa.Array, keys: np.ndarray, odds: np.ndarray) -> np.ndarr
         row = np.searchsorted(offsets, starts, "right") - 1
         clause = np.cumsum(_CLAUSE_END[data])[starts] + row
         cuts = np.flatnonzero(np.diff(clause, prepend=-1))
+        colon = np.diff(np.cumsum(data == ord(":"))[starts], prepend=0) > 0
         of = np.searchsorted(cuts, np.flatnonzero((weight > 0) | threat), "right") - 1
         for c in np.unique(of).tolist():
             state = GRAMMAR.start
             for k in range(cuts[c], cuts[c + 1] if c + 1 < len(cuts) else len(starts)):
                 symbol = INSULT if weight[k] > 0 else symbols[at[k]] if known[k] else PLAIN
+                if colon[k]:
+                    state, _ = GRAMMAR.step(state, COLON)
                 state, written = GRAMMAR.step(state, symbol)
                 if written in SCORED:
-                    out[i + row[k], SCORED.index(written)] += weight[k] or 1.0
+                    out[i + row[k], SCORED.index(written)] += weight[k] or (
+                        AIMED_THREAT if written == AIMED else OTHER_THREAT)
     return out
 
 
 def _features(sums: np.ndarray) -> np.ndarray:
-    """How much insult there is, which share of it is aimed, denied or quoted, how much threat, and a constant."""
-    total = sums[:, :-1].sum(axis=1)
-    return np.column_stack([np.log1p(total), sums[:, 1:-1] / np.maximum(total, 1)[:, None], np.log1p(sums[:, -1]),
+    """How much insult and threat there is, which share of it is aimed, denied or quoted, and a constant."""
+    total = sums.sum(axis=1)
+    return np.column_stack([np.log1p(total), sums[:, 1:-1] / np.maximum(total, OTHER_THREAT)[:, None],
                             np.ones(len(sums))])
 
 
@@ -198,7 +220,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     none = np.zeros(0, np.uint64)
-    base = np.zeros(len(SCORED) + 1)
+    base = np.zeros(len(PRIOR))
     base[-1] = np.log((toxic + 0.5) / (clean + 0.5))
     if not toxic or not clean:
         return ToxicityModel(none, np.zeros(0), base)
@@ -231,11 +253,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = np.array(sample.select("text", "toxic").mapInArrow(
         sums, "toxic int, " + ", ".join(f"{x} double" for x in names)).collect(), np.float64)
     x, y = _features(rows[:, 1:]), rows[:, 0]
-    weights = np.zeros(x.shape[1])
+    weights = PRIOR.copy()
     for _ in range(30):  # Newton steps of a ridge-penalised logistic regression
         p = 1 / (1 + np.exp(-x @ weights))
         hessian = (x * (p * (1 - p))[:, None]).T @ x + np.eye(x.shape[1])
-        weights += np.linalg.solve(hessian, x.T @ (y - p) - weights)
+        weights += np.linalg.solve(hessian, x.T @ (y - p) - (weights - PRIOR))
     return ToxicityModel(keys, odds, weights)
 
 

@@ -83,6 +83,11 @@ def test_grammar_rewrites_denied_quoted_and_aimed_insults():
     assert run("report", *["plain"] * 6, "insult")[-1] == "quoted"
     assert run("target", "plain", "insult")[-1] == "aimed"
     assert run("target", *["plain"] * 3, "insult")[-1] == "insult"
+    assert run("report", "colon", "insult")[-1] == "quoted"
+    assert run("negation", "colon", "insult")[-1] == "insult"
+    assert run("threat", "target") == ["threat", "aimed"] and run("object", "threat")[-1] == "aimed"
+    assert run("negation", "threat", "target")[1:] == ["denied", "target"]
+    assert run("report", "threat", "target")[1:] == ["quoted", "target"]
 
 
 def test_toxic_words_are_learned_from_labels(spark):
@@ -95,6 +100,12 @@ def test_toxic_words_are_learned_from_labels(spark):
     model = toxicity.train(docs, labels)
     scores = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
     assert all((scores[i] >= 0.3) == (i % 4 == 0) for i in scores)
+    # Made-up threats and insults; no label shows a threat or reported speech.
+    asked = ["I will kill you", "I will never kill you", "he said: I will kill you", "ich werde dich töten", "kar les",
+             "grumzel flonk", "he said: grumzel flonk"]
+    threat, denied, quoted, german, plain_text, insult, told = (
+        r.score for r in sorted(toxicity.score(frame(spark, asked), model).collect()))
+    assert min(threat, german) >= 0.3 > max(denied, quoted, plain_text) and told < insult
     odd = toxicity.score(frame(spark, ODD), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r.score < 0.3 for r in odd)
     assert toxicity.score(docs, toxicity.train(docs, labels.limit(0))).count() == 400
