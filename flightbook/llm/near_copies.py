@@ -221,8 +221,8 @@ def _linked_pairs(width: int, percent: int):
     return rows
 
 
-def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts whose id may be in ``ids``, picked by a bitmap of hashed ids of at most FILTER_BITS bits."""
+def _texts_of(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """set_id and text where the id may be in ``ids``, picked by a bitmap of hashed ids of at most FILTER_BITS bits."""
     place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
     maps = (ids.select((place("id") + 1).alias("p"))  # these functions count from one
             .groupBy(F.bitmap_bucket_number("p").alias("bucket"))
@@ -236,9 +236,12 @@ def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             p = batch.column("place").to_numpy()
-            yield batch.select(["id", "text"]).filter(pa.array((shared.value[p >> 3] >> (p & 7)) & 1 == 1))
+            chosen = batch.column("text").filter(pa.array((shared.value[p >> 3] >> (p & 7)) & 1 == 1))
+            for i, j, data, offsets in text_steps(chosen):
+                yield pa.record_batch([_set_ids(*distinct_shingles(data, offsets, width)), chosen.slice(i, j - i)],
+                                      names=["set_id", "text"])
 
-    return texts.withColumn("place", place("id")).mapInArrow(rows, "id bigint, text string")
+    return texts.withColumn("place", place("id")).mapInArrow(rows, "set_id bigint, text string")
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -273,9 +276,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         a, b = (sets.select(F.col("set_id").alias(c), F.col("id").alias(f"{c}_id")) for c in "ab")
         pairs = saved(pairs.join(a, "a").join(b, "b"), "candidate-pairs")
         ends = pairs.select(F.col("a_id").alias("id")).union(pairs.select("b_id"))
-        needed = saved(_texts_of(texts, ends), "candidate-texts").dropDuplicates(["id"])
-        pairs = (pairs.join(needed.withColumnRenamed("id", "a_id"), "a_id")
-                 .join(needed.select(F.col("id").alias("b_id"), F.col("text").alias("other")), "b_id"))
+        # By set, not by id: an id may have several texts.
+        needed = saved(_texts_of(texts, ends, width), "candidate-texts").dropDuplicates(["set_id"])
+        pairs = (pairs.join(needed.withColumnRenamed("set_id", "a"), "a")
+                 .join(needed.select(F.col("set_id").alias("b"), F.col("text").alias("other")), "b"))
         return saved(pairs.select("a", "b", "text", "other").mapInArrow(
             _linked_pairs(width, percent), "a bigint, b bigint"), "linked-pairs")
 

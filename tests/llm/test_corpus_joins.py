@@ -40,6 +40,14 @@ def test_near_copy_groups_equal_all_pairs(spark, width, percent):
         i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_an_id_with_several_texts_joins_the_groups_of_all(spark):
+    one, two = ([f"{c}{i}" for i in range(100)] for c in "xy")
+    texts = [(1, one), (1, two), (2, [*one, "more"]), (3, [*two, "more"]), (4, ["other"])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    rows = near_copies.near_copy_groups(docs, width=3, percent=90).collect()
+    assert sorted((r.doc_id, r.component_id) for r in rows) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_forest_finds_neighbours_and_leaves_out_odd_vectors(spark):
     x = np.random.default_rng(0).standard_normal((3000, 16))
     x[1] = x[0]
