@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightbook.llm import (byte_bpe, language_id, length_buckets, near_copies, personal_data, quality_rules,
-                            token_files, toxicity, vector_forest, warc_derivatives)
+from flightbook.llm import (byte_bpe, hard_negatives, language_id, length_buckets, near_copies, pair_tree_bpe,
+                            personal_data, quality_rules, token_alignment, token_files, toxicity, vector_forest,
+                            warc_derivatives)
 from flightbook.llm.tables import read_table
 from flightbook.session import fresh_folder
 
@@ -104,3 +105,28 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_derivatives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Metadata and conversion records of every captured page."""
     return warc_derivatives.build_derivatives(read_table(spark, sf_dir, "pages"))
+
+
+def pair_tree_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids of every document by the merge tree encoder and the text they decode to, as digests."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    encoded = pair_tree_bpe.encode(read_table(spark, sf_dir, "documents"), tokenizer)
+    return pair_tree_bpe.decode(encoded, tokenizer).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def embedding_hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector counts under the next of the ten labels."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(read_table(spark, sf_dir, "embeddings").withColumn("label", moved),
+                                              "vec_id % 100 = 0")
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, with the groups as a digest, and how common their links are."""
+    aligned = token_alignment.align(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                    tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
