@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightbook.functions.durations import strip_ws
@@ -23,15 +23,18 @@ def _blank(c):
     return F.coalesce(strip_ws(c), F.lit("")) == ""
 
 
-def register_clients(clients: DataFrame, applicants: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+def register_clients(clients: DataFrame, applicants: DataFrame,
+                     registered_at: datetime | Column) -> dict[str, DataFrame]:
     """Register applicants (applicant_id, passport_id, email, first_name, last_name, birth_date as text).
 
     Fields are trimmed and all required ('missing'); a known email is
     rejected ('email_taken') before a known passport ('passport_taken'),
     both compared exactly; earlier accepted applicants count as known.
-    Accepted applicants are stamped with ``as_of``.
+    Accepted applicants are stamped with ``registered_at``, one time for all or a column of theirs.
     """
-    a = applicants.select("applicant_id", *[strip_ws(F.col(c).cast("string")).alias(c) for c in CLIENT_FIELDS])
+    stamp = registered_at if isinstance(registered_at, Column) else F.lit(registered_at)
+    a = applicants.select("applicant_id", stamp.alias("registered_ts"),
+                          *[strip_ws(F.col(c).cast("string")).alias(c) for c in CLIENT_FIELDS])
     birth = F.col("birth_date").try_cast("date")
     missing = F.lit(False)
     for c in CLIENT_FIELDS:
@@ -51,20 +54,20 @@ def register_clients(clients: DataFrame, applicants: DataFrame, as_of: datetime)
     decided = resolve_first_come(claims, ["k", "v"])
     acc = decided.where("accepted").select(F.col("request_id").alias("applicant_id"))
     acc_rows = ok.join(acc, "applicant_id")
-    # Which value of a rejected applicant an earlier accepted applicant had already taken.
-    taken_email = (ok.alias("r").join(acc_rows.select(F.col("email").alias("a_email"), F.col("seq").alias("a_seq")),
+    # Which value of a rejected applicant an earlier accepted applicant had already taken; emails are looked at first.
+    taken_email = (x.where(F.col("reason").isNull() | (F.col("reason") == "passport_taken")).join(acc_rows.select(F.col("email").alias("a_email"), F.col("seq").alias("a_seq")),
                                       F.col("email") == F.col("a_email"))
                    .where(F.col("a_seq") < F.col("seq")).select("applicant_id").distinct()
                    .withColumn("email_hit", F.lit(True)))
     y = x.join(acc.withColumn("acc", F.lit(True)), "applicant_id", "left").join(taken_email, "applicant_id", "left")
-    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
-              .when(F.col("acc").isNotNull(), F.lit(None))
-              .when(F.col("email_hit").isNotNull(), "email_taken").otherwise("passport_taken"))
+    reason = (F.when(F.col("acc").isNotNull(), F.lit(None))
+              .when(F.col("email_hit").isNotNull(), "email_taken")
+              .otherwise(F.coalesce("reason", F.lit("passport_taken"))))
     outcomes = y.select("applicant_id", "email", "passport_id", reason.isNull().alias("accepted"),
                         reason.alias("reason"))
     new_rows = acc_rows.select("passport_id", "email", "first_name", "last_name",
                                F.col("birth_date").try_cast("date").alias("birth_date"),
-                               F.lit(as_of).alias("registered_ts"))
+                               "registered_ts")
     return {"outcomes": outcomes, "registered_clients": clients.unionByName(new_rows.select(*clients.columns))}
 
 
@@ -76,7 +79,7 @@ def add_staff(pilots: DataFrame, attendants: DataFrame, applicants: DataFrame) -
     """Add pilots and attendants from text applications (applicant_id, role and the staff columns as text).
 
     Checks, first failure is the reason: 'role' (not pilot or attendant),
-    'id' (worker id not an integer), 'house_number' (not an integer),
+    'id' (worker id not a whole number), 'house_number' (likewise),
     'missing' (a required field blank or the start date unreadable), 'id_taken'
     (the id belongs to any pilot or attendant, or to an earlier accepted
     applicant).  ``is_qualified`` is 1 only when given as 1.
@@ -84,8 +87,8 @@ def add_staff(pilots: DataFrame, attendants: DataFrame, applicants: DataFrame) -
     a = applicants.select("applicant_id", *[strip_ws(F.col(c).cast("string")).alias(c) for c in
                                             ("role", "worker_id", "house_number", "is_qualified", *STAFF_TEXT_FIELDS)])
     role = F.lower(F.col("role"))
-    wid = F.col("worker_id").try_cast("bigint")
-    house = F.col("house_number").try_cast("int")
+    whole = lambda c, kind: F.when(F.col(c).rlike("^[+-]?[0-9]+$"), F.col(c).try_cast(kind))
+    wid, house = whole("worker_id", "bigint"), whole("house_number", "int")
     missing = F.lit(False)
     for c in STAFF_TEXT_FIELDS:
         missing = missing | _blank(F.col(c))

@@ -11,7 +11,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightbook.operators import audits, bookings, estimates, feed, fleet, flights, network, quarantine, reports, risk
+from flightbook.operators import (audits, bookings, estimates, feed, fleet, flights, network, quarantine, reports, risk,
+                                  searches)
 from flightbook.sources import requests, snapshot
 from flightbook.sources.schemas import TABLES
 from flightbook.sources.snapshot import load_snapshot
@@ -127,8 +128,13 @@ SEARCH_START, SEARCH_END = date(2026, 1, 15), date(2026, 2, 14)
 
 def search_flights(spark: SparkSession, root: str) -> DataFrame:
     t = load_snapshot(spark, root)
-    searches = flights.route_searches(t.routes, SEARCH_START, SEARCH_END)
-    return flights.search_flights(t.flights, t.airports, t.seats, searches, SNAPSHOT_AS_OF)
+    asked = flights.route_searches(t.routes, SEARCH_START, SEARCH_END)
+    return flights.search_flights(t.flights, t.airports, t.seats, asked, SNAPSHOT_AS_OF)
+
+
+def answer_flight_searches(spark: SparkSession, root: str) -> DataFrame:
+    t = load_snapshot(spark, root)
+    return searches.answer_flight_searches(t.flight_searches, t.flights, t.airports, t.seats, SNAPSHOT_AS_OF)
 
 
 def route_fare_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -45,6 +45,21 @@ SCHEMAS: dict[str, T.StructType] = {
 # The twelve tables of a snapshot, in the order reports list them.
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Forms that customers, applicants and planners have sent; they may lie beside the snapshot's tables.
+FORM_SCHEMAS: dict[str, T.StructType] = {
+    "flight_searches": _schema(("search_id", _L), ("is_admin", _I), ("origin_id", _L), ("destination_id", _L),
+                               ("start_date", _S), ("end_date", _S)),
+    "conflict_probes": _schema(("probe_id", _L), ("kind", _S), ("plane_id", _L), ("worker_id", _L), ("start_ts", _TS),
+                               ("end_ts", _TS)),
+    "flight_proposals": _schema(("proposal_id", _L), ("origin_id", _L), ("destination_id", _L), ("departure_date", _S),
+                                ("departure_time", _S), ("plane_id", _L), ("economy_price", _D), ("business_price", _D),
+                                ("pilot_ids", T.ArrayType(_L, True)), ("attendant_ids", T.ArrayType(_L, True))),
+    "applications": _schema(("application_id", _L), ("form", _S), ("submitted_ts", _TS), ("first_name", _S),
+                            ("last_name", _S), ("passport_id", _S), ("email", _S), ("birth_date", _DATE),
+                            ("staff_type", _S), ("worker_id", _S), ("city", _S), ("street", _S), ("house_number", _S),
+                            ("phone", _S), ("start_date", _DATE), ("is_qualified", _I)),
+}
+
 # Primary keys, used by the key audit and by quarantine.
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "airports": ("airport_id",),

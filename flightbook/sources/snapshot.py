@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightbook.session import fresh_folder, path_exists, rename_path
-from flightbook.sources.schemas import SCHEMAS, TABLES
+from flightbook.sources.schemas import FORM_SCHEMAS, SCHEMAS, TABLES
+
+
+ALL_SCHEMAS = SCHEMAS | FORM_SCHEMAS
 
 
 class SnapshotError(ValueError):
@@ -36,7 +39,7 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True, ev
     with the declaration first, so a wrong type fails here instead of deep in
     a job.  ``every_file`` compares all files of the table, not just one.
     """
-    declared = SCHEMAS[name]
+    declared = ALL_SCHEMAS[name]
     path = table_path(root, name)
     if check:
         if not path_exists(spark, path):
@@ -66,7 +69,7 @@ class Snapshot:
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in ALL_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name, self.check)

@@ -6,7 +6,8 @@ from decimal import Decimal
 import duckdb
 
 AIRLINE_TABLES = ["airports", "routes", "planes", "seats", "flights", "bookings", "booked_seats",
-                  "registered_clients", "pilots", "attendants", "crew_assignments", "booking_requests"]
+                  "registered_clients", "pilots", "attendants", "crew_assignments", "booking_requests",
+                  "flight_searches", "conflict_probes", "flight_proposals", "applications"]
 
 
 def data_dir(name: str) -> str:

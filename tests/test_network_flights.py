@@ -1,7 +1,7 @@
 import pytest
 
 from comparisons import assert_same_rows, data_dir, duck
-from flightbook.operators import fleet, flights, network
+from flightbook.operators import fleet, flights, network, searches
 from flightbook.plans import jobs
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     ("route_fare_summary", flights.ROUTE_FARE_SUMMARY_SQL),
     ("plane_rotation_continuity", flights.PLANE_ROTATION_CONTINUITY_SQL),
     ("crew_rest_gaps", flights.CREW_REST_GAPS_SQL),
+    ("answer_flight_searches", searches.ANSWER_FLIGHT_SEARCHES_SQL),
 ]
 
 
