@@ -1,8 +1,10 @@
 """Vectorised word and shingle hashing over Arrow text columns.
 
 A word is a longest run of bytes other than space, tab, newline, vertical tab, form feed and carriage return.
-All words of a batch are hashed at once: a running polynomial sum over the column's UTF-8 bytes (modulo 2**64,
-odd base) gives the value of any byte range as a difference, and a multiplicative finisher spreads it.
+All words of a batch are hashed at once: a running polynomial sum over the column's UTF-8 bytes gives the value of any
+byte range as a difference, and a multiplicative finisher spreads it.  There are two such sums, as each has a weakness that
+the other lacks: modulo 2**64 some long words of two letters agree under every base, and modulo a prime of 31 bits there
+are few values.
 """
 
 from __future__ import annotations
@@ -16,21 +18,27 @@ import pyarrow as pa
 # Odd base of the byte polynomial and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
+# The prime modulus of the second polynomial, its base and the base's inverse.
+_PRIME = 2**31 - 1
+_SECOND_BASE = 1332534557
+_SECOND_INVERSE = pow(_SECOND_BASE, -1, _PRIME)
 
 # Bytes hashed in one vectorised step; a longer single text is still hashed whole, alone in its step.
 STEP_BYTES = 2 << 20
 
 
-def _power_table(base: int, n: int) -> np.ndarray:
+def _power_table(base: int, n: int, modulus: int = 2**64) -> np.ndarray:
     out = np.ones(1, np.uint64)
     while len(out) < n:
-        out = np.concatenate([out, out * np.uint64(pow(base, len(out), 2**64))])
+        more = out * np.uint64(pow(base, len(out), modulus))
+        out = np.concatenate([out, more if modulus == 2**64 else more % np.uint64(modulus)])
     return out[:n]
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _power_table(_BASE, n), _power_table(_INVERSE, n)
+def _powers(n: int) -> tuple[np.ndarray, ...]:
+    return (_power_table(_BASE, n), _power_table(_INVERSE, n), _power_table(_SECOND_BASE, n, _PRIME),
+            _power_table(_SECOND_INVERSE, n, _PRIME))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -79,16 +87,21 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = _SPA
 
 
 def running_total(data: np.ndarray, fold: bool = True) -> np.ndarray:
-    """Running polynomial sum over the bytes (A-Z lower-cased if ``fold``), one longer than the data."""
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(((_LOWER[data] if fold else data).astype(np.uint64) + np.uint64(1)) * _powers(_table_size(len(data)))[0][:len(data)],
-              out=total[1:])
+    """Both running polynomial sums over the bytes (A-Z lower-cased if ``fold``), one longer than the data."""
+    total = np.zeros((2, len(data) + 1), np.uint64)
+    powers, _, second, _ = _powers(_table_size(len(data)))
+    values = (_LOWER[data] if fold else data).astype(np.uint64) + np.uint64(1)
+    np.cumsum(values * powers[:len(data)], out=total[0, 1:])
+    np.cumsum(values * second[:len(data)] % np.uint64(_PRIME), out=total[1, 1:])
     return total
 
 
 def span_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte ranges; equal bytes give equal hashes wherever they stand."""
-    return mix((total[ends] - total[starts]) * _powers(_table_size(len(total) - 1))[1][starts])
+    _, inverse, _, second = _powers(_table_size(total.shape[1] - 1))
+    first = (total[0, ends] - total[0, starts]) * inverse[starts]
+    prime = np.uint64(_PRIME)
+    return mix(first ^ mix((total[1, ends] - total[1, starts]) % prime * second[starts] % prime))
 
 
 def _table_size(size: int) -> int:

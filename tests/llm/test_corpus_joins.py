@@ -8,7 +8,9 @@ import pytest
 
 from flightbook.llm import byte_bpe, length_buckets, near_copies, simple8b, token_files, vector_forest
 
-ODD = [None, "", " \n ", "a", "a b", "two  spaces\n\nand  more ", "don't <|endoftext|> 12 é", "word " * 2000]
+# Thue-Morse words of two letters and their complements: many polynomial hashes can't tell them apart.
+ALIKE = ["".join("xy"[(k.bit_count() + side) % 2] for k in range(4096)) for side in (0, 1)]
+ODD = [None, "", " \n ", "a", "a b", "two  spaces\n\nand  more ", "don't <|endoftext|> 12 é", "word " * 2000, *ALIKE]
 
 
 def frame(spark, texts):
