@@ -90,12 +90,13 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut | edge[:-1])
 
 
-def _squeeze(numbers: np.ndarray) -> bytes:
+def squeeze(numbers: np.ndarray) -> bytes:
     """Compress small numbers, like bytes next to each other."""
     return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def _unsqueeze(data: bytes, size: int) -> np.ndarray:
+def unsqueeze(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that were compressed."""
     raw = pa.decompress(data, decompressed_size=4 * size, codec="zstd", asbytes=True)
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
@@ -113,7 +114,7 @@ def _chunks(buckets: int, layout: bool):
             rank[often] = np.arange(len(often))
             return pa.RecordBatch.from_pylist([{
                 "chunk": chunk, "bucket": -1, "size": len(number), "places": np.concatenate(ids).astype("<i8").tobytes(),
-                "lengths": np.concatenate(counts).astype("<i8").tobytes(), "data": _squeeze(rank[number])}], _PACKED)
+                "lengths": np.concatenate(counts).astype("<i8").tobytes(), "data": squeeze(rank[number])}], _PACKED)
         step = np.searchsorted(first, example, "right") - 1
         raw = [words[s][0][words[s][1][k]:words[s][2][k]] for s, k in
                zip(step.tolist(), (example - first[step]).tolist(), strict=True)]
@@ -125,8 +126,8 @@ def _chunks(buckets: int, layout: bool):
             mine = order[at[b]:at[b + 1]]
             if len(mine):
                 picked = [raw[k] for k in mine.tolist()]
-                rows.append((chunk, b, len(mine), _squeeze(np.diff(mine, prepend=0)),
-                             _squeeze(np.array([len(w) for w in picked])),
+                rows.append((chunk, b, len(mine), squeeze(np.diff(mine, prepend=0)),
+                             squeeze(np.array([len(w) for w in picked])),
                              pa.compress(b"".join(picked), codec="zstd", asbytes=True)))
         return pa.RecordBatch.from_pylist([dict(zip(_PACKED.names, row, strict=True)) for row in rows], _PACKED)
 
@@ -158,7 +159,7 @@ def _encode_words(path: str):
         for batch in batches:
             for r in range(batch.num_rows):
                 row = {c: batch.column(c)[r].as_py() for c in _PACKED.names}
-                ends = np.cumsum(_unsqueeze(row["lengths"], row["size"]), dtype=np.int64).tolist()
+                ends = np.cumsum(unsqueeze(row["lengths"], row["size"]), dtype=np.int64).tolist()
                 data = pa.decompress(row["data"], decompressed_size=ends[-1], codec="zstd", asbytes=True)
                 found = []
                 for a, b in zip([0, *ends[:-1]], ends, strict=True):
@@ -169,8 +170,8 @@ def _encode_words(path: str):
                             known.clear()
                         ids = known[word] = np.array(encoder.encode_ordinary(word.decode()), "<u4").tobytes()
                     found.append(ids)
-                row["lengths"] = _squeeze(np.array([len(x) // 4 for x in found]))
-                row["data"] = _squeeze(np.frombuffer(b"".join(found), "<u4"))
+                row["lengths"] = squeeze(np.array([len(x) // 4 for x in found]))
+                row["data"] = squeeze(np.frombuffer(b"".join(found), "<u4"))
                 yield pa.RecordBatch.from_pylist([row], schema=_PACKED)
     return rows
 
@@ -179,15 +180,15 @@ def _assemble(layout: pa.Table, words: pa.Table) -> pa.Table:
     """One chunk's documents with their ids in order."""
     layout, words = layout.to_pylist()[0], words.to_pylist()
     join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
-    places = join(np.cumsum(_unsqueeze(r["places"], r["size"]), dtype=np.int64) for r in words)
-    sizes = [_unsqueeze(r["lengths"], r["size"]).astype(np.int64) for r in words]
+    places = join(np.cumsum(unsqueeze(r["places"], r["size"]), dtype=np.int64) for r in words)
+    sizes = [unsqueeze(r["lengths"], r["size"]).astype(np.int64) for r in words]
     ids = np.concatenate([np.zeros(0, "<u4"), *(
-        _unsqueeze(r["data"], int(n.sum())) for r, n in zip(words, sizes, strict=True))])
+        unsqueeze(r["data"], int(n.sum())) for r, n in zip(words, sizes, strict=True))])
     lengths = join(sizes)
     start, length = np.zeros((2, len(places)), np.int32)
     start[places], length[places] = np.cumsum(lengths) - lengths, lengths
     counts = np.frombuffer(layout["lengths"], "<i8")
-    number = _unsqueeze(layout["data"], layout["size"])
+    number = unsqueeze(layout["data"], layout["size"])
     ends = np.concatenate([[0], np.cumsum(length[number], dtype=np.int32)])
     first = ends[np.concatenate([[0], np.cumsum(counts)])]
     steps = [number[k:k + STEP_WORDS] for k in range(0, len(number), STEP_WORDS)]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightbook.functions.ordering import sequence_numbers
+from flightbook.llm.byte_bpe import squeeze, unsqueeze
 from flightbook.llm.tables import saved
 from flightbook.llm.word_tokens import word_tokenizer
 
@@ -49,7 +50,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                  max_length: int = MAX_LENGTH) -> DataFrame:
     """Token ids of every text (null: none), cut into pieces of at most ``max_length``.
 
-    row (one number per document row), doc_id, piece (from 0), n_tokens (of the whole text) and ids.
+    row (one number per document row), doc_id, piece (from 0), n_tokens (of the whole text), size (of the piece) and its
+    compressed ids.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,14 +60,26 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                 pieces = np.maximum(-(-n // max_length), 1)
                 doc = np.repeat(np.arange(len(n)), pieces)
                 piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                starts = np.append(first[doc] + piece * max_length, first[-1]).astype(np.int32)
+                starts = np.append(first[doc] + piece * max_length, first[-1])
+                ends = zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)
                 yield pa.record_batch(
                     [*(batch.column(c).take(pa.array(i + doc)) for c in ("row", "doc_id")), piece.astype(np.int32), n[doc],
-                     pa.ListArray.from_arrays(starts, pa.array(ids.astype(np.int32)))],
-                    names=["row", "doc_id", "piece", "n_tokens", "ids"])
+                     np.diff(starts).astype(np.int32), pa.array([squeeze(ids[a:b]) for a, b in ends], pa.binary())],
+                    names=["row", "doc_id", "piece", "n_tokens", "size", "squeezed"])
     return docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("doc_id"),
                        F.col(text_col).alias("text")).mapInArrow(
-        rows, "row bigint, doc_id bigint, piece int, n_tokens bigint, ids array<int>")
+        rows, "row bigint, doc_id bigint, piece int, n_tokens bigint, size int, squeezed binary")
+
+
+def _with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The compressed ids of each row as a list."""
+    for batch in batches:
+        sizes = batch.column("size").to_numpy()
+        ids = [unsqueeze(data, size) for data, size in zip(batch.column("squeezed").to_pylist(), sizes.tolist(), strict=True)]
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:-2], pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*ids, []]).astype(np.int32)))],
+            names=[*batch.schema.names[:-2], "ids"])
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -73,13 +87,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                    step: int = STEP) -> DataFrame:
     """Training batches with their tokens: the columns of ``pack_by_length`` and ids, the piece's token ids.
 
-    Only lengths are sorted and numbered; the ids join the finished places.
+    Only lengths are sorted and numbered; the ids join the finished places and stay compressed until then.
     """
     pieces = saved(token_pieces(docs, tokenizer_file, id_col, text_col, max_length), "token-pieces")
     placed = pack_by_length(pieces.where("piece = 0").select("row", "doc_id", "n_tokens"), max_length, buckets,
                             batch_tokens, step, ["row"])
-    return placed.join(pieces.select("row", "piece", "ids"), ["row", "piece"]).select(
-        "doc_id", "piece", "start", "length", "bucket", "batch", "ids")
+    joined = placed.join(pieces.select("row", "piece", "size", "squeezed"), ["row", "piece"])
+    columns = "doc_id bigint, piece int, start bigint, length bigint, bucket bigint, batch bigint"
+    return joined.select(*(c.split()[0] for c in columns.split(", ")), "size", "squeezed").mapInArrow(
+        _with_ids, f"{columns}, ids array<int>")
 
 
 def pack_by_length(lengths: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCKETS,
