@@ -1,12 +1,14 @@
 """Personal data: patterns for e-mail, IP, card and phone, and a skip-chain random field for what they miss.
 
-Patterns find the base spans, which always stay.  The words of a document that carry a digit or an ``@`` are then the
-nodes of a conditional random field.  Neighbouring nodes share a potential, and so do equal nodes however far apart
-(each is tied to the next occurrence of its core, so a number written a thousand times costs a thousand edges).  Loopy
-message passing settles the labels together: a card number that a pattern recognises in one place is also recognised
-where it stands glued to other text.  A word labelled this way, and touched by no base span, adds a span.
-
-The potentials are estimated from a bounded sample of documents, with the patterns' own labels as evidence.
+Patterns find the base spans, which always stay.  Anything else that could be written-out personal data, such as a number
+in groups or ``name at host dot com``, is a candidate.  Base spans and candidates are the nodes of a conditional random
+field.  A candidate's own features are its digits, their groups and the words before it.  Neighbouring nodes share a
+potential, and so do distant ones with equal characters or of like shape; each is tied to the next of its kind, so a number
+written a thousand times costs a thousand edges.  Loopy message passing settles all labels together, so one clear mention
+decides the unclear ones.  A candidate that gets a label for certain adds a span.
+
+How neighbours and tied nodes go together is counted in a bounded sample of documents, with the patterns' labels as truth.
+The features have fixed weights, as no labels exist for what the patterns miss.
 """
 
 from __future__ import annotations
@@ -17,11 +19,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightbook.llm.word_hashes import text_steps
-
 KINDS = ("email", "ip", "card", "phone")
 
 # Longest runs of digits can't start a match in their middle, so the patterns look behind and stay linear.
@@ -30,17 +31,29 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^ \t-\r]+")
-_SIGN = re.compile(r"[0-9@]")
-_DIGIT_OR_AT = np.isin(np.arange(256), np.frombuffer(b"0123456789@", np.uint8))
+# Texts without any of these hold neither base spans nor candidates.
+_SIGN = r"[0-9@]|[ (\[]dot[ )\]]"
+_NUMBER = re.compile(r"(?<![0-9A-Za-z.])[+(]?[0-9](?:[ ().\-/\[\]]{0,3}[0-9])++")
+_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]{1,64}(?: at | ?[(\[]at[)\]] ?|@)[A-Za-z0-9-]{1,63}"
+                      r"(?:(?: dot | ?[(\[]dot[)\]] ?|\.)[A-Za-z0-9-]{1,63}){0,4}")
+_DATE = re.compile(r"[0-9]{4}[-/. ][0-9]{1,2}[-/. ][0-9]{1,2}|[0-9]{1,2}[-/. ][0-9]{1,2}[-/. ][0-9]{4}")
+# Words that announce each kind of personal data, and how far before it they may stand.
+_CUES = {
+    "email": re.compile(r"\b(?:e-?mail|mail|contact|write|reach|courriel|correo|schreib\w*)\b", re.I),
+    "ip": re.compile(r"\b(?:ip|host|server|address|adresse|serveur|servidor)\b", re.I),
+    "card": re.compile(r"\b(?:card|visa|mastercard|amex|carte|karte|kreditkarte|tarjeta)\b", re.I),
+    "phone": re.compile(r"\b(?:tel|phone|telephone|call|fax|mobile|cell|t.l.phone|telefon\w*|tel.fono|handy|m.vil)\b", re.I)}
+CUE_REACH = 30
 
 # Documents whose patterns estimate the potentials, and message-passing rounds.
 SAMPLE_ROWS = 5000
 ROUNDS = 8
 # Least probability of a label that adds a span.
-CERTAIN = 0.9
-# Shortest core (letters and digits) that ties distant words together.
-CORE_LENGTH = 7
+CERTAIN = 0.8
+# Digits that tie two numbers together when they begin alike.
+ALIKE_DIGITS = 5
+# Most that being alike, rather than equal, can add to a label's log odds, for and against.
+ALIKE_WEIGHT = 1.3
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -74,48 +87,86 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 @dataclass
 class Potentials:
-    """Log potentials over the labels none, email, ip, card, phone: neighbours, equal words, and pattern evidence."""
+    """Log potentials over the labels none, email, ip, card, phone: of neighbours, and of tied nodes."""
 
     chain: np.ndarray
     skip: np.ndarray
-    evidence: np.ndarray
-
-
-def _nodes(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
-    """Words with a digit or @, the label their base span gives them (0: none), and the skip edges."""
-    words = [(m.start(), m.end()) for m in _WORD.finditer(text) if _SIGN.search(m.group())]
-    label = np.zeros(len(words), np.int64)
-    starts = np.array([a for a, _ in words])
-    ends = np.array([b for _, b in words])
-    for kind, a, b in spans:
-        label[np.searchsorted(ends, a, "right"):np.searchsorted(starts, b, "left")] = kind + 1
-    last, edges = {}, []
-    for k, (a, b) in enumerate(words):
-        core = "".join(filter(str.isalnum, text[a:b])).lower()
-        if len(core) >= CORE_LENGTH:
-            if core in last:
-                edges.append((last[core], k))
-            last[core] = k
-    return words, label, np.array(edges, np.int64).reshape(-1, 2)
 
 
-def _marginals(label: np.ndarray, skips: np.ndarray, p: Potentials) -> np.ndarray:
+def _number_scores(text: str) -> tuple[float, float, float]:
+    """How much a number looks like an IP address, a card and a phone number by itself, as log odds against none."""
+    groups = re.findall("[0-9]+", text)
+    n, sizes = sum(map(len, groups)), [len(g) for g in groups]
+    ip = -1.0 if len(groups) == 4 and all(int(g) <= 255 for g in groups) and "." in text else -9.0
+    card = phone = -9.0
+    if 13 <= n <= 19:
+        card = -4.0 + 4 * _luhn("".join(groups)) + 2 * (len(groups) > 2 and set(sizes[:-1]) == {4})
+    if 7 <= n <= 15 and not _DATE.fullmatch(text):
+        in_groups = len(groups) > 1 and all(2 <= k <= 4 for k in sizes[1:]) and sizes[0] <= 4
+        phone = -4.0 + (9 <= n <= 12) + (1.5 if in_groups else -1.5) + (text[0] in "+(0")
+    return ip, card, phone
+
+
+def _candidates(text: str) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(start, end, log odds of each label) of whatever could be personal data by its shape."""
+    for m in _NUMBER.finditer(text):
+        digits = sum(map(str.isdigit, m[0]))
+        if 4 <= digits <= 19 and not text[m.end():m.end() + 1].isalnum():
+            scores = np.array([0, -9.0, *_number_scores(m[0])])
+            if scores[1:].max() > -9:
+                yield m.start(), m.end(), scores
+    for m in _ADDRESS.finditer(text):
+        if "@" in m[0] or "dot" in m[0] or "(at)" in m[0] or "[at]" in m[0]:
+            marked = any(x in m[0] for x in ("(at)", "[at]", "(dot)", "[dot]"))
+            yield m.start(), m.end(), np.array([0, 2.0 if marked else -1.5, -9, -9, -9])
+
+
+def _nodes(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray, np.ndarray]:
+    """Base spans and the candidates beside them in order: where they stand, the label of base spans (0: candidate), the log
+    odds of every label, and the ties of distant nodes: both nodes, and 0 if their characters are equal, 1 if alike."""
+    found = [(a, b, kind + 1, None) for kind, a, b in spans]
+    starts, ends = (np.array(sorted(s[k] for s in spans), np.int64) for k in (1, 2))
+    for a, b, scores in _candidates(text):
+        # No base span that starts before the candidate's end reaches beyond its start.
+        if np.searchsorted(starts, b) == np.searchsorted(ends, a, "right"):
+            before = text[max(0, a - CUE_REACH):a]
+            scores[1:] += [4.0 * bool(_CUES[kind].search(before)) for kind in KINDS]
+            found.append((a, b, 0, scores))
+    found.sort(key=lambda node: node[:3])
+    label = np.array([node[2] for node in found], np.int64)
+    odds = np.array([np.where(np.arange(5) == k, 0.0, -12.0) if scores is None else scores for _, _, k, scores in found])
+    last, ties = {}, set()
+    for k, (a, b, *_) in enumerate(found):
+        core = "".join(filter(str.isalnum, text[a:b])).lower()
+        digits = core.isdigit()
+        # Equal characters, numbers that begin alike, and numbers in groups of like length.
+        keys = [core, core[-10:][:ALIKE_DIGITS] if digits else core.split("@")[-1],
+                re.sub("[0-9]", "0", text[a:b])[-8:] if digits and len(core) < b - a else core]
+        for key in enumerate(keys):
+            if key in last and (last[key], k, 0) not in ties:
+                ties.add((last[key], k, int(key[0] > 0)))
+            last[key] = k
+    return [node[:2] for node in found], label, odds.reshape(-1, 5), np.array(sorted(ties), np.int64).reshape(-1, 3)
+
+
+def _marginals(odds: np.ndarray, ties: np.ndarray, p: Potentials) -> np.ndarray:
     """Label probabilities of all nodes after loopy sum-product message passing."""
-    n = len(label)
+    n = len(odds)
     chain = np.column_stack([np.arange(n - 1), np.arange(1, n)])
-    one, two = np.concatenate([chain, skips]).T
-    table = np.exp(np.concatenate([np.broadcast_to(p.chain, (n - 1, 5, 5)), np.broadcast_to(p.skip, (len(skips), 5, 5))]))
+    one, two = np.concatenate([chain, ties[:, :2]]).T
+    tied = np.stack([p.skip, np.clip(p.skip, -ALIKE_WEIGHT, ALIKE_WEIGHT)])[ties[:, 2]]
+    table = np.exp(np.concatenate([np.broadcast_to(p.chain, (n - 1, 5, 5)), tied]))
     source, target = np.concatenate([one, two]), np.concatenate([two, one])
     table = np.concatenate([table, table.transpose(0, 2, 1)])
     back = np.concatenate([np.arange(len(one)) + len(one), np.arange(len(one))])
     messages = np.zeros((len(source), 5))
-    for _ in range(ROUNDS):
-        belief = p.evidence[label].copy()
+    for _ in range(ROUNDS if len(source) else 0):
+        belief = odds.copy()
         np.add.at(belief, target, messages)
         out = belief[source] - messages[back]
         out = np.log(np.einsum("ei,eij->ej", np.exp(out - out.max(axis=1, keepdims=True)), table) + 1e-30)
         messages = out - out.max(axis=1, keepdims=True)
-    belief = p.evidence[label].copy()
+    belief = odds.copy()
     np.add.at(belief, target, messages)
     belief = np.exp(belief - belief.max(axis=1, keepdims=True))
     return belief / belief.sum(axis=1, keepdims=True)
@@ -124,27 +175,22 @@ def _marginals(label: np.ndarray, skips: np.ndarray, p: Potentials) -> np.ndarra
 def all_spans(text: str, potentials: Potentials) -> tuple[list, list]:
     """The base spans, and all spans: these and the ones the random field adds, each by kind, then start."""
     base = base_spans(text)
-    if not base:
-        return base, base  # without any evidence every node keeps the label none
-    words, label, skips = _nodes(text, base)
+    places, label, odds, ties = _nodes(text, base)
     if label.all():
-        return base, base
-    chance = _marginals(label, skips, potentials)
+        return base, base  # no candidates
+    chance = _marginals(odds, ties, potentials)
     best = chance.argmax(axis=1)
     new = np.flatnonzero((label == 0) & (best > 0) & (chance.max(axis=1) >= CERTAIN))
-    return base, sorted(base + [(int(best[k]) - 1, *words[k]) for k in new.tolist()])
+    return base, sorted(base + [(int(best[k]) - 1, *places[k]) for k in new.tolist()])
 
 
 def _rows_with_signs(texts: pa.Array) -> np.ndarray:
-    """Rows that hold a digit or @; no other can hold a span."""
-    out = []
-    for i, _, data, offsets in text_steps(texts):
-        out.append(i + np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(_DIGIT_OR_AT[data])])[offsets])))
-    return np.concatenate(out) if out else np.zeros(0, np.int64)
+    """Rows that may hold personal data; no other can hold a span."""
+    return np.flatnonzero(pc.match_substring_regex(texts, _SIGN).fill_null(False).to_numpy(zero_copy_only=False))
 
 
 def estimate_potentials(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> Potentials:
-    """Count which labels stand side by side and on equal words, in about SAMPLE_ROWS documents drawn by hash."""
+    """Count which labels stand side by side and on tied nodes, in about SAMPLE_ROWS documents drawn by hash."""
     share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < share * (1 << 30)).select(
         F.col(text_col).alias("text"))
@@ -154,9 +200,9 @@ def estimate_potentials(docs: DataFrame, text_col: str = "text", id_col: str = "
         for batch in batches:
             for k in _rows_with_signs(batch.column("text")).tolist():
                 text = batch.column("text")[k].as_py()
-                _, label, skips = _nodes(text, base_spans(text))
+                _, label, _, ties = _nodes(text, base_spans(text))
                 np.add.at(counts[0], (label[:-1], label[1:]), 1)
-                np.add.at(counts[1], (label[skips[:, 0]], label[skips[:, 1]]), 1)
+                np.add.at(counts[1], (label[ties[:, 0]], label[ties[:, 1]]), 1)
         yield pa.record_batch([np.arange(50), counts.ravel()], names=["cell", "n"])
 
     found = np.zeros(50)
@@ -164,16 +210,15 @@ def estimate_potentials(docs: DataFrame, text_col: str = "text", id_col: str = "
         found[cell] = n
     chain, skip = found.reshape(2, 5, 5)
 
-    def association(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        joint = counts + counts.T + prior
-        joint /= joint.sum()
-        return np.log(joint / np.outer(joint.sum(axis=1), joint.sum(axis=0)))
+    def association(counts: np.ndarray, prior: np.ndarray, most: float) -> np.ndarray:
+        # A candidate's label isn't known, so only pairs of base spans count.
+        counts = np.where(np.arange(5) * np.arange(5)[:, None] > 0, counts + counts.T, 0) + prior
+        joint = counts / counts.sum()
+        return np.clip(np.log(joint / np.outer(joint.sum(axis=1), joint.sum(axis=0))), -most, most)
 
-    # Priors in pseudo-counts: neighbours are independent, equal words mostly agree.
-    evidence = np.log(np.where(np.eye(5) > 0, 0.999, 0.00025))
-    evidence[0] = np.log([0.96, 0.01, 0.01, 0.01, 0.01])  # a pattern can miss what it should have found
-    return Potentials(np.minimum(association(chain, np.full((5, 5), 20.0)), 0.5),
-                      association(skip, 1 + 200 * np.eye(5)), evidence)
+    # Priors in pseudo-counts: neighbours hardly depend on each other; tied nodes mostly agree, and most are nothing.
+    return Potentials(association(chain, 20 + 10 * np.eye(5), 0.5),
+                      association(skip, 1 + np.diag([800, 50, 50, 50, 50]), 3.0))
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:

@@ -1,5 +1,6 @@
 """Operators that judge or rewrite single documents, on small made-up texts."""
 
+import itertools
 import re
 from collections import Counter
 
@@ -140,11 +141,48 @@ def test_distant_equal_words_share_their_label():
     agree = np.log(np.where(np.eye(5) > 0, 4.0, 0.01))
     evidence = np.log(np.where(np.eye(5) > 0, 0.999, 0.00025))
     evidence[0] = np.log([0.96, 0.01, 0.01, 0.01, 0.01])
-    chance = personal_data._marginals(np.array([3, 0, 0]), np.array([[0, 2]]),
-                                      personal_data.Potentials(np.zeros((5, 5)), agree, evidence))
+    chance = personal_data._marginals(evidence[[3, 0, 0]], np.array([[0, 2, 0]]),
+                                      personal_data.Potentials(np.zeros((5, 5)), agree))
     assert chance[2, 3] > 0.5 and chance[1, 0] > 0.9
 
 
+def test_message_passing_equals_all_labellings_on_a_tree():
+    rng = np.random.default_rng(9)
+    odds, p = rng.normal(size=(4, 5)), personal_data.Potentials(rng.normal(size=(5, 5)), np.zeros((5, 5)))
+    p.chain += p.chain.T
+    chance = np.zeros((4, 5))
+    for labels in itertools.product(range(5), repeat=4):
+        weight = np.exp(sum(odds[k, x] for k, x in enumerate(labels)) + sum(p.chain[x, y] for x, y in zip(labels, labels[1:])))
+        chance[range(4), labels] += weight
+    got = personal_data._marginals(odds, np.zeros((0, 3), np.int64), p)
+    assert np.allclose(got, chance / chance.sum(axis=1, keepdims=True))
+
+
+def test_the_field_finds_what_patterns_miss_and_leaves_clean_texts_alone(spark):
+    # Made-up contact data; each text names what the patterns alone don't find.
+    missed = {
+        "Please phone 0555 010 9999 after six.": ["0555 010 9999"],
+        "Reach me at +1 555-010-9999 or 555-010-8888 today.": ["555-010-8888"],
+        "Her mail is jo.doe at example dot com these days.": ["jo.doe at example dot com"],
+        "Ask jo(at)example(dot)org for it.": ["jo(at)example(dot)org"],
+        "Call 555 010 7777. Nobody there? Then 555 010 7777 again.": ["555 010 7777", "555 010 7777"],
+        "The card was 4111-1111-1111-1112, now blocked.": ["4111-1111-1111-1112"]}
+    clean = ["On 2026-01-15 we sold 1500 of 25000 seats.", "Look at the dot in version 3.11.2 of 2024.",
+             "Section 12.4.1, pages 100 200 300 and 400.",
+             "\n".join(f"{k} 200 {k + 7}0" for k in range(110, 190)), "Order 7349523452 cost 1.234.567 in total.",
+             'token = "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde"', "ISBN 978-3-16-148410-0 appeared 12/05/1999."]
+    docs = frame(spark, [*missed, *clean, *ODD, *ODD])
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(docs, personal_data.estimate_potentials(docs)).collect()}
+    for k, (text, want) in enumerate(missed.items()):
+        base, spans = (set(filter(None, x.split(","))) for x in (rows[k].base_spans, rows[k].spans))
+        assert base <= spans
+        added = sorted(tuple(map(int, s.split(":")[1:])) for s in spans - base)
+        assert [text[a:b] for a, b in added] == want, text
+    assert not any(rows[k].spans for k in range(len(missed), len(rows)))
+    none = docs.limit(0)
+    assert personal_data.find_personal_data(none, personal_data.estimate_potentials(none)).count() == 0
+
+
 @pytest.mark.parametrize("page, text", [
     ("<p>a &amp; b<br>c</p><script>var x='</p>'</script><!-- no -->", "a & b\nc"), ("", ""), ("<b", ""),
     ("<script>never closed", "")])
