@@ -4,9 +4,10 @@ Every document gets counts over its whole text and, from them, a vector of trans
 and source) the minimum-covariance-determinant method estimates centre and covariance from the three quarters of its
 documents that lie closest together: it starts from medians, and each concentration step keeps the closest documents
 and estimates again.  Two last steps estimate from all documents that aren't outliers by then, so that habits of a
-minority count as well.  A document's distance allows for the counting noise of its own length besides the estimated
-covariance: the shares of a short text scatter more.  Documents beyond a quantile of chi-squared are rejected.
-Everything is column expressions, so texts never leave the JVM.
+minority count as well.  A cell's estimates are blended with its language's, and these with those of all documents, by
+weights that grow smoothly with the documents behind them.  A document's distance allows for the counting noise of its own
+length besides the estimated covariance: the shares of a short text scatter more.  Documents beyond a quantile of
+chi-squared are rejected.  Everything is column expressions, so texts never leave the JVM.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightbook.functions.joins import broadcast_dimension
 from flightbook.llm.tables import saved
 
 SPACE = r"\x20\x09-\x0D"
@@ -40,8 +42,10 @@ SIZE = len(PARTS)
 CORE_SHARE = 0.75
 STEPS = 4
 LAST_STEPS = 2
-# Cells with fewer documents are pooled by language, then all together.
-MIN_CELL_ROWS = 200
+# With this many documents a cell's own estimates weigh as much as its language's, and a language's as much as all.
+BLEND_ROWS = 200
+# Cells sent whole to every task; with more of them, documents and cells are shuffled.
+MAX_BROADCAST_CELLS = 50_000
 # Quantiles of chi-squared with five degrees of freedom: 0.975 bounds the last estimates, 0.999 what is kept.
 INLIER_DISTANCE = 12.833
 MAX_DISTANCE = 20.515
@@ -117,12 +121,30 @@ def _distance(x: list[Column]) -> Column:
         (g[i] * g[j] * m[i * SIZE + j] for i in range(SIZE) for j in range(SIZE)), F.lit(0.0))))
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    """Which cell each (language, source) belongs to: its own, or a pool if it is small."""
-    n = rows.groupBy("own", "pool").agg(F.count("*").alias("n"))
-    small = F.sum(F.when(F.col("n") < MIN_CELL_ROWS, F.col("n"))).over(Window.partitionBy("pool"))
-    return n.select("own", F.when(F.col("n") >= MIN_CELL_ROWS, F.col("own")).when(
-        small >= MIN_CELL_ROWS, F.col("pool")).otherwise(0).alias("cell"))
+def _blended(cells: DataFrame, columns: list[str]) -> DataFrame:
+    """The cells (own, pool, n documents) with each column's mean drawn to its language's, and that to the mean of all."""
+    # One row for the whole table; the window holds a row per source of a language.
+    total = cells.agg(F.sum("n").alias("n"), *(F.sum(F.col("n") * F.col(c)).alias(c) for c in columns)).first()
+    language = Window.partitionBy("pool")
+
+    def mean(c: str) -> Column:
+        everywhere = F.lit(total[c] / total["n"] if total["n"] else None).cast("double")
+        pooled = ((F.sum(F.col("n") * F.col(c)).over(language) + BLEND_ROWS * everywhere)
+                  / (F.sum("n").over(language) + BLEND_ROWS))
+        return (F.col("n") * F.col(c) + BLEND_ROWS * pooled) / (F.col("n") + BLEND_ROWS)
+    return cells.select("own", "pool", "n", *(mean(c).alias(c) for c in columns))
+
+
+# Means of the parts and of their products, which both may be blended.
+MOMENTS = [f"m{i}" for i in range(SIZE)] + [f"s{i}{j}" for i in range(SIZE) for j in range(i, SIZE)]
+
+
+def _estimates(cells: DataFrame) -> DataFrame:
+    """Centre and covariance of each cell from its MOMENTS."""
+    blended = _blended(cells, MOMENTS)
+    covariance = [F.col(f"s{min(i, j)}{max(i, j)}") - F.col(f"m{i}") * F.col(f"m{j}") for i in range(SIZE) for j in range(SIZE)]
+    return saved(blended.select("own", F.array(*(F.col(f"m{i}") for i in range(SIZE))).alias("centre"),
+                                F.array(*covariance).alias("covariance")), "cells")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -140,45 +162,41 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = saved(text_statistics(rows).withColumn("base_failed", failed), "text-statistics")
     names = list(PARTS)
-    good = rows.where("not base_failed").select("doc_id", "own", "pool", "n_words", "word_chars",
-                                           *(F.expr(x).alias(c) for c, (x, _) in PARTS.items()))
-    good = saved(good.join(_cells(good), "own").select("cell", "n_words", "word_chars", *names), "text-vectors")
+    good = saved(rows.where("not base_failed").select("own", "pool", "n_words", "word_chars", *(
+        F.expr(x).alias(c) for c, (x, _) in PARTS.items())), "text-vectors")
     x = [F.col(c) for c in names]
-
-    def estimates(centre: list[Column], covariance: Callable[[int, int], Column]) -> list[Column]:
-        return [F.array(*centre).alias("centre"),
-                F.array(*(covariance(i, j) for i in range(SIZE) for j in range(SIZE))).alias("covariance")]
-
+    of_cell = lambda df, cells: df.join(broadcast_dimension(cells, MAX_BROADCAST_CELLS), "own")
     median = lambda c, q=0.5: F.percentile_approx(c, q, 1000)
-    start = good.groupBy("cell").agg(*(median(c, [0.25, 0.5, 0.75]).alias(c) for c in names))
+    start = saved(good.groupBy("own", "pool").agg(F.count("*").alias("n"), *(
+        median(c, [0.25, 0.5, 0.75]).alias(c) for c in names)), "cells")
     # The middle half of a normal variable is 1.349 standard deviations wide.
     spread = lambda i: F.pow((x[i][2] - x[i][0]) / 1.349, 2)
-    # A part with one value in the middle half of a cell adds nothing to the median distance.
-    varying = sum((F.when(c[2] > c[0], 1).otherwise(0) for c in x), F.lit(0))
-    first = saved(start.select("cell", varying.alias("varying"), *estimates(
-        [c[1] for c in x], lambda i, j: spread(i) if i == j else F.lit(0.0))), "cells")
-    cells = first.drop("varying")
+    cells = _estimates(start.select(
+        "own", "pool", "n", *(x[i][1].alias(f"m{i}") for i in range(SIZE)),
+        *((x[i][1] * x[j][1] + (spread(i) if i == j else 0)).alias(f"s{i}{j}") for i in range(SIZE) for j in range(i, SIZE))))
     for step in range(STEPS + LAST_STEPS):
-        measured = good.join(cells, "cell").select("cell", *names, _distance(x).alias("distance"))
+        measured = of_cell(good, cells).select("own", *names, _distance(x).alias("distance"))
         if step < STEPS:
-            limit = measured.groupBy("cell").agg(median("distance", CORE_SHARE).alias("limit"))
-            core = measured.join(limit, "cell").where("distance <= limit")
+            core = of_cell(measured, measured.groupBy("own").agg(median("distance", CORE_SHARE).alias("limit"))).where(
+                "distance <= limit")
         else:
             core = measured.where(F.col("distance") <= INLIER_DISTANCE)
-        core = core.groupBy("cell").agg(
-            *(F.avg(c).alias(c) for c in names),
-            *(F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i in range(SIZE) for j in range(i, SIZE)))
-        cells = saved(core.select("cell", *estimates(x, lambda i, j: F.col(f"c{min(i, j)}{max(i, j)}"))), "cells")
-    measured = good.join(cells, "cell").groupBy("cell").agg(median(_distance(x)).alias("median"))
-    expected = F.array(*map(F.lit, MEDIANS))[F.col("varying")]
-    scale = F.when((F.col("varying") > 0) & (F.col("median") > 0),
-                   F.least(expected / F.col("median"), F.lit(MAX_SCALE))).otherwise(1.0)
-    measured = measured.join(first.select("cell", "varying"), "cell").select("cell", scale.alias("scale"))
-    cells = saved(cells.join(measured, "cell"), "cells")
-
-    places = saved(_cells(rows.where("not base_failed")), "cell-names")
+        core = core.groupBy("own").agg(
+            F.count("*").alias("n"), *(F.avg(x[i]).alias(f"m{i}") for i in range(SIZE)),
+            *(F.avg(x[i] * x[j]).alias(f"s{i}{j}") for i in range(SIZE) for j in range(i, SIZE)))
+        # A cell without any inlier takes over its language's estimates.
+        cells = _estimates(start.select("own", "pool").join(core, "own", "left").fillna(0, ["n", *MOMENTS]))
+    # A part with one value in the middle half of a cell adds nothing to the median distance.
+    varying = sum((F.when(c[2] > c[0], 1.0).otherwise(0.0) for c in x), F.lit(0.0))
+    reached = of_cell(good, cells).groupBy("own").agg(median(_distance(x)).alias("median"))
+    reached = _blended(start.select("own", "pool", "n", varying.alias("varying")).join(reached, "own"), ["varying", "median"])
+    low = F.floor("varying").cast("int")
+    medians = F.array(*map(F.lit, (*MEDIANS, MEDIANS[-1])))
+    expected = medians[low] + (F.col("varying") - low) * (medians[low + 1] - medians[low])
+    scale = F.when((expected > 0) & (F.col("median") > 0), F.least(expected / F.col("median"), F.lit(MAX_SCALE))).otherwise(1.0)
+    cells = saved(cells.join(reached.select("own", scale.alias("scale")), "own"), "cells")
     distance = F.when(~F.col("base_failed"), _distance([F.expr(e) for e, _ in PARTS.values()]) * F.col("scale"))
-    return (rows.join(places, "own", "left").join(cells, "cell", "left")
+    return (rows.join(broadcast_dimension(cells, MAX_BROADCAST_CELLS), "own", "left")
             .withColumn("distance", distance)
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

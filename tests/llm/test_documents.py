@@ -57,6 +57,23 @@ def test_quality_rejects_mild_outliers_of_uniform_prose(spark):
     assert not any(rows[i].kept or rows[i].base_failed for i in (301, 302))
 
 
+def test_one_more_document_does_not_flip_a_source(spark):
+    rng = np.random.default_rng(11)
+    vocabulary = ["".join(rng.choice(list("abcdefghij"), rng.integers(2, 9))) for _ in range(3000)]
+    prose = [" ".join(rng.choice(vocabulary, 150)) for _ in range(800)]
+    # A source whose texts carry far more marks than the rest of its language.
+    marked = [" ".join(w + "!" * (i % 6 == 0) for i, w in enumerate(rng.choice(vocabulary, 150))) for _ in range(201)]
+    verdicts = []
+    for n in (199, 200, 201):
+        docs = frame(spark, prose + marked[:n], lang=["en"] * (800 + n), source=["a"] * 800 + ["b"] * n)
+        rows = {r.doc_id: r for r in quality_rules.judge(docs).collect()}
+        assert all(rows[i].kept for i in range(800))
+        verdicts.append([(rows[800 + i].kept, rows[800 + i].distance) for i in range(199)])
+    for fewer, more in zip(verdicts, verdicts[1:]):
+        assert sum(a[0] != b[0] for a, b in zip(fewer, more, strict=True)) <= 4
+        assert np.allclose([a[1] for a in fewer], [b[1] for b in more], rtol=0.15)
+
+
 def test_language_is_learned_and_odd_texts_are_undetermined(spark):
     rng = np.random.default_rng(5)
     words = {"en": "the of and to in is that for it was".split(), "de": "der die und das ist nicht mit ein zu den".split()}
