@@ -177,8 +177,10 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     for step in range(STEPS + LAST_STEPS):
         measured = of_cell(good, cells).select("own", *names, _distance(x).alias("distance"))
         if step < STEPS:
-            core = of_cell(measured, measured.groupBy("own").agg(median("distance", CORE_SHARE).alias("limit"))).where(
-                "distance <= limit")
+            # Distances cost more than writing them, and they are read twice.
+            measured = saved(measured, "distances")
+            limits = saved(measured.groupBy("own").agg(median("distance", CORE_SHARE).alias("limit")), "limits")
+            core = of_cell(measured, limits).where("distance <= limit")
         else:
             core = measured.where(F.col("distance") <= INLIER_DISTANCE)
         core = core.groupBy("own").agg(
