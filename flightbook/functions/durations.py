@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightbook.functions.joins import broadcast_dimension
+
 # Accepted duration text after trimming: hours, minutes, optional seconds,
 # optional fractional part.
 DURATION_PATTERN = r"^([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9]))?(?:\.[0-9]+)?$"
@@ -58,7 +60,7 @@ def route_durations(routes: DataFrame) -> DataFrame:
 def flight_intervals(flights: DataFrame, routes: DataFrame) -> DataFrame:
     """Flights with a readable route duration, as ``[start_ts, end_ts)``."""
     d = route_durations(routes)
-    return (flights.join(F.broadcast(d), ["origin_id", "destination_id"], "inner")
+    return (flights.join(broadcast_dimension(d), ["origin_id", "destination_id"], "inner")
             .withColumn("start_ts", F.col("departure_ts"))
             .withColumn("end_ts", F.col("departure_ts") + F.make_dt_interval(secs=F.col("duration_s")))
             .withColumn("is_long", F.col("duration_s") > LONG_HAUL_SECONDS))

@@ -93,7 +93,7 @@ class BookingStream:
         if final or newest is None:
             now, carry = pending, pending.limit(0)
         else:
-            cut = F.col("received_ts") <= F.lit(newest - self.lateness)
+            cut = F.col("received_ts") < F.lit(newest - self.lateness)
             now, carry = pending.where(cut), pending.where(~cut)
         if now.limit(1).count() == 0 and not batches:
             return
