@@ -96,29 +96,29 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         *own, "__words.*", "n_symbols", "n_dup_lines", "n_capitals", "n_marks")
 
 
-def _inverse(matrix: Column) -> Column:
-    """Inverse of a positive-definite matrix, an array by rows, by sweeping one pivot after another."""
-    cell = lambda m, i, j: F.get(m, (i * SIZE + j).cast("int"))
+def _with_distance(rows: DataFrame) -> DataFrame:
+    """Add the squared Mahalanobis ``distance`` from the cell's centre, and the ``determinant`` of the matrix behind it.
 
-    def sweep(m: Column, k: Column) -> Column:
-        def new(x: Column, at: Column) -> Column:
-            i, j = F.floor(at / SIZE), at % SIZE
-            pivot = cell(m, k, k)
-            return (F.when((i == k) & (j == k), -1 / pivot).when((i == k) | (j == k), x / pivot)
-                    .otherwise(x - cell(m, i, k) * cell(m, k, j) / pivot))
-        return F.transform(m, new)
-
-    return F.transform(F.aggregate(F.sequence(F.lit(0), F.lit(SIZE - 1)), matrix, sweep), lambda x: -x)
-
-
-def _distance(x: list[Column]) -> Column:
-    """Squared Mahalanobis distance from the cell's centre, by its covariance and the text's own counting noise."""
-    gap = [x[i] - F.col("centre")[i] for i in range(SIZE)]
-    noise = [F.expr(e) for _, e in PARTS.values()]
-    matrix = F.array(*(F.col("covariance")[i * SIZE + j] + (noise[i] if i == j else F.lit(0.0))
-                       for i in range(SIZE) for j in range(SIZE)))
-    return let(F.array(*gap), lambda g: let(_inverse(matrix), lambda m: sum(
-        (g[i] * g[j] * m[i * SIZE + j] for i in range(SIZE) for j in range(SIZE)), F.lit(0.0))))
+    The matrix is the cell's covariance and the text's own counting noise.  It is eliminated part by part, each in
+    projections of their own, so every number is computed once and in compiled code.  A row without parts has no distance.
+    """
+    own, results = [c for c in rows.columns if c not in ESTIMATES], ["distance", "determinant"]
+    cell, gap = (lambda i, j: F.col(f"c{i}{j}")), (lambda i: F.col(f"m{i}"))
+    noise = [F.when(F.col(c).isNotNull(), F.expr(e)) for c, (_, e) in PARTS.items()]
+    rows = rows.select(
+        *own, F.lit(0.0).alias("distance"), F.lit(1.0).alias("determinant"),
+        *((F.col(c) - gap(i)).alias(f"m{i}") for i, c in enumerate(PARTS)),
+        *((cell(i, j) + noise[i] if i == j else cell(i, j)).alias(f"c{i}{j}") for i, j in UPPER))
+    for k in range(SIZE):
+        left, rest = range(k + 1, SIZE), [(i, j) for i, j in UPPER if i > k]
+        kept = [*own, *(f"m{i}" for i in left), *(f"c{i}{j}" for i, j in rest)]
+        rows = rows.select(*kept, *results, gap(k), *(cell(k, j) for j in range(k, SIZE)), (1 / cell(k, k)).alias("__share"))
+        rows = rows.select(
+            *own, (F.col("distance") + gap(k) * gap(k) * F.col("__share")).alias("distance"),
+            (F.col("determinant") * cell(k, k)).alias("determinant"),
+            *((gap(i) - gap(k) * cell(k, i) * F.col("__share")).alias(f"m{i}") for i in left),
+            *((cell(i, j) - cell(k, i) * cell(k, j) * F.col("__share")).alias(f"c{i}{j}") for i, j in rest))
+    return rows
 
 
 def _blended(cells: DataFrame, columns: list[str]) -> DataFrame:
@@ -136,15 +136,17 @@ def _blended(cells: DataFrame, columns: list[str]) -> DataFrame:
 
 
 # Means of the parts and of their products, which both may be blended.
-MOMENTS = [f"m{i}" for i in range(SIZE)] + [f"s{i}{j}" for i in range(SIZE) for j in range(i, SIZE)]
+UPPER = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
+MOMENTS = [f"m{i}" for i in range(SIZE)] + [f"s{i}{j}" for i, j in UPPER]
+# Centre and covariance.
+ESTIMATES = [f"m{i}" for i in range(SIZE)] + [f"c{i}{j}" for i, j in UPPER]
 
 
 def _estimates(cells: DataFrame) -> DataFrame:
     """Centre and covariance of each cell from its MOMENTS."""
-    blended = _blended(cells, MOMENTS)
-    covariance = [F.col(f"s{min(i, j)}{max(i, j)}") - F.col(f"m{i}") * F.col(f"m{j}") for i in range(SIZE) for j in range(SIZE)]
-    return saved(blended.select("own", F.array(*(F.col(f"m{i}") for i in range(SIZE))).alias("centre"),
-                                F.array(*covariance).alias("covariance")), "cells")
+    blended = _blended(saved(cells, "moments"), MOMENTS)
+    covariance = [(F.col(f"s{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")).alias(f"c{i}{j}") for i, j in UPPER]
+    return saved(blended.select("own", *MOMENTS[:SIZE], *covariance), "cells")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -160,10 +162,10 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
                        .alias("own"), F.xxhash64(F.lit(2), F.coalesce(lang_col, F.lit("\0"))).alias("pool"))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rows = saved(text_statistics(rows).withColumn("base_failed", failed), "text-statistics")
+    rows = saved(text_statistics(rows).withColumn("base_failed", failed).select(
+        "*", *(F.when(~F.col("base_failed"), F.expr(x)).alias(c) for c, (x, _) in PARTS.items())), "text-statistics")
     names = list(PARTS)
-    good = saved(rows.where("not base_failed").select("own", "pool", "n_words", "word_chars", *(
-        F.expr(x).alias(c) for c, (x, _) in PARTS.items())), "text-vectors")
+    good = rows.where("not base_failed").select("own", "pool", "n_words", "word_chars", *names)
     x = [F.col(c) for c in names]
     of_cell = lambda df, cells: df.join(broadcast_dimension(cells, MAX_BROADCAST_CELLS), "own")
     median = lambda c, q=0.5: F.percentile_approx(c, q, 1000)
@@ -175,31 +177,31 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         "own", "pool", "n", *(x[i][1].alias(f"m{i}") for i in range(SIZE)),
         *((x[i][1] * x[j][1] + (spread(i) if i == j else 0)).alias(f"s{i}{j}") for i in range(SIZE) for j in range(i, SIZE))))
     for step in range(STEPS + LAST_STEPS):
-        measured = of_cell(good, cells).select("own", *names, _distance(x).alias("distance"))
+        measured = _with_distance(of_cell(good, cells))
         if step < STEPS:
-            # Distances cost more than writing them, and they are read twice.
-            measured = saved(measured, "distances")
             limits = saved(measured.groupBy("own").agg(median("distance", CORE_SHARE).alias("limit")), "limits")
-            core = of_cell(measured, limits).where("distance <= limit")
-        else:
-            core = measured.where(F.col("distance") <= INLIER_DISTANCE)
-        core = core.groupBy("own").agg(
-            F.count("*").alias("n"), *(F.avg(x[i]).alias(f"m{i}") for i in range(SIZE)),
-            *(F.avg(x[i] * x[j]).alias(f"s{i}{j}") for i in range(SIZE) for j in range(i, SIZE)))
+            measured = of_cell(measured, limits)
+        limit = F.col("limit") if step < STEPS else F.lit(INLIER_DISTANCE)
+        # The core's means are conditional: a filter would be moved below the elimination, with all its terms written out.
+        measured = measured.select("own", *names, (F.col("distance") <= limit).alias("inside"))
+        inside = lambda value: F.avg(F.when(F.col("inside"), value))
+        core = measured.groupBy("own").agg(
+            F.count_if("inside").alias("n"), *(inside(x[i]).alias(f"m{i}") for i in range(SIZE)),
+            *(inside(x[i] * x[j]).alias(f"s{i}{j}") for i, j in UPPER))
         # A cell without any inlier takes over its language's estimates.
         cells = _estimates(start.select("own", "pool").join(core, "own", "left").fillna(0, ["n", *MOMENTS]))
     # A part with one value in the middle half of a cell adds nothing to the median distance.
     varying = sum((F.when(c[2] > c[0], 1.0).otherwise(0.0) for c in x), F.lit(0.0))
-    reached = of_cell(good, cells).groupBy("own").agg(median(_distance(x)).alias("median"))
+    reached = _with_distance(of_cell(good, cells)).groupBy("own").agg(median("distance").alias("median"))
     reached = _blended(start.select("own", "pool", "n", varying.alias("varying")).join(reached, "own"), ["varying", "median"])
     low = F.floor("varying").cast("int")
     medians = F.array(*map(F.lit, (*MEDIANS, MEDIANS[-1])))
     expected = medians[low] + (F.col("varying") - low) * (medians[low + 1] - medians[low])
     scale = F.when((expected > 0) & (F.col("median") > 0), F.least(expected / F.col("median"), F.lit(MAX_SCALE))).otherwise(1.0)
     cells = saved(cells.join(reached.select("own", scale.alias("scale")), "own"), "cells")
-    distance = F.when(~F.col("base_failed"), _distance([F.expr(e) for e, _ in PARTS.values()]) * F.col("scale"))
-    return (rows.join(broadcast_dimension(cells, MAX_BROADCAST_CELLS), "own", "left")
-            .withColumn("distance", distance)
-            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    "distance", "kept"))
+    judged = (_with_distance(rows.join(broadcast_dimension(cells, MAX_BROADCAST_CELLS), "own", "left"))
+              .withColumn("distance", F.col("distance") * F.col("scale"))
+              .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)))
+    # Saved, so that a caller's filter stays above the elimination too.
+    return saved(judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                               "base_failed", "distance", "kept"), "verdicts")
