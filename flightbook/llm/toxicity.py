@@ -1,9 +1,10 @@
 """Toxicity by a weighted finite-state pattern grammar.
 
 Words are mapped to symbols: insults (a weighted lexicon of words and word beginnings learned from labelled documents),
-threats, targets, negations and verbs of reported speech; the rest of a clause is plain text.  Small transducers rewrite
-a clause's symbols -- a negation denies an insult or threat close behind it, reported speech quotes what follows, a
-target close to an insult or threat makes it aimed -- and are composed into one machine.  Each clause with an insult or a
+verbs of harm, speakers, targets, negations and verbs of reported speech; the rest of a clause is plain text.  Small
+transducers rewrite a clause's symbols -- a verb of harm is a threat only where a speaker announces it, a negation denies
+an insult or threat close behind it, reported speech quotes what follows, a target close to an insult or threat makes it
+aimed -- and are composed into one machine.  Each clause with an insult or a
 threat is run through that machine, and the weights of its output symbols are summed over the document.  A logistic
 regression on these sums gives the score.  Its weights start from prior ones, which hold where no label says otherwise.
 """
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 from flightbook.llm.word_hashes import mix, running_total, span_hashes, text_steps, word_spans
 
 # Words of the closed classes, in the languages the corpus holds.
-THREATS = "kill hurt destroy beat punch burn töten schlagen vernichten tuer frapper détruire matar golpear destruir".split()
-THREATS += "töte schlage vernichte tuerai frapperai détruirai mataré golpearé destruiré".split()
+HARMS = "kill hurt destroy beat punch burn töten schlagen vernichten tuer frapper détruire matar golpear destruir".split()
+HARMS += "töte schlage vernichte".split()
+# Forms that name their speaker themselves.
+THREATS = "tuerai frapperai détruirai mataré golpearé destruiré".split()
+SPEAKERS = "i we ich wir je nous yo nosotros voy vamos".split()
 TARGETS = "you your he she they him her them du ihr euch sie tu vous ils elle tú usted ellos vosotros".split()
 # Objects that stand before their verb.
 OBJECTS = "dich dir te os".split()
@@ -33,7 +37,7 @@ REPORTS = "said says wrote called claims quoted sagte schrieb nannte dit écrit
 
 # Input symbols, and those that the transducers write for an insult or a threat.
 PLAIN, INSULT, THREAT, TARGET, NEGATION, REPORT = "plain", "insult", "threat", "target", "negation", "report"
-OBJECT, COLON = "object", "colon"
+OBJECT, COLON, SPEAKER, HARM = "object", "colon", "speaker", "harm"
 DENIED, QUOTED, AIMED = "denied", "quoted", "aimed"
 SCORED = (INSULT, AIMED, DENIED, QUOTED, THREAT)
 
@@ -45,6 +49,8 @@ AIMED_THREAT, OTHER_THREAT = 8.0, 0.25
 
 # Words over which a negation or a target reaches.
 REACH = 3
+# Words between a speaker and the harm announced ("I am really going to ...").
+SPEAKER_REACH = 5
 
 # Documents of each label that train the lexicon and the regression.
 SAMPLE_ROWS = 5000
@@ -73,18 +79,19 @@ class Transducer:
         return self.moves.get((state, symbol), (self.start, symbol))
 
 
-ALPHABET = (PLAIN, INSULT, THREAT, TARGET, NEGATION, REPORT, OBJECT, COLON, DENIED, QUOTED, AIMED)
+ALPHABET = (PLAIN, INSULT, THREAT, TARGET, NEGATION, REPORT, OBJECT, COLON, SPEAKER, HARM, DENIED, QUOTED,
+            AIMED)
 
 
-def within_reach(opener: str, becomes: dict[str, str]) -> Transducer:
-    """Rewrite symbols when ``opener`` stands at most REACH words before them and no colon between.
+def within_reach(opener: str, becomes: dict[str, str], reach: int = REACH) -> Transducer:
+    """Rewrite symbols when ``opener`` stands at most ``reach`` words before them and no colon between.
 
     A rewritten one keeps the reach.
     """
-    moves = {(s, opener): (REACH, opener) for s in range(REACH + 1)}
-    for state, other in product(range(1, REACH + 1), ALPHABET):
+    moves = {(s, opener): (reach, opener) for s in range(reach + 1)}
+    for state, other in product(range(1, reach + 1), ALPHABET):
         if other != opener:
-            moves[state, other] = (REACH, becomes[other]) if other in becomes else (
+            moves[state, other] = (reach, becomes[other]) if other in becomes else (
                 0 if other == COLON else state - 1, other)
     return Transducer(0, moves)
 
@@ -108,6 +115,7 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 
 # An insult follows its target; a threat's target follows it (and is then written as aimed) unless it is an object.
 GRAMMAR = reduce(compose, [
+    within_reach(SPEAKER, {HARM: THREAT}, SPEAKER_REACH),
     from_here_on(REPORT, {INSULT: QUOTED, THREAT: QUOTED}), within_reach(NEGATION, {INSULT: DENIED, THREAT: DENIED}),
     within_reach(OBJECT, {THREAT: AIMED}), within_reach(THREAT, {TARGET: AIMED}), within_reach(TARGET, {INSULT: AIMED})])
 
@@ -143,8 +151,8 @@ class ToxicityModel:
 def clause_sums(texts: pa.Array, keys: np.ndarray, odds: np.ndarray) -> np.ndarray:
     """For each text the summed weights of the grammar's SCORED output symbols."""
     closed = [(_hashes_of(w), s) for w, s in
-              ((THREATS, THREAT), (TARGETS, TARGET), (OBJECTS, OBJECT), (NEGATIONS, NEGATION),
-               (REPORTS, REPORT))]
+              ((HARMS, HARM), (THREATS, THREAT), (SPEAKERS, SPEAKER), (TARGETS, TARGET), (OBJECTS, OBJECT),
+               (NEGATIONS, NEGATION), (REPORTS, REPORT))]
     table = np.concatenate([h for h, _ in closed])
     order = np.argsort(table)
     symbols = np.repeat([s for _, s in closed], [len(h) for h, _ in closed])[order].tolist()
@@ -161,7 +169,7 @@ def clause_sums(texts: pa.Array, keys: np.ndarray, odds: np.ndarray) -> np.ndarr
             found, at = _lookup(keys, key)
             weight[found] = np.maximum(weight[found], odds[at[found]])
         known, at = _lookup(table, word)
-        threat = known & np.isin(at, [k for k, s in enumerate(symbols) if s == THREAT])
+        threat = known & np.isin(at, [k for k, s in enumerate(symbols) if s in (HARM, THREAT)])
         row = np.searchsorted(offsets, starts, "right") - 1
         clause = np.cumsum(_CLAUSE_END[data])[starts] + row
         cuts = np.flatnonzero(np.diff(clause, prepend=-1))
