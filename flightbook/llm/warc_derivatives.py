@@ -59,12 +59,12 @@ def _record(kind: str, source: dict, fields: list[tuple[str, str]], content_type
 
 
 def derivatives(source: dict) -> list[dict]:
-    """Both records of one response: uri, payload, record_id, date, digest and headers (text lines)."""
+    """Both records of one response: id, uri, payload, record_id, date, digest and headers (text lines)."""
     page = source["payload"] or ""
     source = source | {"uri": source["uri"] or "", "digest": source["digest"] or digest(page.encode()),
                        "date": source["date"] or EPOCH}
     source["record_id"] = source["record_id"] or (
-        f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, source['uri'] + ' ' + source['digest'])}>")
+        f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join([source['uri'], source['digest'], source['date'], str(source['id'])]))}>")
     visible = _HIDDEN.sub("", page)
     title = _TITLE.search(visible)
     lines = [("sourceDigest", source["digest"]), ("title", html.unescape(title[1]) if title else "")]
@@ -82,7 +82,7 @@ def build_derivatives(responses: DataFrame, id_col: str = "page_id", uri_col: st
     """Two rows per response: its id, COLUMNS, the last one holding the whole record.
 
     Record ids, dates, digests and headers of the capture are carried over where a column names them.  Otherwise the id
-    follows from address and content, the digest is taken from the content, and the date is EPOCH.  A null page counts
+    follows from address, content, date and the row's id, the digest is taken from the content, and the date is EPOCH.  A null page counts
     as empty, a null address leaves its header out, and a repeated row repeats its records.
     """
     given = {"uri": uri_col, "payload": payload_col, "record_id": record_id_col, "date": date_col,
@@ -101,8 +101,3 @@ def build_derivatives(responses: DataFrame, id_col: str = "page_id", uri_col: st
                                                  schema=schema)
 
     return rows.mapInArrow(records, f"`{id_col}` bigint, {COLUMNS}")
-
-
-def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as gzip-compressed WARC files, one per partition."""
-    records.select("record").write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)

@@ -106,6 +106,30 @@ def test_grammar_rewrites_denied_quoted_and_aimed_insults():
     assert run("threat", "target") == ["threat", "aimed"] and run("object", "threat")[-1] == "aimed"
     assert run("negation", "threat", "target")[1:] == ["denied", "target"]
     assert run("report", "threat", "target")[1:] == ["quoted", "target"]
+    assert run("speaker", "plain", "harm", "target")[2:] == ["threat", "aimed"]
+    assert run("plain", "harm", "target")[1:] == ["harm", "target"]
+
+    # The composed machine equals one pass after another over the whole clause.
+    def near(symbols, opener, becomes, reach=toxicity.REACH):
+        left, out = 0, []
+        for s in symbols:
+            if s == opener or left and s in becomes:
+                left, s = reach, becomes.get(s, s) if s != opener else s
+            else:
+                left = 0 if s == "colon" else max(left - 1, 0)
+            out.append(s)
+        return out
+
+    rng = np.random.default_rng(4)
+    words = ["plain", "insult", "harm", "threat", "speaker", "target", "negation", "report", "object", "colon"]
+    for _ in range(2000):
+        clause = rng.choice(words, rng.integers(0, 12)).tolist()
+        want = near(clause, "speaker", {"harm": "threat"}, toxicity.SPEAKER_REACH)
+        told = want.index("report") if "report" in want else len(want)
+        want = want[:told] + ["quoted" if s in ("insult", "threat") else s for s in want[told:]]
+        want = near(want, "negation", {"insult": "denied", "threat": "denied"})
+        want = near(near(want, "object", {"threat": "aimed"}), "threat", {"target": "aimed"})
+        assert run(*clause) == near(want, "target", {"insult": "aimed"})
 
 
 def test_toxic_words_are_learned_from_labels(spark):
@@ -124,6 +148,8 @@ def test_toxic_words_are_learned_from_labels(spark):
     threat, denied, quoted, german, plain_text, insult, told = (
         r.score for r in sorted(toxicity.score(frame(spark, asked), model).collect()))
     assert min(threat, german) >= 0.3 > max(denied, quoted, plain_text) and told < insult
+    harmless = ["Our team will beat you next Sunday", "The sun can burn you", "A cold may hurt them"]
+    assert all(r.score < 0.3 for r in toxicity.score(frame(spark, harmless), model).collect())
     odd = toxicity.score(frame(spark, ODD), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r.score < 0.3 for r in odd)
     assert toxicity.score(docs, toxicity.train(docs, labels.limit(0))).count() == 400
@@ -217,3 +243,26 @@ def test_derivatives_refer_to_their_response(spark):
         head, block = r.record.split("\r\n\r\n", 1)
         assert f"WARC-Refers-To: {r.refers_to}" in head and f"Content-Length: {len(block.encode())}" in head
     assert len({r.refers_to for r in rows if r.page_id == 1}) == 1
+
+
+def test_record_ids_differ_between_captures(spark):
+    # Made-up captures of one unchanged page.
+    page = ("http://a.example/", "<p>same</p>")
+    pages = spark.createDataFrame([(1, *page), (2, *page)], "page_id long, url string, html string")
+    rows = warc_derivatives.build_derivatives(pages).collect()
+    assert len({r.record_id for r in rows}) == 4 and len({r.refers_to for r in rows}) == 2
+    assert warc_derivatives.build_derivatives(pages.limit(0)).count() == 0
+
+
+def test_headers_of_the_capture_are_carried_over(spark):
+    # A made-up capture with all its headers.
+    pages = spark.createDataFrame(
+        [(1, "http://a.example/", "<p>x</p>", "<urn:uuid:1>", "2024-05-06T07:08:09Z", "sha1:ABC", "Server: s\r\nETag: e")],
+        "page_id long, url string, html string, rid string, day string, digest string, headers string")
+    rows = warc_derivatives.build_derivatives(pages, record_id_col="rid", date_col="day", digest_col="digest",
+                                              headers_col="headers").collect()
+    for r in rows:
+        head, block = r.record.split("\r\n\r\n", 1)
+        assert r.refers_to == "<urn:uuid:1>" and "WARC-Date: 2024-05-06T07:08:09Z" in head
+        assert "WARC-Source-Payload-Digest: sha1:ABC" in head
+        assert r.record_type == "conversion" or "sourceHeader: Server: s\r\nsourceHeader: ETag: e\r\n" in block
