@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightbook.operators import transitions as tr
-from flightbook.session import fresh_folder
+from flightbook.session import fresh_folder, path_exists
 from flightbook.sources.snapshot import load_snapshot, write_snapshot
 
 
@@ -22,10 +22,15 @@ def _publish(spark: SparkSession, tables: dict[str, DataFrame], purpose: str) ->
 
 
 def process_booking_feed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Apply all booking and cancellation requests in arrival order; publish outcomes and the new tables."""
+    """Apply all booking and cancellation requests in arrival order; publish outcomes and the new tables.
+
+    An ``out_root`` that is already published isn't computed again.
+    """
+    out = out_root or fresh_folder(spark, "feed")
+    if path_exists(spark, out):
+        return spark.read.parquet(f"{out}/outcomes.parquet")
     t = load_snapshot(spark, root)
     res = tr.apply_feed(t.booking_requests, t.flights, t.seats, t.bookings, t.booked_seats, t.registered_clients)
-    out = out_root or fresh_folder(spark, "feed")
     write_snapshot(spark, {"outcomes": res.outcomes, "bookings": res.bookings, "booked_seats": res.booked_seats}, out)
     res.release()
     return spark.read.parquet(f"{out}/outcomes.parquet")

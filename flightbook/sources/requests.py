@@ -7,12 +7,14 @@ requests that cannot be processed are quarantined with a reason.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightbook.functions.durations import strip_ws
 from flightbook.functions.text import clean_label
-from flightbook.session import fresh_folder
+from flightbook.session import fresh_folder, path_exists, rename_path
 from flightbook.sources.snapshot import read_table
 
 REQUEST_KINDS = ("book", "cancel")
@@ -50,18 +52,17 @@ INGEST_COLUMNS = ["request_id", "received_ts", "kind", "email", "customer_type",
 def ingest_booking_requests(spark: SparkSession, log_root: str, out_root: str | None = None) -> DataFrame:
     """Read, de-duplicate, normalize and split the request log; write clean and quarantined requests.
 
-    Both parts are written below ``out_root`` (a fresh folder by default)
-    and the written tables are read back, so the result reflects exactly
-    what was persisted.
+    Both parts are written in one pass, partitioned by ``quarantined``, and published as ``out_root`` (a fresh folder by
+    default) by one rename, so a stopped job can simply run again.  A published folder is read as it is.  The result
+    comes from the written table, so it reflects exactly what was persisted.
     """
     out_root = out_root or fresh_folder(spark, "ingest")
-    norm = normalize_requests(read_table(spark, log_root, "booking_requests"))
-    norm.where(~F.col("quarantined")).drop("reason", "quarantined").write.parquet(f"{out_root}/clean")
-    norm.where(F.col("quarantined")).write.parquet(f"{out_root}/quarantined")
-    clean = (spark.read.parquet(f"{out_root}/clean")
-             .withColumn("quarantined", F.lit(False)).withColumn("reason", F.lit(None).cast("string")))
-    bad = spark.read.parquet(f"{out_root}/quarantined")
-    return clean.select(*INGEST_COLUMNS).unionByName(bad.select(*INGEST_COLUMNS))
+    requests = normalize_requests(read_table(spark, log_root, "booking_requests"))
+    if not path_exists(spark, out_root):
+        staging = f"{out_root.rstrip('/')}.incomplete-{uuid.uuid4().hex}"
+        requests.write.partitionBy("quarantined").parquet(staging)
+        rename_path(spark, staging, out_root)
+    return spark.read.schema(requests.schema).parquet(out_root).select(*INGEST_COLUMNS)
 
 
 INGEST_BOOKING_REQUESTS_SQL = r"""

@@ -8,6 +8,7 @@ fails the load before any job runs.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -113,22 +114,22 @@ def table_inventory(snapshot: Snapshot) -> DataFrame:
     return _union_all(parts)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 # Independent writes submitted at once; Spark schedules their tasks side by side.
 PARALLEL_WRITES = 8
 
 
-def write_tables(items: list[tuple[DataFrame, str]], mode: str = "errorifexists") -> None:
+def write_tables(items: list[tuple[DataFrame, str]], mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     """Write several DataFrames as concurrent Spark jobs (small tables no longer wait for each other)."""
     if len(items) <= 1:
         for df, path in items:
-            write_table(df, path, mode)
+            write_table(df, path, mode, partition_by)
         return
     with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(items))) as pool:
-        for f in [pool.submit(write_table, df, path, mode) for df, path in items]:
+        for f in [pool.submit(write_table, df, path, mode, partition_by) for df, path in items]:
             f.result()
 
 

@@ -3,7 +3,7 @@ import pytest
 from comparisons import assert_same_rows, data_dir, duck
 from flightbook.operators import quarantine
 from flightbook.plans import jobs
-from flightbook.sources import snapshot
+from flightbook.sources import requests, snapshot
 from flightbook.sources.snapshot import SnapshotError, load_snapshot, read_table
 
 CASES = [
@@ -63,5 +63,15 @@ def test_quarantine_writes_every_row_once(spark, tmp_path):
     counts = {r.table_name: r for r in quarantine.quarantine_bad_rows(spark, tables, out).collect()}
     for name, df in tables.items():
         assert counts[name].input_rows == df.count()
-    bad = spark.read.parquet(out + "/quarantined/crew_assignments.parquet")
-    assert bad.where("array_contains(broken_rules, 'pk')").count() > 0
+    crew = spark.read.parquet(out + "/crew_assignments.parquet")
+    assert crew.where("quarantined and array_contains(broken_rules, 'pk')").count() > 0
+    assert crew.where("quarantined = (size(broken_rules) = 0)").count() == 0
+    again = {r.table_name: r for r in quarantine.quarantine_bad_rows(spark, tables, out).collect()}
+    assert again == counts
+
+
+def test_ingestion_can_run_again(spark, tmp_path):
+    out = str(tmp_path / "requests")
+    first, again = (requests.ingest_booking_requests(spark, data_dir("odd"), out) for _ in range(2))
+    assert first.count() == again.count() == first.select("request_id").distinct().count()
+    assert first.where("quarantined = (reason is null)").count() == 0
