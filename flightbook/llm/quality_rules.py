@@ -2,8 +2,8 @@
 
 Every document gets counts over its whole text and, from them, a vector of transformed shares.  For each cell (language
 and source) the minimum-covariance-determinant method estimates centre and covariance from the three quarters of its
-documents that lie closest together: it starts from medians, and each concentration step keeps the closest documents
-and estimates again.  Two last steps estimate from all documents that aren't outliers by then, so that habits of a
+documents that lie closest together: it starts from each part's quartiles, and each concentration step keeps the closest
+documents and estimates again.  After a few steps only the start with the smallest determinant goes on.  Two last steps estimate from all documents that aren't outliers by then, so that habits of a
 minority count as well.  A cell's estimates are blended with its language's, and these with those of all documents, by
 weights that grow smoothly with the documents behind them.  A document's distance allows for the counting noise of its own
 length besides the estimated covariance: the shares of a short text scatter more.  Documents beyond a quantile of
@@ -41,6 +41,7 @@ SIZE = len(PARTS)
 # Share of a cell's documents that its first estimates rest on, concentration steps, and steps over all but outliers.
 CORE_SHARE = 0.75
 STEPS = 4
+STEPS_OF_ALL_STARTS = 2
 LAST_STEPS = 2
 # With this many documents a cell's own estimates weigh as much as its language's, and a language's as much as all.
 BLEND_ROWS = 200
@@ -122,17 +123,17 @@ def _with_distance(rows: DataFrame) -> DataFrame:
 
 
 def _blended(cells: DataFrame, columns: list[str]) -> DataFrame:
-    """The cells (own, pool, n documents) with each column's mean drawn to its language's, and that to the mean of all."""
-    # One row for the whole table; the window holds a row per source of a language.
-    total = cells.agg(F.sum("n").alias("n"), *(F.sum(F.col("n") * F.col(c)).alias(c) for c in columns)).first()
-    language = Window.partitionBy("pool")
+    """The cells (own, pool, begin, n documents) with each column's mean drawn to its language's, and that to the mean of all."""
+    # One row for each beginning; the window holds a row per source of a language.
+    total = cells.groupBy("begin").agg(F.sum("n").alias("__n"), *(F.sum(F.col("n") * F.col(c)).alias(f"__{c}") for c in columns))
+    language = Window.partitionBy("pool", "begin")
 
     def mean(c: str) -> Column:
-        everywhere = F.lit(total[c] / total["n"] if total["n"] else None).cast("double")
+        everywhere = F.when(F.col("__n") > 0, F.col(f"__{c}") / F.col("__n"))
         pooled = ((F.sum(F.col("n") * F.col(c)).over(language) + BLEND_ROWS * everywhere)
                   / (F.sum("n").over(language) + BLEND_ROWS))
         return (F.col("n") * F.col(c) + BLEND_ROWS * pooled) / (F.col("n") + BLEND_ROWS)
-    return cells.select("own", "pool", "n", *(mean(c).alias(c) for c in columns))
+    return cells.join(F.broadcast(total), "begin").select("own", "pool", "begin", *(mean(c).alias(c) for c in columns))
 
 
 # Means of the parts and of their products, which both may be blended.
@@ -146,7 +147,15 @@ def _estimates(cells: DataFrame) -> DataFrame:
     """Centre and covariance of each cell from its MOMENTS."""
     blended = _blended(saved(cells, "moments"), MOMENTS)
     covariance = [(F.col(f"s{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")).alias(f"c{i}{j}") for i, j in UPPER]
-    return saved(blended.select("own", *MOMENTS[:SIZE], *covariance), "cells")
+    return saved(blended.select("own", "pool", "begin", *MOMENTS[:SIZE], *covariance), "cells")
+
+
+def _smallest(cells: DataFrame, start: DataFrame) -> DataFrame:
+    """For each cell the estimates with the smallest determinant, at the counting noise of its mean text."""
+    typical = start.select("own", "n_words", "word_chars", *(F.col(c)[1].alias(c) for c in PARTS))
+    measured = _with_distance(cells.withColumn("estimates", F.struct(*ESTIMATES)).join(typical, "own"))
+    best = measured.groupBy("own", "pool").agg(F.min(F.struct("determinant", "begin", "estimates")).alias("best"))
+    return saved(best.select("own", "pool", F.lit(1).alias("begin"), "best.estimates.*"), "cells")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -169,37 +178,43 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     x = [F.col(c) for c in names]
     of_cell = lambda df, cells: df.join(broadcast_dimension(cells, MAX_BROADCAST_CELLS), "own")
     median = lambda c, q=0.5: F.percentile_approx(c, q, 1000)
-    start = saved(good.groupBy("own", "pool").agg(F.count("*").alias("n"), *(
+    start = saved(good.groupBy("own", "pool").agg(F.count("*").alias("n"), F.avg("n_words").alias("n_words"), F.avg(
+        "word_chars").alias("word_chars"), *(
         median(c, [0.25, 0.5, 0.75]).alias(c) for c in names)), "cells")
     # The middle half of a normal variable is 1.349 standard deviations wide.
     spread = lambda i: F.pow((x[i][2] - x[i][0]) / 1.349, 2)
-    cells = _estimates(start.select(
-        "own", "pool", "n", *(x[i][1].alias(f"m{i}") for i in range(SIZE)),
-        *((x[i][1] * x[j][1] + (spread(i) if i == j else 0)).alias(f"s{i}{j}") for i in range(SIZE) for j in range(i, SIZE))))
+    middle = [c[F.col("begin")] for c in x]
+    cells = _estimates(start.withColumn("begin", F.explode(F.array(*map(F.lit, range(3))))).select(
+        "own", "pool", "begin", "n", *(middle[i].alias(f"m{i}") for i in range(SIZE)),
+        *((middle[i] * middle[j] + (spread(i) if i == j else 0)).alias(f"s{i}{j}") for i, j in UPPER)))
+    good = good.drop("pool")
     for step in range(STEPS + LAST_STEPS):
+        if step == STEPS_OF_ALL_STARTS:
+            cells = _smallest(cells, start)
         measured = _with_distance(of_cell(good, cells))
         if step < STEPS:
-            limits = saved(measured.groupBy("own").agg(median("distance", CORE_SHARE).alias("limit")), "limits")
-            measured = of_cell(measured, limits)
+            limits = saved(measured.groupBy("own", "begin").agg(median("distance", CORE_SHARE).alias("limit")), "limits")
+            measured = measured.join(broadcast_dimension(limits, MAX_BROADCAST_CELLS), ["own", "begin"])
         limit = F.col("limit") if step < STEPS else F.lit(INLIER_DISTANCE)
         # The core's means are conditional: a filter would be moved below the elimination, with all its terms written out.
-        measured = measured.select("own", *names, (F.col("distance") <= limit).alias("inside"))
+        measured = measured.select("own", "begin", *names, (F.col("distance") <= limit).alias("inside"))
         inside = lambda value: F.avg(F.when(F.col("inside"), value))
-        core = measured.groupBy("own").agg(
+        core = measured.groupBy("own", "begin").agg(
             F.count_if("inside").alias("n"), *(inside(x[i]).alias(f"m{i}") for i in range(SIZE)),
             *(inside(x[i] * x[j]).alias(f"s{i}{j}") for i, j in UPPER))
         # A cell without any inlier takes over its language's estimates.
-        cells = _estimates(start.select("own", "pool").join(core, "own", "left").fillna(0, ["n", *MOMENTS]))
+        cells = _estimates(cells.select("own", "pool", "begin").join(core, ["own", "begin"], "left").fillna(0, ["n", *MOMENTS]))
     # A part with one value in the middle half of a cell adds nothing to the median distance.
     varying = sum((F.when(c[2] > c[0], 1.0).otherwise(0.0) for c in x), F.lit(0.0))
     reached = _with_distance(of_cell(good, cells)).groupBy("own").agg(median("distance").alias("median"))
-    reached = _blended(start.select("own", "pool", "n", varying.alias("varying")).join(reached, "own"), ["varying", "median"])
+    reached = _blended(start.select("own", "pool", F.lit(1).alias("begin"), "n", varying.alias("varying"))
+                       .join(reached, "own"), ["varying", "median"])
     low = F.floor("varying").cast("int")
     medians = F.array(*map(F.lit, (*MEDIANS, MEDIANS[-1])))
     expected = medians[low] + (F.col("varying") - low) * (medians[low + 1] - medians[low])
     scale = F.when((expected > 0) & (F.col("median") > 0), F.least(expected / F.col("median"), F.lit(MAX_SCALE))).otherwise(1.0)
     cells = saved(cells.join(reached.select("own", scale.alias("scale")), "own"), "cells")
-    judged = (_with_distance(rows.join(broadcast_dimension(cells, MAX_BROADCAST_CELLS), "own", "left"))
+    judged = (_with_distance(rows.join(broadcast_dimension(cells.drop("pool"), MAX_BROADCAST_CELLS), "own", "left"))
               .withColumn("distance", F.col("distance") * F.col("scale"))
               .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)))
     # Saved, so that a caller's filter stays above the elimination too.

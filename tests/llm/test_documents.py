@@ -31,6 +31,22 @@ def test_text_statistics_equal_a_plain_count(spark):
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_distances_and_determinants_equal_numpy(spark):
+    rng = np.random.default_rng(6)
+    parts, rows, want = list(quality_rules.PARTS), [], []
+    for i in range(20):
+        n_words, word_chars = 60 + 10 * i, 300 + 70 * i
+        values, centre, factor = rng.random(5), rng.random(5), rng.random((5, 5))
+        covariance = factor @ factor.T
+        noise = [0.25 / n_words, 1 / word_chars, 3 / n_words, 0.25 / word_chars, 1 / word_chars]
+        matrix, gap = covariance + np.diag(noise), values - centre
+        want.append((gap @ np.linalg.inv(matrix) @ gap, np.linalg.det(matrix)))
+        rows.append([i, n_words, word_chars, *map(float, [*values, *centre, *(covariance[k] for k in quality_rules.UPPER)])])
+    columns = ", ".join(f"{c} double" for c in [*parts, *quality_rules.ESTIMATES])
+    found = quality_rules._with_distance(spark.createDataFrame(rows, f"i int, n_words long, word_chars long, {columns}"))
+    assert np.allclose([(r.distance, r.determinant) for r in found.orderBy("i").collect()], want, rtol=1e-6)
+
+
 def test_quality_keeps_prose_and_rejects_junk(spark):
     rng = np.random.default_rng(3)
     vocabulary = ["".join(rng.choice(list("abcdefghij"), rng.integers(2, 9))) for _ in range(500)]
