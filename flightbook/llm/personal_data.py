@@ -7,7 +7,7 @@ potential, and so do distant ones with equal characters or of like shape; each i
 written a thousand times costs a thousand edges.  Loopy message passing settles all labels together, so one clear mention
 decides the unclear ones.  A candidate that gets a label for certain adds a span.
 
-How neighbours and tied nodes go together is counted in a bounded sample of documents, with the patterns' labels as truth.
+How neighbours and tied nodes go together is counted in all documents, with the patterns' labels as truth.
 The features have fixed weights, as no labels exist for what the patterns miss.
 """
 
@@ -45,8 +45,6 @@ _CUES = {
     "phone": re.compile(r"\b(?:tel|phone|telephone|call|fax|mobile|cell|t.l.phone|telefon\w*|tel.fono|handy|m.vil)\b", re.I)}
 CUE_REACH = 30
 
-# Documents whose patterns estimate the potentials, and message-passing rounds.
-SAMPLE_ROWS = 5000
 ROUNDS = 8
 # Least probability of a label that adds a span.
 CERTAIN = 0.8
@@ -189,12 +187,8 @@ def _rows_with_signs(texts: pa.Array) -> np.ndarray:
     return np.flatnonzero(pc.match_substring_regex(texts, _SIGN).fill_null(False).to_numpy(zero_copy_only=False))
 
 
-def estimate_potentials(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> Potentials:
-    """Count which labels stand side by side and on tied nodes, in about SAMPLE_ROWS documents drawn by hash."""
-    share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < share * (1 << 30)).select(
-        F.col(text_col).alias("text"))
-
+def estimate_potentials(docs: DataFrame, text_col: str = "text") -> Potentials:
+    """Count which labels stand side by side and on tied nodes, in all documents."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 5, 5), np.int64)
         for batch in batches:
@@ -206,7 +200,7 @@ def estimate_potentials(docs: DataFrame, text_col: str = "text", id_col: str = "
         yield pa.record_batch([np.arange(50), counts.ravel()], names=["cell", "n"])
 
     found = np.zeros(50)
-    for cell, n in sample.mapInArrow(rows, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect():
+    for cell, n in docs.select(F.col(text_col).alias("text")).mapInArrow(rows, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect():
         found[cell] = n
     chain, skip = found.reshape(2, 5, 5)
 

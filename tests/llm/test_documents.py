@@ -7,6 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from flightbook.llm import language_id, personal_data, quality_rules, toxicity, warc_derivatives
 
 ODD = [None, "", " \n\t ", "?!", "a", "a b a b a b", "x\ny\nx\n\n x", "word " * 3000]
@@ -282,3 +284,11 @@ def test_headers_of_the_capture_are_carried_over(spark):
         assert r.refers_to == "<urn:uuid:1>" and "WARC-Date: 2024-05-06T07:08:09Z" in head
         assert "WARC-Source-Payload-Digest: sha1:ABC" in head
         assert r.record_type == "conversion" or "sourceHeader: Server: s\r\nsourceHeader: ETag: e\r\n" in block
+
+
+def test_potentials_count_every_document(spark):
+    # Made-up addresses in a few of many documents.
+    few = spark.range(0, 20000, 2500).select(F.col("id").alias("doc_id"), F.lit("a@b.example +1 555 010 0199 a@b.example").alias("text"))
+    many = spark.range(20000).where("id % 2500 > 0").select(F.col("id").alias("doc_id"), F.lit("No. 1").alias("text")).union(few)
+    found, expected = personal_data.estimate_potentials(many), personal_data.estimate_potentials(few)
+    assert (found.chain == expected.chain).all() and (found.skip == expected.skip).all()
