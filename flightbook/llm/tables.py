@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightbook.session import fresh_folder
+from flightbook.session import save_table
 
 # Rows handed to a Python worker at once.  Texts have no length limit, so the batch is kept to a few megabytes.
 BATCH_ROWS = 1000
@@ -19,9 +19,7 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back, which cuts its lineage."""
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return save_table(df, purpose)[0]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
