@@ -47,16 +47,18 @@ FROM x GROUP BY arrival_date
 
 
 def requested_seats(requests: DataFrame) -> DataFrame:
-    """(request, flight, row, column) for every well-formed label of a book request, once per request."""
+    """(request, flight, row, column) for every well-formed label of a book request, once per request.
+
+    A seat named twice is dropped within its request's list, so no table of all requested seats is searched for repeats.
+    """
     r = distinct_requests(requests.where(F.lower(strip_ws(F.col("kind"))) == "book"))
-    labels = r.select("request_id", "flight_id", F.explode(F.col("seats")).alias("label"))
-    lab = clean_label(F.col("label"))
-    return (labels.where(lab.rlike(SEAT_LABEL_PATTERN))
-            .select("request_id", "flight_id",
-                    F.regexp_extract(lab, SEAT_LABEL_PATTERN, 1).try_cast("int").alias("seat_row"),
-                    F.regexp_extract(lab, SEAT_LABEL_PATTERN, 2).alias("seat_col"))
-            .where(F.col("seat_row").isNotNull())
-            .distinct())
+    labels = F.filter(F.transform("seats", clean_label), lambda label: label.rlike(SEAT_LABEL_PATTERN))
+    seats = F.array_distinct(F.transform(labels, lambda label: F.struct(
+        F.regexp_extract(label, SEAT_LABEL_PATTERN, 1).try_cast("int").alias("seat_row"),
+        F.regexp_extract(label, SEAT_LABEL_PATTERN, 2).alias("seat_col"))))
+    return (r.select("request_id", "flight_id", F.explode(seats).alias("seat"))
+            .select("request_id", "flight_id", "seat.seat_row", "seat.seat_col")
+            .where(F.col("seat_row").isNotNull()))
 
 
 def seat_demand(requests: DataFrame) -> DataFrame:
