@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from flightbook.operators.transitions import Kept, prepare_requests
+from flightbook.operators.transitions import Kept, prepare_requests, seat_choice_checks
 from flightbook.session import path_exists
 from flightbook.sources.schemas import SCHEMAS
 
@@ -27,3 +27,24 @@ def test_requests_are_put_in_order_without_what_no_step_needs(spark):
     assert folders and all(path_exists(spark, path) for path in folders)
     kept.release()
     assert not any(path_exists(spark, path) for path in folders)
+
+
+def test_seat_choices_are_judged_on_one_row_a_request(spark):
+    frame = lambda name, rows: spark.createDataFrame(
+        [tuple(r.get(c) for c in SCHEMAS[name].names) for r in rows], SCHEMAS[name])
+    flights = frame("flights", [{"flight_id": 1, "plane_id": 1, "status": " Active", "economy_price": 10.0, "business_price": 30.0}])
+    seats = frame("seats", [{"plane_id": 1, "seat_row": n, "seat_col": "A", "seat_class": c}
+                            for n, c in ((1, "Business"), (2, "Economy"), (3, "Economy"))])
+    bookings = frame("bookings", [{"booking_id": b, "flight_id": 1, "status": "active"} for b in (7, 8)])
+    booked = frame("booked_seats", [{"booking_id": b, "plane_id": 1, "seat_row": n, "seat_col": "A", "is_occupied": 1}
+                                    for b, n in ((7, 2), (8, 3))])
+    # Booking 7 is cancelled at number 5: its seat is free for later requests only.
+    releases = spark.createDataFrame([(7, 5)], "booking_id bigint, release_seq bigint")
+    asked = [(1, 4, ["02a"]), (2, 6, ["02a"]), (3, 6, ["3A"]), (4, 6, ["1A"]), (5, 6, ["99999999999A"])]
+    books = spark.createDataFrame([(i, seq, 1, "Economy", 1, labels) for i, seq, labels in asked],
+                                  "request_id bigint, seq bigint, flight_id bigint, seat_class string, quantity int, seats array<string>")
+    found = seat_choice_checks(books, flights, seats, bookings, booked, releases)
+    assert {r.request_id: (r.taken, r.seat_ok) for r in found.collect()} == {
+        1: (True, True), 2: (False, True), 3: (True, True), 4: (False, False), 5: (False, False)}
+    # Requests aren't taken apart into seats, so nothing has to be grouped by request again.
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
