@@ -23,7 +23,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightbook.operators.transitions import apply_feed
+from flightbook.operators.transitions import REQUEST_COLUMNS, apply_feed
 from flightbook.session import fresh_folder, rename_path
 from flightbook.sources.schemas import SCHEMAS
 from flightbook.sources.snapshot import Snapshot, load_snapshot
@@ -32,6 +32,21 @@ from flightbook.streaming.sources import read_table_stream
 log = logging.getLogger(__name__)
 
 
+def changed_rows(bookings: DataFrame, booked: DataFrame, bookings_after: DataFrame, booked_after: DataFrame,
+                 cancelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The booking and seat rows that a settlement added or changed, as they are after it.
+
+    New bookings have larger ids than all before; of the others only those in ``cancelled`` (booking_id) changed, and of
+    their seats those that weren't free already.  So neither table is compared as a whole.
+    """
+    new = F.col("booking_id") > F.lit(bookings.agg(F.max("booking_id")).first()[0] or 0)
+    ids = cancelled.select("booking_id")
+    released = (booked.where(~F.col("is_occupied").eqNullSafe(0)).join(ids, "booking_id", "left_semi")
+                .withColumn("is_occupied", F.lit(0)))
+    return (bookings_after.where(new).unionByName(bookings_after.where(~new).join(ids, "booking_id", "left_semi")),
+            booked_after.where(new).unionByName(released))
+
+
 class BookingStream:
     """State folders of one continuous feed run (``work`` is a shared, durable folder).
 
@@ -60,7 +75,7 @@ class BookingStream:
 
     # -- the request store
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.work}/store/batch={batch_id:012d}")
+        batch.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.work}/store/batch={batch_id:012d}")
 
     # -- settlement steps
     def last_commit(self) -> dict:
@@ -72,7 +87,9 @@ class BookingStream:
     def state_tables(self, commit: dict) -> tuple[DataFrame, DataFrame]:
         if commit["step"] == 0:
             return self.snapshot.bookings, self.snapshot.booked_seats
-        base = f"{self.work}/state/step={commit['step']:08d}"
+        return self._state(f"{self.work}/state/step={commit['step']:08d}")
+
+    def _state(self, base: str) -> tuple[DataFrame, DataFrame]:
         return (self.spark.read.schema(SCHEMAS["bookings"]).parquet(f"{base}/bookings"),
                 self.spark.read.schema(SCHEMAS["booked_seats"]).parquet(f"{base}/booked_seats"))
 
@@ -105,11 +122,9 @@ class BookingStream:
         res.bookings.write.mode("overwrite").parquet(f"{base}/bookings")
         res.booked_seats.write.mode("overwrite").parquet(f"{base}/booked_seats")
         res.outcomes.write.mode("overwrite").parquet(f"{self.work}/outcomes/step={step:08d}")
-        changed = res.bookings.join(bookings.select("booking_id", "status", "total"),
-                                    ["booking_id", "status", "total"], "left_anti")
-        changed.write.mode("overwrite").parquet(f"{self.work}/changed_bookings/step={step:08d}")
-        res.booked_seats.exceptAll(booked).write.mode("overwrite").parquet(
-            f"{self.work}/changed_seats/step={step:08d}")
+        changed = changed_rows(bookings, booked, *self._state(base), res.cancelled)
+        for name, rows in zip(("changed_bookings", "changed_seats"), changed):
+            rows.write.mode("overwrite").parquet(f"{self.work}/{name}/step={step:08d}")
         carry.write.mode("overwrite").parquet(f"{self.work}/carry/step={step:08d}")
         last_batch = max([int(n[6:]) for n in batches], default=commit["batch"])
         self._commit({"step": step, "batch": last_batch, "newest": newest.isoformat() if newest else None})
@@ -157,7 +172,8 @@ def run_booking_stream(spark: SparkSession, root: str, work: str, max_files_per_
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     # Retransmissions are dropped by the stream's own state, keyed by request id.
-    requests = read_table_stream(spark, root, "booking_requests", max_files_per_trigger).dropDuplicates(["request_id"])
+    requests = (read_table_stream(spark, root, "booking_requests", max_files_per_trigger)
+                .select("kind", *REQUEST_COLUMNS).dropDuplicates(["request_id"]))
     writer = (requests.writeStream
               .foreachBatch(each_batch).option("checkpointLocation", f"{work}/checkpoint"))
     if processing_time:

@@ -43,3 +43,14 @@ def test_stream_restarts_without_loss_or_double_count(spark, tmp_path, folder):
     batch = feed_jobs.process_booking_feed(spark, data_dir(folder))
     assert outcomes.count() == outcomes.select("request_id").distinct().count()
     assert outcomes.exceptAll(batch).count() == 0 and batch.exceptAll(outcomes).count() == 0
+
+
+def test_changed_rows_are_those_added_or_cancelled(spark):
+    # Made-up state: booking 1 is cancelled, 2 stays and has no total, 3 is new.
+    before = spark.createDataFrame([(1, "active", 9.0), (2, "active", None)], "booking_id bigint, status string, total double")
+    after = spark.createDataFrame([(1, "customercancellation", 0.45), (2, "active", None), (3, "active", 5.0)], before.schema)
+    seats = spark.createDataFrame([(1, 1, 1), (1, 2, 0), (2, 3, 1)], "booking_id bigint, seat_row int, is_occupied int")
+    seats_after = spark.createDataFrame([(1, 1, 0), (1, 2, 0), (2, 3, 1), (3, 4, 1)], seats.schema)
+    bookings, booked = booking_stream.changed_rows(before, seats, after, seats_after, spark.createDataFrame([(1,)], "booking_id bigint"))
+    assert sorted(r.booking_id for r in bookings.collect()) == [1, 3]
+    assert sorted(tuple(r) for r in booked.collect()) == [(1, 1, 0), (3, 4, 1)]
