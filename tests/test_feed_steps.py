@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from flightbook.operators.transitions import Kept, prepare_requests, seat_choice_checks
+from flightbook.operators.transitions import Kept, prepare_requests, seat_choice_checks, validate_seat_selections
 from flightbook.session import path_exists
 from flightbook.sources.schemas import SCHEMAS
 
@@ -48,3 +48,10 @@ def test_seat_choices_are_judged_on_one_row_a_request(spark):
         1: (True, True), 2: (False, True), 3: (True, True), 4: (False, False), 5: (False, False)}
     # Requests aren't taken apart into seats, so nothing has to be grouped by request again.
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_validation_deals_requests_out_and_keeps_them_whole(spark):
+    empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in ("flights", "seats", "bookings", "booked_seats")}
+    found = validate_seat_selections(_requests(spark, [(1, datetime(2026, 1, 1)), (1, datetime(2026, 1, 1))]), **empty)
+    assert [tuple(r) for r in found.collect()] == [(1, False, "flight", None)]
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
