@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from flightbook.operators import bookings
 from flightbook.operators.audits import repeated_keys
-from flightbook.operators.bookings import distinct_requests
+from flightbook.operators.bookings import distinct_requests, held_by
 from flightbook.operators.feed import requested_seats, seat_demand
 
 
@@ -43,3 +43,12 @@ def test_seats_named_twice_count_once_without_another_grouping(spark):
     # Copies of requests are found in one grouping, demand is counted in another, each at most in two steps.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 2
+
+
+def test_seat_rows_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(bookings, "ROWS_PER_TASK", 10)
+    seats = spark.range(200).select(F.col("id").alias("booking_id"), F.lit(1).alias("plane_id"), F.lit(1).alias("seat_row"),
+                                    F.lit("A").alias("seat_col"), F.lit(1).alias("is_occupied"))
+    found = held_by(seats, spark.range(200).withColumnRenamed("id", "booking_id"))
+    assert found.count() == 200
+    assert found.rdd.getNumPartitions() == 20
