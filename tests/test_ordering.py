@@ -13,3 +13,9 @@ def test_sequence_numbers_are_consecutive_in_order_with_ties(spark):
     expected = {key: i + 1 for i, key in enumerate(sorted(rows))}
     assert len(got) == len(rows)
     assert {(r.received_ts, r.request_id): r.seq for r in got} == expected
+
+
+def test_rows_are_moved_once_to_be_numbered(spark):
+    plan = sequence_numbers(spark.range(100), ["id"], "n", ranges=7)._jdf.queryExecution().optimizedPlan().toString()
+    # The only window runs over the partitions' sizes.
+    assert plan.count("Window ") == 1
