@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from flightbook.llm import language_id, length_buckets, near_copies, personal_data, quality_rules
 from flightbook.llm.jobs import tokenizer_file
-from flightbook.llm.tables import BATCH_ROWS, read_table, saved
+from flightbook.llm.tables import BATCH_ROWS, passing_tables, read_table, saved
+from flightbook.session import save_table
 
 # Documents whose language is less likely than this are rejected.
 MIN_LANGUAGE_SCORE = 0.5
@@ -26,9 +27,19 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
 
 
-def _kept(rows: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The numbered documents whose number stands in ``numbers``, without it."""
-    return rows.join(numbers, ROW, "left_semi").select(*(c for c in rows.columns if c != ROW))
+def _marks(numbers: DataFrame) -> DataFrame:
+    """A bitmap of the row numbers: one bit a document, in saved pieces (__piece, __bits)."""
+    n = F.col(ROW) + 1  # the bitmap functions count from one
+    return save_table(numbers.groupBy(F.bitmap_bucket_number(n).alias("__piece")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(n)).alias("__bits")), "kept-documents")[0]
+
+
+def _kept(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The numbered documents that are marked, without their number.  The small bitmap meets the texts, which stay in place."""
+    bit = F.bitmap_bit_position(F.col(ROW) + 1)
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("__piece", F.bitmap_bucket_number(F.col(ROW) + 1)).join(marks, "__piece")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*(c for c in rows.columns if c != ROW)))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,16 +62,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def check_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that fail the quality rules."""
     rows = _numbered(docs)
-    return _kept(rows, quality_rules.judge(rows, id_col=ROW).where("kept").select(F.col("doc_id").alias(ROW)))
+    with passing_tables():
+        marks = _marks(quality_rules.judge(rows, id_col=ROW).where("kept").select(F.col("doc_id").alias(ROW)))
+    return _kept(rows, marks)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id, or any if none has an id."""
     rows = _numbered(docs)
-    groups = near_copies.near_copy_groups(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
-    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"))
-    return _kept(rows, first.select(f"first.{ROW}"))
+    with passing_tables():
+        groups = near_copies.near_copy_groups(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+        first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"))
+        marks = _marks(first.select(f"first.{ROW}"))
+    return _kept(rows, marks)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

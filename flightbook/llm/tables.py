@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightbook.session import save_table
+from flightbook.session import remove_own_folder, save_table
 
 # Rows handed to a Python worker at once.  Texts have no length limit, so the batch is kept to a few megabytes.
 BATCH_ROWS = 1000
@@ -17,9 +21,28 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+_passing: ContextVar[list | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Remove the tables that ``saved`` writes inside this block at its end; only what no later step reads belongs here."""
+    own: list[tuple[SparkSession, str]] = []
+    token = _passing.set(own)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for spark, path in own:
+            remove_own_folder(spark, path)
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back, which cuts its lineage."""
-    return save_table(df, purpose)[0]
+    table, path = save_table(df, purpose)
+    if (own := _passing.get()) is not None:
+        own.append((df.sparkSession, path))
+    return table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

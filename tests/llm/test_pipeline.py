@@ -1,6 +1,10 @@
 """Stages of the corpus pipeline on documents without ids, with shared ids and without languages."""
 
+from pathlib import Path
+
 import corpus_pipeline
+from flightbook.llm.tables import saved
+from flightbook.session import checkpoint_root
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -39,3 +43,24 @@ def test_documents_keep_their_own_columns_in_the_language_stage(spark):
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == rows
+
+
+def test_stages_leave_only_what_their_result_reads(spark):
+    docs = frame(spark, [(i, prose("one" if i % 2 else "two")) for i in range(20)])
+    folder = Path(checkpoint_root(spark), "flightbook")
+    for stage in (corpus_pipeline.check_quality, corpus_pipeline.drop_near_copies):
+        before = set(folder.iterdir()) if folder.exists() else set()
+        kept = stage(spark, docs, "")
+        left = sorted(path.name.rpartition("-")[0] for path in set(folder.iterdir()) - before)
+        assert left == ["kept-documents", "numbered-documents"]
+        assert kept.count() == (20 if stage is corpus_pipeline.check_quality else 2)
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f.getName() for f in [*map(blocks.getAllFiles().apply, range(blocks.getAllFiles().size()))]
+                     if f.getName().startswith("shuffle_")}
+    before = files()
+    table = saved(spark.range(1000).repartition(7, "id"), "dealt")
+    assert not files() - before
+    assert table.count() == 1000
