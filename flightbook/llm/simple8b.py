@@ -21,15 +21,22 @@ def pack(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """
     values = values.astype(np.uint64)
     n = len(values)
-    left = np.repeat(first[1:], np.diff(first)) - np.arange(n)
-    selector = np.full(n, ESCAPE, np.int8)
+    # The numbers left in a run, as far as a word can hold them, and the narrowest selector that each number fits.
+    left = np.minimum(np.repeat(first[1:], np.diff(first)) - np.arange(n), COUNTS[0]).astype(np.uint8)
+    narrowest = np.zeros(n, np.uint8)
+    for width in WIDTHS:
+        narrowest += values >= np.uint64(1 << int(width))
+    selector = np.full(n, ESCAPE, np.uint8)
+    widest, held = narrowest, 1  # the largest of the ``held`` numbers from each place on
     for s in range(len(COUNTS) - 1, -1, -1):
-        if COUNTS[s] > n:
-            continue
-        wide = np.zeros(n + 1, np.int32)
-        np.cumsum(values >= np.uint64(1 << int(WIDTHS[s])), out=wide[1:])
-        fits = (wide[COUNTS[s]:] == wide[:n - COUNTS[s] + 1]) & (left[:n - COUNTS[s] + 1] >= COUNTS[s])
-        selector[:n - COUNTS[s] + 1][fits] = s
+        count = int(COUNTS[s])
+        if count > n:
+            break
+        if count > held:  # two windows that overlap or touch
+            more = count - held
+            widest, held = np.maximum(widest[:-more], widest[more:]), count
+        fits = (widest <= s) & (left[:len(widest)] >= count)
+        np.copyto(selector[:len(widest)], s, where=fits)
     # Follow the words: each one starts where the one before it ended.
     step = np.append(COUNTS, [1, 1])[selector].tolist()
     starts, at = [], 0

@@ -82,5 +82,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     pa.array([raw[4 * a:4 * b] for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)],
                              pa.binary())], names=["doc_id", "start", "n_tokens", "ids"])
 
-    return files.join(starts, ["part", "block"]).select("start", "doc_ids", "lengths", "words").mapInArrow(
+    # One small row per block of megabytes: broadcast, it spares the words a shuffle.
+    return files.join(F.broadcast(starts), ["part", "block"]).select("start", "doc_ids", "lengths", "words").mapInArrow(
         rows, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

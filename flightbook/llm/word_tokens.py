@@ -1,25 +1,31 @@
-"""Token ids of whole texts by a word-level BPE tokenizer file, each distinct word encoded once per task.
+"""Token ids of whole texts by a word-level BPE tokenizer file, each distinct word encoded once per Python worker.
 
-The tokenizers this serves drop white space and never merge across it, so a text's ids are its words' ids in order.
-Words are found and compared by 64-bit hashes over whole Arrow columns; only unseen words reach the tokenizers library.
+The tokenizers this serves ignore case, drop white space and never merge across it, so a text's ids are its words' ids in
+order.  Arrow finds the distinct words of a column; only those that the worker hasn't met reach the tokenizers library.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from flightbook.llm.word_hashes import running_total, span_hashes, text_steps, word_spans
+from flightbook.llm.word_hashes import _LOWER, _SPACE, text_steps, word_spans
 
 # Distinct words remembered by a Python worker before it starts afresh.
 MEMORY_WORDS = 1_500_000
-# New words reach the tokenizer in lines of this many, with a word between them that tells where each one ends.
-LINE_WORDS = 500
-MARK = "\x01"
+# New words handed to the tokenizers library at once; its results take many times the words' own memory.
+CALL_WORDS = 2000
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+# Marks that are words of their own next to a letter; an apostrophe may belong to the letters after it.
+MARKS = '.,;:!?()"-'
+
+_KIND = np.zeros(256, np.uint8)
+_KIND[list(LETTERS.encode())], _KIND[list(MARKS.encode())] = 1, 2
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -29,76 +35,105 @@ def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
 
 
-class WordTokenizer:
-    """Encodes text columns with the tokenizer file at ``path`` (no special tokens are added or recognised)."""
+class WordMemory:
+    """The ids of words, given by ``encode`` for a list of distinct words and remembered until there are ``most`` of them.
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+    ``encode`` returns all ids in order and how many each word has.  Remembered words are known by Python's 64-bit hash.
+    """
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = MEMORY_WORDS):
+        self.encode, self.most = encode, most
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.start, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.known, self.start, self.length = np.zeros((3, 0), np.int64)
+        self.ids = np.zeros(0, np.int32)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in order, and how many each word has."""
-        # A word that holds the mark itself leaves its place in the line empty and is encoded alone.
-        marked = [k for k, word in enumerate(words) if MARK in word]
-        plain = words.copy()
-        for k in marked:
-            plain[k] = ""
-        lines = [f" {MARK} ".join([*plain[k:k + LINE_WORDS], ""]) for k in range(0, len(words), LINE_WORDS)]
-        found = self.tokenizer.encode_batch(lines, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found] or [np.zeros(0, np.uint32)])
-        ends = np.flatnonzero(ids == self.mark)
-        length = np.diff(ends, prepend=-1) - 1
-        ids = np.delete(ids, ends)
-        if marked:
-            own = [self.tokenizer.encode(words[k], add_special_tokens=False).ids for k in marked]
-            sizes = np.array([len(x) for x in own])
-            ids = np.insert(ids, np.repeat(np.cumsum(length)[marked], sizes), np.concatenate(own).astype(np.uint32))
-            length[marked] = sizes
-        return ids, length
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        if len(self.known) + len(hashes) > MEMORY_WORDS:
-            self._forget()
-        ids, length = self._encode_words(words)
-        start = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, ids])
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        ids, length = self.encode(words)
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         self.known = known[order]
-        self.start = np.concatenate([self.start, start])[order]
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])[order]
         self.length = np.concatenate([self.length, length])[order]
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+
+    def look_up(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in order, and each word's first id (one more than words).
+
+        The words lie end to end in ``data``; ``bounds`` holds each one's first byte and the end.
+        """
+        coded = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
+            None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]).dictionary_encode()
+        which, (_, ends, raw) = coded.indices.to_numpy(), coded.dictionary.buffers()
+        ends, raw = np.frombuffer(ends, np.int64)[:len(coded.dictionary) + 1].tolist(), (raw or b"") and raw.to_pybytes()
+        words = [raw[a:b] for a, b in pairwise(ends)]
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))
+        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True)) if len(self.known) else np.arange(len(words))
+        if len(new):
+            if len(self.known) + len(new) > self.most:
+                self._forget()
+                new = np.arange(len(words))
+            new = new[np.argsort(hashes[new])]
+            self._learn(hashes[new], [words[k] for k in new.tolist()])
+        at = np.searchsorted(self.known, hashes)
+        lengths = self.length[at][which]
+        return take_runs(self.ids, self.start[at][which], lengths), np.concatenate([[0], np.cumsum(lengths)])
+
+
+class WordTokenizer:
+    """Encodes text columns with the tokenizer file at ``path`` (no special tokens are added or recognised)."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.plain = self._keeps_letters_together()
+        self.memory = WordMemory(self._encode_words)
+
+    def _keeps_letters_together(self) -> bool:
+        """Whether the tokenizer cuts words at marks and hands runs of letters to its merges as they are."""
+        before, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if cut is None:
+            return False
+        parts = [part for mark in MARKS for part in (LETTERS, mark)]
+        text = "".join(parts)
+        return [part for part, _ in cut.pre_tokenize_str(before.normalize_str(text) if before else text)] == parts
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in order, and how many each word has."""
+        merge, ids, length = self.tokenizer.model.tokenize, [np.zeros(0, np.int32)], []
+        for k in range(0, len(words), CALL_WORDS):
+            texts = [word.decode() for word in words[k:k + CALL_WORDS]]
+            # Runs of letters need no more than the merges, which take a fifth of the time of the whole call.
+            simple = [self.plain and text.isascii() and text.isalpha() and text.islower() for text in texts]
+            others = iter(self.tokenizer.encode_batch_fast(
+                [text for text, s in zip(texts, simple, strict=True) if not s], add_special_tokens=False))
+            found = [[token.id for token in merge(text)] if s else next(others).ids
+                     for text, s in zip(texts, simple, strict=True)]
+            length += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+        return np.concatenate(ids), np.array(length, np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(first row, end row, ids of all these rows, each row's first id) for runs of rows; null counts as empty."""
         for i, j, data, offsets in text_steps(texts):
             starts, ends = word_spans(data, offsets)
-            distinct, example, which = np.unique(span_hashes(running_total(data), starts, ends),
-                                                 return_index=True, return_inverse=True)
-            for again in range(2):  # a second time if learning made room by forgetting words of this very step
-                at = np.searchsorted(self.known, distinct)
-                new = at == len(self.known)
-                new[~new] = self.known[at[~new]] != distinct[~new]
-                if not new.any():
-                    break
-                if again or len(self.known) + new.sum() > MEMORY_WORDS:
-                    self._forget()
-                    new[:] = True
-                raw = data.tobytes()
-                self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(
-                    starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)])
-            at = np.searchsorted(self.known, distinct)
-            lengths = self.length[at][which]
-            first = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, offsets)]
-            yield i, j, take_runs(self.ids, self.start[at][which], lengths), first
+            # From here on the words lie end to end, in lower case.  A letter with a character beyond ASCII behind it keeps
+            # its case, as the two may have to be combined first.
+            raw, bounds = data[~_SPACE[data]], np.concatenate([[0], np.cumsum(ends - starts)])
+            data, kept = _LOWER[raw], np.flatnonzero(raw[1:] > 127)
+            data[kept] = raw[kept]
+            rows = bounds[np.searchsorted(starts, offsets)]
+            if self.plain:
+                kind, cut = _KIND[data], np.zeros(len(data) + 1, bool)
+                cut[bounds] = True
+                cut[1:-1] |= kind[1:] + kind[:-1] == 3
+                bounds = np.flatnonzero(cut)
+            ids, first = self.memory.look_up(data, bounds)
+            yield i, j, ids, first[np.searchsorted(bounds, rows)]
 
 
 @lru_cache(maxsize=1)

@@ -3,11 +3,14 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from flightbook.llm import pair_tree_bpe, token_alignment
+from flightbook.llm import pair_tree_bpe, token_alignment, word_tokens
 
 ODD = [None, "", " ", "a", " a", "a ", "a  b", "\n\n x\t y", " \n \n", "don't<|endoftext|> </s> 12é", "▁x y", "日本語 😀",
        "\x1c a\x85b", "word " * 3000, "ab" * 3000]
@@ -114,3 +117,44 @@ def test_alignment_of_no_documents(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, None)], "doc_id long, text string")
     rows = token_alignment.with_link_counts(token_alignment.align(docs, *files)).collect()
     assert sorted((r.n_links, r.n_best, r.count_sum) for r in rows) == [(0, 0, 0), (2, 2, 2)]
+
+
+def test_word_ids_equal_the_library_around_marks():
+    from tokenizers import Tokenizer
+
+    path, rng = tokenizer_file("word_bpe_49k.json"), random.Random(3)
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    # Made-up texts: marks, apostrophes, digits and combining characters between letters.
+    texts = ODD + ["".join(rng.choice("abstveSTRIK''.,;:!?()\"-_é1\u0307\u0338İ \n") for _ in range(rng.randint(1, 80)))
+                   for _ in range(3000)]
+    (i, j, ids, first), = word_tokens.WordTokenizer(path).encode(pa.array(texts))
+    assert (i, j) == (0, len(texts))
+    for text, a, b in zip(texts, first[:-1], first[1:], strict=True):
+        assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
+def test_forgotten_words_are_encoded_again():
+    calls = []
+
+    def encode(words):
+        calls.append(words)
+        return np.array([b for w in words for b in w]), np.array([len(w) for w in words])
+
+    memory = word_tokens.WordMemory(encode, most=3)
+    for words in ([b"a", b"bc", b"a"], [b"bc", b"d"], [b"e", b"", b"a"], [b"a", b"b", b"c", b"d", b"e"], []):
+        ids, first = memory.look_up(np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)]))
+        assert [bytes(ids[a:b].tolist()) for a, b in zip(first[:-1], first[1:], strict=True)] == words
+    assert list(map(sorted, calls)) == [[b"a", b"bc"], [b"d"], [b"", b"a", b"e"], [b"a", b"b", b"c", b"d", b"e"]]
+
+
+def test_encoding_takes_little_more_memory_than_the_text():
+    tokenizer, rng = word_tokens.WordTokenizer(tokenizer_file("word_bpe_49k.json")), random.Random(4)
+    words = ["".join(rng.choices("etaoin", k=7)) for _ in range(20_000)]
+    texts = pa.array([" ".join(rng.choices(words, k=250)) for _ in range(1000)])
+    tracemalloc.start()
+    try:
+        assert sum(len(ids) for _, _, ids, _ in tokenizer.encode(texts)) > 250_000
+        assert tracemalloc.get_traced_memory()[1] < 30 * texts.nbytes
+    finally:
+        tracemalloc.stop()
