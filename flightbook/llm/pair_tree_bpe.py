@@ -6,7 +6,8 @@ them.  A word is done when its root holds no pair.
 
 Words of similar length are merged side by side: their trees are the rows of one array, and a step performs one merge in
 every row.  Words longer than ``WIDEST`` bytes, which are rare and hold many merges each, have a tree of their own.
-Texts are encoded where they lie, without a shuffle, and a Python worker remembers the words it has encoded.
+Texts are encoded where they lie, without a shuffle.  They are cut into pieces over whole Arrow columns, and a Python worker
+merges only pieces that it hasn't met.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightbook.llm.byte_bpe import PATTERN
-from flightbook.llm.word_tokens import take_runs
+from flightbook.llm.byte_bpe import PATTERN, _cuts
+from flightbook.llm.word_hashes import text_steps
+from flightbook.llm.word_tokens import WordMemory, letters_meet_marks, take_runs
 
-# Characters of text cut into words at once; a longer text is still encoded whole, alone in its step.
-STEP_CHARS = 1 << 20
-# Encoded words remembered by a Python worker before it starts afresh.
-MEMORY_WORDS = 1_000_000
+# Encoded pieces remembered by a Python worker before it starts afresh.
+MEMORY_PIECES = 1_000_000
 WIDEST = 64
-# A space after white space that more white space or the text's end follows.
-LONG_SPACE = regex.compile(r"(?<=\s) (?!\S)")
+# Rows decoded at once.
+DECODE_ROWS = 200
 
 _NONE = np.iinfo(np.int32).max
 
@@ -58,20 +58,19 @@ class PairTreeBpe:
         self.rank_order = np.argsort(keys, kind="stable").astype(np.int32)
         self.keys = keys[self.rank_order]
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        longest_first = sorted(self.specials, key=len, reverse=True)
-        self.special_pattern = regex.compile("|".join(map(regex.escape, longest_first)) or r"(?!)")
+        longest_first = sorted(map(str.encode, self.specials), key=len, reverse=True)
+        self.special_pattern = regex.compile(b"|".join(map(regex.escape, longest_first)) or rb"(?!)")
         self.words = regex.compile(PATTERN)
-        self.tokens = [b""] * (max([*vocabulary.values(), *self.specials.values()]) + 1)
+        # Each id's bytes; the last entry stands for unknown ids.
+        tokens = [b""] * (max([*vocabulary.values(), *self.specials.values()]) + 2)
         for token, i in vocabulary.items():
-            self.tokens[i] = bytes(byte_of[c] for c in token) if token not in self.specials else token.encode()
+            tokens[i] = bytes(byte_of[c] for c in token) if token not in self.specials else token.encode()
         for token, i in self.specials.items():
-            self.tokens[i] = token.encode()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known = {token: k for k, token in enumerate(self.specials)}
-        self.ids = np.array(list(self.specials.values()), np.int32)
-        self.start, self.length = np.arange(len(self.ids)), np.ones(len(self.ids), np.int64)
+            tokens[i] = token.encode()
+        self.token_length = np.array(list(map(len, tokens)), np.int64)
+        self.token_start = np.cumsum(self.token_length) - self.token_length
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.memory = WordMemory(self._encode_pieces, MEMORY_PIECES)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ranks of pairs of symbols, _NONE where they don't merge; a missing symbol is -1."""
@@ -192,61 +191,64 @@ class PairTreeBpe:
         start[number], length[number] = np.cumsum(count) - count, count
         return ids.astype(np.int32), start, length
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces of text that the worker doesn't know yet."""
-        words, counts = [], [0]
-        for piece in pieces:
-            words += self.words.findall(piece)
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in order, and how many each piece has."""
+        words, counts, specials = [], [0], []
+        for k, piece in enumerate(pieces):
+            text = piece.decode()
+            if text in self.specials:
+                specials.append(k)
+            elif piece.removeprefix(b" ").isalpha():  # of bytes: only letters of ASCII
+                words.append(text)
+            else:
+                words += self.words.findall(text)
             counts.append(len(words))
         distinct = {w: k for k, w in enumerate(dict.fromkeys(words))}
-        ids, start, length = self._merge(list(distinct))
-        number = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
-        first = np.concatenate([[0], np.cumsum(length[number])])[counts]
-        known = len(self.start)
-        self.known.update(zip(pieces, range(known, known + len(pieces)), strict=True))
-        self.start = np.concatenate([self.start, len(self.ids) + first[:-1]])
-        self.length = np.concatenate([self.length, np.diff(first)])
-        self.ids = np.concatenate([self.ids, take_runs(ids, start[number], length[number])])
-
-    def _pieces(self, text: str) -> list[str]:
-        """Cut a text before spaces, where the pattern cuts too; each piece is cut into words once it is learned.
-
-        The pattern takes longer white space as a whole, so a text in which a space stands inside it is one piece.
-        """
-        if LONG_SPACE.search(text):
-            return [text]
-        first, *others = text.split(" ")
-        return [first, *map(" ".__add__, others)] if first else list(map(" ".__add__, others))
-
-    def _parts(self, text: str) -> list[str]:
-        """The pieces of a text; the string of a special token is a piece."""
-        found, end = [], 0
-        for special in self.special_pattern.finditer(text):
-            found += [*self._pieces(text[end:special.start()]), special[0]]
-            end = special.end()
-        return found + self._pieces(text[end:])
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in order, and each text's first id (one more than texts)."""
-        pieces, counts = [], [0]
-        for text in texts:
-            pieces += self._parts(text) if text else []
-            counts.append(len(pieces))
-        if len(self.known) > MEMORY_WORDS:
-            self._forget()
-        number = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
-        unknown = np.flatnonzero(number < 0)
-        if len(unknown):
-            new = [pieces[k] for k in unknown.tolist()]
-            self._learn(list(dict.fromkeys(new)))
-            number[unknown] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
-        length = self.length[number]
-        first = np.concatenate([[0], np.cumsum(length)])[counts]
-        return take_runs(self.ids, self.start[number], length), first
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of a row of ids.  Unknown ids are skipped and bytes that aren't UTF-8 become U+FFFD."""
-        return b"".join([self.tokens[i] for i in ids if 0 <= i < len(self.tokens)]).decode(errors="replace")
+        ids, first = np.zeros(0, np.int32), np.zeros(len(pieces) + 1, np.int64)
+        if distinct:
+            merged, start, length = self._merge(list(distinct))
+            number = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
+            first = np.concatenate([[0], np.cumsum(length[number])])[counts]
+            ids = take_runs(merged, start[number], length[number])
+        length = np.diff(first)
+        length[specials] = 1
+        return np.insert(ids, first[specials], [self.specials[pieces[k].decode()] for k in specials]), length
+
+    def _edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where rows begin and end, and the strings of special tokens inside them."""
+        raw = data.tobytes()
+        if not self.special_pattern.search(raw):
+            return offsets
+        return np.union1d(offsets, [edge for a, b in pairwise(offsets.tolist())
+                                    for found in self.special_pattern.finditer(raw, a, b) for edge in found.span()])
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(first row, end row, ids of all these rows, each row's first id) for runs of rows; null counts as empty."""
+        for i, j, data, offsets in text_steps(texts):
+            cut = np.zeros(len(data) + 1, bool)
+            cut[-1] = True
+            if len(data):
+                cut[_cuts(data, self._edges(data, offsets))] = True
+                cut[1:-1] |= letters_meet_marks(data)
+            bounds = np.flatnonzero(cut)
+            ids, first = self.memory.look_up(data, bounds)
+            yield i, j, ids, first[np.searchsorted(bounds, offsets)]
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each row of ids.  Unknown ids are skipped and bytes that aren't UTF-8 become U+FFFD."""
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        ids = np.where((ids >= 0) & (ids < len(self.token_length)), ids, len(self.token_length) - 1)
+        length = self.token_length[ids]
+        raw = take_runs(self.token_bytes, self.token_start[ids], length)
+        first = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
+        ends = np.concatenate([[0], np.cumsum(length)])[first]
+        texts = pa.Array.from_buffers(pa.string(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(raw)])
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:
+            whole = raw.tobytes()
+            return pa.array([whole[a:b].decode(errors="replace") for a, b in pairwise(ends.tolist())], pa.string())
+        return texts
 
 
 @lru_cache(maxsize=1)
@@ -255,19 +257,6 @@ def pair_tree_bpe(path: str) -> PairTreeBpe:
     return PairTreeBpe(path)
 
 
-def _steps(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
-    """Runs of texts of about STEP_CHARS, each with its first row."""
-    first, held, size = 0, [], 0
-    for k, text in enumerate(texts):
-        held.append(text.as_py())
-        size += len(held[-1] or "")
-        if size >= STEP_CHARS:
-            yield first, held
-            first, held, size = k + 1, [], 0
-    if held:
-        yield first, held
-
-
 def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id and ids (array<int>) of every row's whole text.
 
@@ -278,9 +267,8 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = pair_tree_bpe(tokenizer_file)
         for batch in batches:
-            for k, texts in _steps(batch.column("text")):
-                ids, first = encoder.encode(texts)
-                yield pa.record_batch([batch.column("doc_id").slice(k, len(texts)), pa.ListArray.from_arrays(
+            for i, j, ids, first in encoder.encode(batch.column("text")):
+                yield pa.record_batch([batch.column("doc_id").slice(i, j - i), pa.ListArray.from_arrays(
                     pa.array(first, pa.int32()), pa.array(ids))], names=["doc_id", "ids"])
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
         rows, "doc_id bigint, ids array<int>")
@@ -291,7 +279,8 @@ def decode(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id", ids_
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = pair_tree_bpe(tokenizer_file)
         for batch in batches:
-            texts = [decoder.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column("ids")]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            for k in range(0, batch.num_rows, DECODE_ROWS):
+                part = batch.slice(k, DECODE_ROWS)
+                yield pa.record_batch([*part.columns, decoder.decode(part.column("ids"))], names=["doc_id", "ids", "text"])
     return encoded.select(F.col(id_col).alias("doc_id"), F.col(ids_col).alias("ids")).mapInArrow(
         rows, "doc_id bigint, ids array<int>, text string")

@@ -25,7 +25,13 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 MARKS = '.,;:!?()"-'
 
 _KIND = np.zeros(256, np.uint8)
-_KIND[list(LETTERS.encode())], _KIND[list(MARKS.encode())] = 1, 2
+_KIND[list((LETTERS + LETTERS.upper()).encode())], _KIND[list(MARKS.encode())] = 1, 2
+
+
+def letters_meet_marks(data: np.ndarray) -> np.ndarray:
+    """For each byte but the first: whether it and the one before it are a letter and a mark, in either order."""
+    kind = _KIND[data]
+    return kind[1:] + kind[:-1] == 3
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -39,6 +45,7 @@ class WordMemory:
     """The ids of words, given by ``encode`` for a list of distinct words and remembered until there are ``most`` of them.
 
     ``encode`` returns all ids in order and how many each word has.  Remembered words are known by Python's 64-bit hash.
+    Long words are forgotten sooner, as no more than ten ids a word are kept on average.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = MEMORY_WORDS):
@@ -71,7 +78,7 @@ class WordMemory:
         hashes = np.fromiter(map(hash, words), np.int64, len(words))
         new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True)) if len(self.known) else np.arange(len(words))
         if len(new):
-            if len(self.known) + len(new) > self.most:
+            if len(self.known) + len(new) > self.most or len(self.ids) > 10 * self.most:
                 self._forget()
                 new = np.arange(len(words))
             new = new[np.argsort(hashes[new])]
@@ -128,9 +135,9 @@ class WordTokenizer:
             data[kept] = raw[kept]
             rows = bounds[np.searchsorted(starts, offsets)]
             if self.plain:
-                kind, cut = _KIND[data], np.zeros(len(data) + 1, bool)
+                cut = np.zeros(len(data) + 1, bool)
                 cut[bounds] = True
-                cut[1:-1] |= kind[1:] + kind[:-1] == 3
+                cut[1:-1] |= letters_meet_marks(data)
                 bounds = np.flatnonzero(cut)
             ids, first = self.memory.look_up(data, bounds)
             yield i, j, ids, first[np.searchsorted(bounds, rows)]

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import sys
 import tracemalloc
 from collections import Counter
 
@@ -158,3 +159,31 @@ def test_encoding_takes_little_more_memory_than_the_text():
         assert tracemalloc.get_traced_memory()[1] < 30 * texts.nbytes
     finally:
         tracemalloc.stop()
+
+
+def test_merge_tree_cuts_like_the_library_around_special_strings():
+    from tokenizers import Tokenizer
+
+    path, rng = tokenizer_file("byte_bpe_50k.json"), random.Random(5)
+    library, encoder = Tokenizer.from_file(path), pair_tree_bpe.PairTreeBpe(path)
+    parts = ["<|endoftext|>", "<|end", "oftext|>", " ", "  ", "\n", "\xa0", "\x1c", "\u3000", "a", "The", "é", "'s", "'", ".",
+             ")", "-", "7"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(5000))]
+    (i, j, ids, first), = encoder.encode(pa.array(texts))
+    assert (i, j) == (0, len(texts))
+    for text, a, b in zip(texts, first[:-1], first[1:], strict=True):
+        assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert encoder.decode(pa.ListArray.from_arrays(first.astype(np.int32), ids)).to_pylist() == [t or "" for t in texts]
+
+
+def test_known_words_and_ids_take_no_python_calls_of_their_own():
+    encoder, calls = pair_tree_bpe.PairTreeBpe(tokenizer_file("byte_bpe_50k.json")), []
+    texts = pa.array(["These are the words of a text, again and again. " * 200] * 20)
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        (_, _, ids, first), = encoder.encode(texts)
+        decoded = encoder.decode(pa.ListArray.from_arrays(first.astype(np.int32), ids))
+    finally:
+        sys.setprofile(None)
+    assert decoded.equals(texts)
+    assert len(calls) < len(ids) / 5
